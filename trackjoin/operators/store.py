@@ -79,3 +79,38 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, staging
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*STORE_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def upsert(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    partition_col: str,
+    staging: str,
+) -> None:
+    """Replace or insert ``updates`` rows by ``keys`` in a partitioned table.
+
+    ``updates`` must carry ``partition_col`` and hold one row per key. Only the
+    partitions the updates touch are read and rewritten (through ``staging``,
+    a new folder, so no job reads the files it replaces). Applying the same
+    updates twice leaves the same table.
+    """
+    if updates.isEmpty():
+        return
+    if not _exists(spark, path):
+        updates.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return
+    parts = updates.select(partition_col).distinct()
+    current = spark.read.parquet(path).join(F.broadcast(parts), partition_col, "left_semi")
+    kept = current.join(updates.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(updates.select(*current.columns))
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    _overwrite_partitions(spark.read.parquet(staging), path, partition_col)
