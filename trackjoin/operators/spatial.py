@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackjoin.functions.geometry import band_of, cell_of, contains
+from trackjoin.session import checkpoint_root
 
 # Grid levels grow by this factor; a zone goes to the finest level where its
 # box spans at most max_cells cells.
@@ -150,28 +151,73 @@ def _by_zone_id(left: Column, right: Column) -> Column:
     return F.when(a < b, -1).when(a > b, 1).otherwise(0)
 
 
+_INDEXES: dict[tuple, ZoneIndex] = {}
+
+
+def _layer_key(zones: DataFrame, params: tuple) -> tuple | None:
+    """Identity of a zone layer: its plan, files and their modification times."""
+    spark = zones.sparkSession
+    try:
+        files = sorted(zones.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        stamps.append((f, status.getLen(), status.getModificationTime()))
+    return (id(spark), zones.semanticHash(), tuple(stamps), params)
+
+
+def zone_index(zones: DataFrame, **params) -> ZoneIndex:
+    """:func:`build_zone_index`, reused within a session for an unchanged layer.
+
+    A zone layer is typically joined by many jobs; its index (a few small jobs
+    to build) is kept per session and rebuilt when the layer's files change.
+    Only a broadcastable cell table is kept in memory.
+    """
+    key = _layer_key(zones, tuple(sorted((k, tuple(v) if isinstance(v, list) else v) for k, v in params.items())))
+    if key is not None and key in _INDEXES:
+        return _INDEXES[key]
+    index = build_zone_index(zones, **params)
+    if key is not None:
+        if index.broadcast:
+            index.cells = index.cells.cache()
+        _INDEXES[key] = index
+    return index
+
+
 def build_zone_index(
     zones: DataFrame,
     id_col: str = "zone_id",
     rings_col: str = "rings",
     keep: Sequence[str] = (),
     cell_size: float | None = None,
+    cell_fraction: float = 0.5,
     max_cells: int = 16,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> ZoneIndex:
     """Index a zone layer on a multi-level grid.
 
-    Runs two small jobs over the zone layer (never over the fixes): the median
-    zone extent, used for the finest cell size unless ``cell_size`` is given,
-    and the per-level cell counts and byte estimate that decide broadcasting.
+    Runs small jobs over the zone layer (never over the fixes): a checkpoint of
+    the prepared zones, the median zone extent (times ``cell_fraction`` it is
+    the finest cell size unless ``cell_size`` is given), and the per-level
+    cell counts and byte estimate that decide broadcasting.
     """
     keep = tuple(keep)
-    prepared = prepare_zones(zones, id_col, rings_col, keep)
+    checkpoint_root(zones.sparkSession)
+    # Materialise the prepared layer once: the statistics jobs and the cell
+    # table below all read it, and the checkpoint also cuts its lineage.
+    prepared = prepare_zones(zones, id_col, rings_col, keep).checkpoint()
     if cell_size is None:
         extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
         row = prepared.where(extent > 0).agg(F.percentile_approx(extent, 0.5).alias("m")).first()
         median = row["m"] if row is not None else None
-        cell_size = (median / 2.0) if median else 1.0
+        cell_size = (median * cell_fraction) if median else 1.0
     base = float(cell_size)
 
     def ncells(size: Column) -> Column:
@@ -274,7 +320,10 @@ def locate(
         found = parts[0]
     else:
         found = F.array_sort(F.concat(*parts), _by_zone_id)
-    return df.withColumn(out, found).drop("__px", "__py", *cand_cols)
+    # Emit the result through a one-row generator so that a filter on it
+    # (say, "in no zone") cannot be pushed below and re-run the test.
+    keep_cols = [c for c in df.columns if c not in ("__px", "__py", *cand_cols)]
+    return df.select(*keep_cols, F.inline(F.array(F.struct(found.alias(out)))))
 
 
 def zone_ids(col: str = "zones") -> Column:

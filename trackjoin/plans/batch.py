@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackjoin.operators import copresence, quality, sequences, visits
 from trackjoin.operators import zones as zone_ops
-from trackjoin.operators.spatial import build_zone_index, join_within, locate, zone_ids
+from trackjoin.operators.spatial import join_within, locate, zone_ids, zone_index
 from trackjoin.operators.store import (
     create_store,
     merge_into_store,
@@ -42,7 +42,7 @@ DEFAULT_END = "2024-03-20 00:00:00"
 
 
 def _index(spark: SparkSession, folder: str, keep=()):
-    return build_zone_index(tables.zones(spark, folder), keep=keep)
+    return zone_index(tables.zones(spark, folder), keep=tuple(keep))
 
 
 # ---------------------------------------------------------------- time ranges
@@ -151,7 +151,7 @@ def locate_fixes_b(spark: SparkSession, folder: str) -> DataFrame:
 def zone_fix_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone: fixes inside and distinct objects."""
     z = tables.zones(spark, folder)
-    return zone_ops.zone_fix_counts(tables.fixes(spark, folder), z, build_zone_index(z))
+    return zone_ops.zone_fix_counts(tables.fixes(spark, folder), z, zone_index(z))
 
 
 def zone_visits_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:

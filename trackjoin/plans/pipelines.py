@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.operators.spatial import ZoneIndex, build_zone_index, join_within
+from trackjoin.operators.spatial import ZoneIndex, join_within, zone_index
 from trackjoin.operators.temporal import during
 from trackjoin.operators.tracks import join_fixes, order, repartition
 from trackjoin.sources.delimited import read_fixes
@@ -60,7 +60,7 @@ def locate_tracks(
         points = during(points, start, end)
     if quarantine_path is not None:
         rejects.write.mode("overwrite").parquet(quarantine_path)
-    idx = index or build_zone_index(zones, keep=["metadata"])
+    idx = index or zone_index(zones, keep=("metadata",))
     flat = points.select("id", "ts", F.col("point.x").alias("x"), F.col("point.y").alias("y"))
     out = join_within(flat, idx, "x", "y").select("id", "ts", "zone_id", "metadata")
     return order(out, ["id", "ts"]) if ordered else out

@@ -57,18 +57,20 @@ def parse_point_lines(
     p = F.col("__parts")
     x_first = pick(lambda _, xf: F.lit(xf))
     a, b = parse_decimal(field(p, 2)), parse_decimal(field(p, 3))
-    df = df.select(
-        *lines.columns,
+    fields = F.struct(
         strip_blanks(field(p, 0)).alias("id_text"),
         parse_int_id(field(p, 0)).alias("id"),
         strip_blanks(field(p, 1)).alias("ts_text"),
         parse_timestamp(field(p, 1)).alias("ts"),
         F.when(x_first, a).otherwise(b).alias("lon"),
         F.when(x_first, b).otherwise(a).alias("lat"),
-        (F.size(p) >= 4).alias("__enough"),
+        F.coalesce(F.size(p) >= 4, F.lit(False)).alias("__enough"),
     )
+    # A one-row generator keeps the parsed fields computed once: filters on
+    # them cannot be pushed below it and re-run the parsing.
+    df = df.select(*lines.columns, F.inline(F.array(fields)))
     parsed = (
-        F.coalesce(F.col("__enough"), F.lit(False))
+        F.col("__enough")
         & F.col("ts").isNotNull()
         & F.col("lon").isNotNull()
         & F.col("lat").isNotNull()
