@@ -26,7 +26,7 @@ def time_bucket(ts: Column | str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
     return F.floor(F.unix_micros(col) / F.lit(int(seconds) * 1_000_000))
 
 
-def neighbours(
+def sequence_context(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
@@ -34,12 +34,18 @@ def neighbours(
     cols: Sequence[str],
     prev: bool = True,
     nxt: bool = False,
+    index: bool = False,
 ) -> DataFrame:
-    """Add ``__prev`` / ``__next``: the previous / next row within ``keys``.
+    """Add the previous row, next row and position of each row within ``keys``.
+
+    ``__prev`` / ``__next`` are structs of ``order`` (as ``o``) and ``cols``,
+    null at the ends; ``__idx`` is the 1-based position by ``order``.
+    ``order`` must be unique within ``keys`` and ``bucket`` a non-decreasing
+    function of it (a time bucket of the row's instant).
 
-    Each is a struct of ``order`` and ``cols``, null at the ends. ``order`` must
-    be unique within ``keys`` and ``bucket`` must be a non-decreasing function
-    of it (a time bucket of the row's instant).
+    One window over (keys, bucket) does the work inside each bucket; a summary
+    of each bucket (first row, last row, row count), ordered per key, supplies
+    what crosses bucket borders, and is joined back once on (keys, bucket).
     """
     keys = list(keys)
     part = [*keys, bucket]
@@ -50,15 +56,20 @@ def neighbours(
         out = out.withColumn("__lag", F.lag("__row").over(w))
     if nxt:
         out = out.withColumn("__lead", F.lead("__row").over(w))
+    if index:
+        out = out.withColumn("__rn", F.row_number().over(w))
     summary = out.groupBy(*part).agg(
         F.min_by("__row", F.col(order)).alias("__first"),
         F.max_by("__row", F.col(order)).alias("__last"),
+        F.count("*").alias("__n"),
     )
     ws = Window.partitionBy(*keys).orderBy(bucket)
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
     edges = summary.select(
         *part,
-        *( [F.lag("__last").over(ws).alias("__plast")] if prev else [] ),
-        *( [F.lead("__first").over(ws).alias("__nfirst")] if nxt else [] ),
+        *([F.lag("__last").over(ws).alias("__plast")] if prev else []),
+        *([F.lead("__first").over(ws).alias("__nfirst")] if nxt else []),
+        *([F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off")] if index else []),
     )
     out = out.join(edges, part, "left")
     if prev:
@@ -69,21 +80,27 @@ def neighbours(
         out = out.withColumn(
             "__next", F.when(F.col("__lead").isNull(), F.col("__nfirst")).otherwise(F.col("__lead"))
         ).drop("__lead", "__nfirst")
+    if index:
+        out = out.withColumn("__idx", F.col("__rn") + F.col("__off")).drop("__rn", "__off")
     return out.drop("__row")
 
 
+def neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    bucket: str,
+    cols: Sequence[str],
+    prev: bool = True,
+    nxt: bool = False,
+) -> DataFrame:
+    """Add ``__prev`` / ``__next`` (see :func:`sequence_context`)."""
+    return sequence_context(df, keys, order, bucket, cols, prev=prev, nxt=nxt)
+
+
 def row_index(df: DataFrame, keys: Sequence[str], order: str, bucket: str) -> DataFrame:
     """Add ``__idx``: the 1-based position of each row within ``keys`` by ``order``."""
-    keys = list(keys)
-    part = [*keys, bucket]
-    w = Window.partitionBy(*part).orderBy(order)
-    out = df.withColumn("__rn", F.row_number().over(w))
-    counts = out.groupBy(*part).agg(F.count("*").alias("__n"))
-    ws = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*part, F.coalesce(F.sum("__n").over(ws), F.lit(0)).alias("__off"))
-    return out.join(offsets, part, "left").withColumn(
-        "__idx", F.col("__rn") + F.col("__off")
-    ).drop("__rn", "__off")
+    return sequence_context(df, keys, order, bucket, [], prev=False, index=True)
 
 
 def clustered(df: DataFrame, key: str = "id", ts: str = "ts", seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:

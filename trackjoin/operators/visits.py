@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackjoin.operators.sequences import DEFAULT_BUCKET_SECONDS, clustered, neighbours, row_index
+from trackjoin.operators.sequences import DEFAULT_BUCKET_SECONDS, clustered, neighbours, sequence_context
 from trackjoin.operators.spatial import ZoneIndex, locate, zone_ids
+from trackjoin.session import checkpoint_root
 
 
 
@@ -71,8 +72,11 @@ def zone_dwells(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKE
     next event in order, found with the same bucketed neighbour lookup.
     """
     sets = zone_sets(fixes, index, seconds)
-    nb = neighbours(sets, ["id"], "ts", "__b", ["zset"], prev=True, nxt=True)
-    nb = row_index(nb, ["id"], "ts", "__b")
+    nb = sequence_context(sets, ["id"], "ts", "__b", ["zset"], prev=True, nxt=True, index=True)
+    # Entries, exits and their pairing all read this table; materialise it
+    # once in the checkpoint folder instead of locating every fix again.
+    checkpoint_root(fixes.sparkSession)
+    nb = nb.select("id", "ts", "__b", "__idx", "zset", "__prev", "__next").checkpoint()
     before = F.coalesce(F.col("__prev")["zset"], _empty())
     after = F.coalesce(F.col("__next")["zset"], _empty())
     entries = nb.select(
