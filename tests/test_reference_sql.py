@@ -33,6 +33,7 @@ CASES = {
     "zone_disagreement": (batch.zone_disagreement, R.ZONE_DISAGREEMENT),
     "match_tracks_in_interval": (batch.match_tracks_in_interval, R.PAIRS_IN_DEFAULT_RANGE),
     "match_offsets": (batch.match_offsets, R.PAIR_OFFSETS),
+    "join_fixes_broadcast": (batch.join_fixes_broadcast, R.PAIRS_ON_ID_AND_TIME),
     "unmatched_fixes_a": (batch.unmatched_fixes_a, R.UNMATCHED_A),
     "unmatched_fixes_b": (batch.unmatched_fixes_b, R.UNMATCHED_B),
     "match_rate_per_vehicle": (batch.match_rate_per_vehicle, R.MATCH_RATE),

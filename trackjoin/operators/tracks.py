@@ -39,6 +39,23 @@ def join_fixes(a: DataFrame, b: DataFrame, broadcast: bool = False) -> DataFrame
     )
 
 
+# Bytes per fix row once broadcast: four 8-byte values plus row overhead.
+FIX_ROW_BYTES = 48
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def join_fixes_checked(a: DataFrame, b: DataFrame, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """:func:`join_fixes`, broadcasting B only when it is proven small.
+
+    B's rows with a usable key are counted first (one job); B is broadcast
+    when that count times the per-row size fits ``broadcast_bytes``, and both
+    sides shuffle on (id, ts) otherwise.
+    """
+    keyed = b.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    small = keyed.count() * FIX_ROW_BYTES <= broadcast_bytes
+    return join_fixes(a, keyed, broadcast=small)
+
+
 def join_fixes_with_positions(a: DataFrame, b: DataFrame) -> DataFrame:
     """Pairs on (id, ts) keeping both positions: id, ts, a_lon, a_lat, b_lon, b_lat."""
     left = a.select(
@@ -155,3 +172,8 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
+def rows_per_partition(df: DataFrame) -> DataFrame:
+    """Rows held by each non-empty partition: ``partition, rows``."""
+    return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count("*").alias("rows"))
+
+

@@ -24,6 +24,9 @@ from trackjoin.operators.store import (
 from trackjoin.operators.temporal import during, join_time_range, typed_intervals
 from trackjoin.operators.tracks import (
     join_fixes,
+    join_fixes_checked,
+    partition_count,
+    rows_per_partition,
     join_fixes_with_positions,
     match_offsets as _match_offsets,
     match_rate,
@@ -226,6 +229,29 @@ def match_tracks_in_interval(
     return join_fixes(a, b)
 
 
+def join_fixes_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """A-B pairs on (id, ts), with B broadcast when its counted size allows."""
+    return join_fixes_checked(tables.fixes(spark, folder), tables.fixes_b(spark, folder))
+
+
+def partition_report(spark: SparkSession, folder: str, n: int = 16) -> DataFrame:
+    """Partitions of each trajectory table as read and after spreading it over
+    ``n`` partitions without a key: ``table, stage, partitions, partition, rows``."""
+    out = None
+    for name in ("fixes", "fixes_b"):
+        raw = tables.table(spark, folder, name).select(*tables.FIX_COLUMNS)
+        for stage, df in (("as_read", raw), ("spread", repartition(raw, n))):
+            part = rows_per_partition(df).select(
+                F.lit(name).alias("table"),
+                F.lit(stage).alias("stage"),
+                F.lit(partition_count(df)).alias("partitions"),
+                "partition",
+                "rows",
+            )
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
 def match_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Ground distance between the two positions of every A-B pair."""
     return _match_offsets(tables.fixes(spark, folder), tables.fixes_b(spark, folder))

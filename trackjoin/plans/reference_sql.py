@@ -452,3 +452,7 @@ WHERE pt.parsed AND pt.layout = 'lonlat'
 LONLAT_POINTS_IN_ZONES_DEFAULT_RANGE = LONLAT_POINTS_IN_ZONES + """
   AND pt.ts BETWEEN TIMESTAMPTZ '2024-03-10 00:00:00+00' AND TIMESTAMPTZ '2024-03-20 00:00:00+00'
 """
+
+PAIRS_ON_ID_AND_TIME = """
+SELECT a.id, a.ts, b.id AS right_id, b.lon, b.lat FROM fixes a JOIN fixes_b b ON a.id = b.id AND a.ts = b.ts
+"""
