@@ -86,7 +86,7 @@ def interval_fix_counts(spark: SparkSession, folder: str) -> DataFrame:
 def join_within_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every (fix, containing zone) with the zone's attributes."""
     idx = _index(spark, folder, keep=["metadata"])
-    return join_within(tables.fixes(spark, folder), idx).select("id", "ts", "zone_id", "metadata")
+    return join_within(tables.fixes(spark, folder, cpu_heavy=True), idx).select("id", "ts", "zone_id", "metadata")
 
 
 def join_within_interval(
@@ -95,13 +95,13 @@ def join_within_interval(
     """The spatial join restricted to fixes inside [start, end]."""
     parse_bound(start), parse_bound(end)
     idx = _index(spark, folder, keep=["metadata"])
-    inside = during(tables.fixes(spark, folder), start, end)
+    inside = during(tables.fixes(spark, folder, cpu_heavy=True), start, end)
     return join_within(inside, idx).select("id", "ts", "zone_id", "metadata")
 
 
 def _located(spark: SparkSession, folder: str, keep=()) -> DataFrame:
     idx = _index(spark, folder, keep=keep)
-    return join_within(tables.fixes(spark, folder), idx)
+    return join_within(tables.fixes(spark, folder, cpu_heavy=True), idx)
 
 
 def located_by_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,54 +128,54 @@ def first_located_rows(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 
 def label_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     """Each (fix, containing zone) with the zone's trimmed name."""
-    return zone_ops.label_neighborhood(tables.fixes(spark, folder), _index(spark, folder, keep=["metadata"]))
+    return zone_ops.label_neighborhood(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder, keep=["metadata"]))
 
 
 def fix_zone_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Every fix with the number of zones containing it."""
-    return zone_ops.zone_membership(tables.fixes(spark, folder), _index(spark, folder))
+    return zone_ops.zone_membership(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def fixes_outside_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Fixes with a finite position inside no zone."""
-    return zone_ops.outside_zones(tables.fixes(spark, folder), _index(spark, folder))
+    return zone_ops.outside_zones(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def overlapping_zone_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Fixes inside two or more zones, with the zone ids."""
-    return zone_ops.overlapping(tables.fixes(spark, folder), _index(spark, folder))
+    return zone_ops.overlapping(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def locate_fixes_b(spark: SparkSession, folder: str) -> DataFrame:
     """Spatial join of the second trajectory source with all zones."""
-    return join_within(tables.fixes_b(spark, folder), _index(spark, folder)).select("id", "ts", "zone_id")
+    return join_within(tables.fixes_b(spark, folder, cpu_heavy=True), _index(spark, folder)).select("id", "ts", "zone_id")
 
 
 def zone_fix_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone: fixes inside and distinct objects."""
     z = tables.zones(spark, folder)
-    return zone_ops.zone_fix_counts(tables.fixes(spark, folder), z, zone_index(z))
+    return zone_ops.zone_fix_counts(tables.fixes(spark, folder, cpu_heavy=True), z, zone_index(z))
 
 
 def zone_visits_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     """Per (object, zone): fixes inside and first and last time there."""
-    return zone_ops.zone_visits_per_vehicle(tables.fixes(spark, folder), _index(spark, folder))
+    return zone_ops.zone_visits_per_vehicle(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def hourly_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per (zone, UTC hour): fixes and distinct objects."""
-    return zone_ops.hourly_zone_counts(tables.fixes(spark, folder), _index(spark, folder))
+    return zone_ops.hourly_zone_counts(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def zone_distinct_vehicles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone: approximate distinct objects inside (HyperLogLog++)."""
-    return zone_ops.zone_distinct_vehicles_approx(tables.fixes(spark, folder), _index(spark, folder))
+    return zone_ops.zone_distinct_vehicles_approx(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def busiest_zones_per_interval(spark: SparkSession, folder: str, top: int = 3) -> DataFrame:
     """Per usable interval: the three zones with most fixes during it."""
     return zone_ops.busiest_zones_per_interval(
-        tables.fixes(spark, folder),
+        tables.fixes(spark, folder, cpu_heavy=True),
         typed_intervals(tables.intervals(spark, folder)),
         _index(spark, folder),
         top=top,
@@ -192,28 +192,28 @@ def zone_layer_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Per object, each time it enters a zone."""
-    return visits.zone_entries(tables.fixes(spark, folder), _index(spark, folder))
+    return visits.zone_entries(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def zone_dwells(spark: SparkSession, folder: str) -> DataFrame:
     """Per object, each unbroken stay in a zone."""
-    return visits.zone_dwells(tables.fixes(spark, folder), _index(spark, folder))
+    return visits.zone_dwells(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def zone_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of zone-to-zone moves between consecutive instants."""
-    return visits.zone_transitions(tables.fixes(spark, folder), _index(spark, folder))
+    return visits.zone_transitions(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def co_present_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of objects in the same zone at the same instant, and how often."""
-    return copresence.co_present(tables.fixes(spark, folder), _index(spark, folder))
+    return copresence.co_present(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
 def convoy_groups(spark: SparkSession, folder: str, min_meetings: int = 3) -> DataFrame:
     """Groups of objects linked by repeated meetings in zones."""
     work_path(spark, "components")
-    return copresence.convoy_groups(tables.fixes(spark, folder), _index(spark, folder), min_meetings)
+    return copresence.convoy_groups(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder), min_meetings)
 
 
 # ------------------------------------------------------ trajectory matching
@@ -279,7 +279,7 @@ def match_within_tolerance(spark: SparkSession, folder: str, tolerance: float =
 
 def colocated_pairs_in_zone(spark: SparkSession, folder: str) -> DataFrame:
     """A-B pairs on (id, ts) with each zone containing B's position."""
-    pairs = join_fixes_with_positions(tables.fixes(spark, folder), tables.fixes_b(spark, folder))
+    pairs = join_fixes_with_positions(tables.fixes(spark, folder, cpu_heavy=True), tables.fixes_b(spark, folder, cpu_heavy=True))
     return join_within(pairs.select("id", "ts", "b_lon", "b_lat"), _index(spark, folder), "b_lon", "b_lat").select(
         "id", "ts", "zone_id"
     )
@@ -288,7 +288,7 @@ def colocated_pairs_in_zone(spark: SparkSession, folder: str) -> DataFrame:
 def zone_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     """A-B pairs whose two positions lie in different sets of zones."""
     idx = _index(spark, folder)
-    pairs = join_fixes_with_positions(tables.fixes(spark, folder), tables.fixes_b(spark, folder))
+    pairs = join_fixes_with_positions(tables.fixes(spark, folder, cpu_heavy=True), tables.fixes_b(spark, folder, cpu_heavy=True))
     both = locate(locate(pairs, idx, "a_lon", "a_lat", out="__a"), idx, "b_lon", "b_lat", out="__b")
     return both.select(
         "id", "ts", zone_ids("__a").alias("a_zones"), zone_ids("__b").alias("b_zones")
@@ -428,3 +428,11 @@ def locate_tracks_in_interval(
         end=end,
         ordered=False,
     )
+
+
+# ------------------------------------------------------- single operations
+
+
+def cached_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone layer projected to id, rings and attributes, cached for reuse."""
+    return tables.zones(spark, folder).select("zone_id", "rings", "metadata").cache()

@@ -237,12 +237,23 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ShapefileDataSource)
 
 
-def read_polygons(spark: SparkSession, folder: str, records_per_task: int = 20000, encoding: str = "utf-8") -> DataFrame:
-    """Read every shapefile set in ``folder``: layer, record, rings, attributes."""
+def read_polygons(
+    spark: SparkSession,
+    folder: str,
+    records_per_task: int = 20000,
+    encoding: str = "utf-8",
+    cache: bool = False,
+) -> DataFrame:
+    """Read every shapefile set in ``folder``: layer, record, rings, attributes.
+
+    With ``cache`` the decoded layer is kept in executor memory for reuse by
+    several joins; the caller unpersists it.
+    """
     register(spark)
-    return (
+    df = (
         spark.read.format("shapefile")
         .option("recordsPerTask", str(records_per_task))
         .option("encoding", encoding)
         .load(folder)
     )
+    return df.cache() if cache else df
