@@ -152,6 +152,7 @@ def _by_zone_id(left: Column, right: Column) -> Column:
 
 
 _INDEXES: dict[tuple, ZoneIndex] = {}
+_GEOMETRY: dict[tuple, DataFrame] = {}
 
 
 def _layer_key(zones: DataFrame, params: tuple) -> tuple | None:
@@ -183,6 +184,14 @@ def zone_index(zones: DataFrame, **params) -> ZoneIndex:
     key = _layer_key(zones, tuple(sorted((k, tuple(v) if isinstance(v, list) else v) for k, v in params.items())))
     if key is not None and key in _INDEXES:
         return _INDEXES[key]
+    geo_key = None
+    if key is not None:
+        geo_key = key[:3] + ((params.get("id_col", "zone_id"), params.get("rings_col", "rings")),)
+        if geo_key not in _GEOMETRY:
+            _GEOMETRY[geo_key] = _prepared_geometry(
+                zones, params.get("id_col", "zone_id"), params.get("rings_col", "rings")
+            )
+        params = {**params, "geometry": _GEOMETRY[geo_key]}
     index = build_zone_index(zones, **params)
     if key is not None:
         if index.broadcast:
@@ -191,6 +200,13 @@ def zone_index(zones: DataFrame, **params) -> ZoneIndex:
     return index
 
 
+def _prepared_geometry(zones: DataFrame, id_col: str, rings_col: str) -> DataFrame:
+    """Prepared zone geometry, checkpointed: the statistics jobs and the cell
+    table all read it, and the checkpoint cuts its lineage."""
+    checkpoint_root(zones.sparkSession)
+    return prepare_zones(zones, id_col, rings_col).checkpoint()
+
+
 def build_zone_index(
     zones: DataFrame,
     id_col: str = "zone_id",
@@ -200,19 +216,21 @@ def build_zone_index(
     cell_fraction: float = 0.5,
     max_cells: int = 16,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    geometry: DataFrame | None = None,
 ) -> ZoneIndex:
     """Index a zone layer on a multi-level grid.
 
     Runs small jobs over the zone layer (never over the fixes): a checkpoint of
     the prepared zones, the median zone extent (times ``cell_fraction`` it is
     the finest cell size unless ``cell_size`` is given), and the per-level
-    cell counts and byte estimate that decide broadcasting.
+    cell counts and byte estimate that decide broadcasting. ``geometry`` may
+    pass the checkpointed geometry of the same layer from an earlier build.
     """
     keep = tuple(keep)
-    checkpoint_root(zones.sparkSession)
-    # Materialise the prepared layer once: the statistics jobs and the cell
-    # table below all read it, and the checkpoint also cuts its lineage.
-    prepared = prepare_zones(zones, id_col, rings_col, keep).checkpoint()
+    prepared = geometry if geometry is not None else _prepared_geometry(zones, id_col, rings_col)
+    if keep:
+        attrs = zones.select(F.col(id_col).alias("zone_id"), *[F.col(k) for k in keep])
+        prepared = prepared.join(attrs, "zone_id")
     if cell_size is None:
         extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
         row = prepared.where(extent > 0).agg(F.percentile_approx(extent, 0.5).alias("m")).first()
