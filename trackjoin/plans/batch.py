@@ -37,7 +37,7 @@ from trackjoin.operators.tracks import (
 )
 from trackjoin.functions.timeparse import parse_bound
 from trackjoin.plans import pipelines, tables
-from trackjoin.session import work_path
+from trackjoin.session import checkpoint_root, work_path
 from trackjoin.sources.point_text import ingest_point_lines as _ingest, join_point_pairs as _pairs, points_xy
 
 DEFAULT_START = "2024-03-10 00:00:00"
@@ -212,7 +212,7 @@ def co_present_vehicles(spark: SparkSession, folder: str) -> DataFrame:
 
 def convoy_groups(spark: SparkSession, folder: str, min_meetings: int = 3) -> DataFrame:
     """Groups of objects linked by repeated meetings in zones."""
-    work_path(spark, "components")
+    checkpoint_root(spark)
     return copresence.convoy_groups(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder), min_meetings)
 
 
