@@ -102,3 +102,16 @@ def test_haversine_and_validity(spark):
     ).first()
     assert math.isclose(row["m"], 6_371_008.8 * math.pi / 180, rel_tol=1e-12)
     assert (row["zero"], row["far"], row["ok"]) == (False, False, True)
+
+
+def test_degenerate_zones_do_not_fail(spark):
+    rows = [
+        (1, [[{"x": 0.0, "y": 1.0}, {"x": 2.0, "y": 1.0}, {"x": 0.0, "y": 1.0}]]),
+        (2, [[{"x": 0.0, "y": 0.0}, {"x": 0.0, "y": 2.0}, {"x": 2.0, "y": 2.0}, {"x": 2.0, "y": 0.0}, {"x": 0.0, "y": 0.0}]]),
+        (3, [[{"x": 5.0, "y": 5.0}]]),
+        (4, []),
+    ]
+    z = spark.createDataFrame(rows, "zone_id long, rings array<array<struct<x:double,y:double>>>")
+    pts = spark.createDataFrame([(1.0, 1.0), (0.5, 0.5), (5.0, 5.0)], "lon double, lat double")
+    got = {r["lon"]: list(r["ids"]) for r in locate(pts, build_zone_index(z)).select("lon", zone_ids().alias("ids")).collect()}
+    assert got == {1.0: [2], 0.5: [2], 5.0: []}

@@ -135,10 +135,12 @@ def band_of(v: Column, lo: Column, height: Column, nbands: Column) -> Column:
     """Band index of a y value, clamped to [0, nbands - 1].
 
     Edges and points use this same monotonic function, so a point whose y lies
-    in an edge's y-range always falls in one of the edge's bands.
+    in an edge's y-range always falls in one of the edge's bands. A zone of
+    zero height (a degenerate sliver) has a single band.
     """
-    b = F.floor((v - lo) / height).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), nbands - 1)
+    raw = F.floor(F.try_divide(v - lo, height))
+    b = F.least(F.greatest(raw, F.lit(0)), (nbands - 1).cast("long"))
+    return F.coalesce(b, F.lit(0)).cast("int")
 
 
 def banded_edges(edges: Column, ymin: Column, ymax: Column, nbands: Column) -> Column:
