@@ -55,9 +55,6 @@ class ZoneIndex:
         return F.broadcast(part) if self.broadcast else part
 
 
-EDGE_TYPE = "struct<x1:double,y1:double,x2:double,y2:double>"
-
-
 def zone_edge_rows(zones: DataFrame, id_col: str = "zone_id", rings_col: str = "rings") -> DataFrame:
     """One row per edge of every ring: ``zone_id, x1, y1, x2, y2``.
 
@@ -99,46 +96,35 @@ def prepare_zones(
 
     Columns: ``zone_id``, the kept columns, the bounding box ``xmin, ymin,
     xmax, ymax``, ``nbands`` and ``bands`` (edges bucketed into horizontal
-    bands, see :func:`trackjoin.functions.geometry.banded_edges`). Built with
-    explode and grouping so that it scales with the layer like any other table.
+    bands, see :func:`trackjoin.functions.geometry.banded_edges`). Edges are
+    exploded from the rings and gathered back per zone in one shuffle; a
+    zone's edges are never more than the zone itself already holds.
     """
     edges = zone_edge_rows(zones, id_col, rings_col)
-    boxes = edges.groupBy("zone_id").agg(
+    per_zone = edges.groupBy("zone_id").agg(
+        F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
         F.least(F.min("x1"), F.min("x2")).alias("xmin"),
         F.least(F.min("y1"), F.min("y2")).alias("ymin"),
         F.greatest(F.max("x1"), F.max("x2")).alias("xmax"),
         F.greatest(F.max("y1"), F.max("y2")).alias("ymax"),
-        F.least(F.greatest(F.ceil(F.count("*") / 2).cast("int"), F.lit(1)), F.lit(64)).alias(
-            "nbands"
-        ),
+        F.least(F.greatest(F.ceil(F.count("*") / 2).cast("int"), F.lit(1)), F.lit(64)).alias("nbands"),
     )
     height = (F.col("ymax") - F.col("ymin")) / F.col("nbands")
-    lo = band_of(F.least("y1", "y2"), F.col("ymin"), height, F.col("nbands"))
-    hi = band_of(F.greatest("y1", "y2"), F.col("ymin"), height, F.col("nbands"))
-    banded = (
-        edges.join(boxes, "zone_id")
-        .select(
-            "zone_id",
-            F.explode(F.sequence(lo, hi)).alias("band"),
-            F.struct("x1", "y1", "x2", "y2").alias("edge"),
+    ymin, nbands = F.col("ymin"), F.col("nbands")
+
+    def in_band(b: Column):
+        return lambda e: (band_of(F.least(e["y1"], e["y2"]), ymin, height, nbands) <= b) & (
+            band_of(F.greatest(e["y1"], e["y2"]), ymin, height, nbands) >= b
         )
-        .groupBy("zone_id", "band")
-        .agg(F.collect_list("edge").alias("edges"))
-        .groupBy("zone_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("band", "edges"))).alias("by_band"))
-    )
-    empty = F.array().cast(f"array<{EDGE_TYPE}>")
-    geo = boxes.join(banded, "zone_id").select(
+
+    geo = per_zone.select(
         "zone_id",
         "xmin",
         "ymin",
         "xmax",
         "ymax",
         "nbands",
-        F.transform(
-            F.sequence(F.lit(0), F.col("nbands") - 1),
-            lambda b: F.coalesce(F.element_at("by_band", b), empty),
-        ).alias("bands"),
+        F.transform(F.sequence(F.lit(0), nbands - 1), lambda b: F.filter("edges", in_band(b))).alias("bands"),
     )
     if keep:
         attrs = zones.select(F.col(id_col).alias("zone_id"), *[F.col(k) for k in keep])
