@@ -167,13 +167,19 @@ def daily_distance(fixes: DataFrame) -> DataFrame:
     """Metres travelled per object and UTC day along consecutive usable instants.
 
     Steps whose two instants fall on different days count for neither day.
+    Each usable instant carries the step that ends at it, so counts and sums
+    come from one aggregation over one pass.
     """
-    inst = usable_instants(fixes).withColumn("day", day_of("ts"))
-    counts = inst.groupBy("id", "day").agg(F.count("*").alias("instants"))
-    steps = consecutive_positions(fixes).where(day_of("from_ts") == day_of("to_ts"))
-    metres = steps.groupBy("id", day_of("to_ts").alias("day")).agg(F.sum("metres").alias("metres"))
-    return counts.join(metres, ["id", "day"], "left").select(
-        "id", "day", "instants", F.coalesce("metres", F.lit(0.0)).alias("metres")
+    inst = usable_instants(fixes)
+    nb = sequence_context(inst, ["id"], "ts", "__b", ["lon", "lat"], prev=True)
+    p = F.col("__prev")
+    day = day_of("ts")
+    step = F.when(
+        p.isNotNull() & (day_of(p["o"]) == day),
+        haversine_m(p["lon"], p["lat"], F.col("lon"), F.col("lat")),
+    ).otherwise(F.lit(0.0))
+    return nb.groupBy("id", day.alias("day")).agg(
+        F.count("*").alias("instants"), F.sum(step).alias("metres")
     )
 
 
