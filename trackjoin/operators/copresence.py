@@ -17,11 +17,16 @@ UNPROVISIONED_ID = 0
 
 
 def presences(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
-    """Distinct (zone_id, ts, id) of provisioned objects inside zones."""
+    """Distinct (zone_id, ts, id) of provisioned objects inside zones.
+
+    Hash-partitioned on (zone_id, ts): the de-duplication and the self-join
+    on (zone, instant) that follows both reuse this one shuffle.
+    """
     keyed = fixes.where(
         F.col("id").isNotNull() & F.col("ts").isNotNull() & (F.col("id") != UNPROVISIONED_ID)
     ).select("id", "ts", "lon", "lat")
-    return join_within(keyed, index).select("zone_id", "ts", "id").distinct()
+    inside = join_within(keyed, index).select("zone_id", "ts", "id")
+    return inside.repartition("zone_id", "ts").dropDuplicates(["zone_id", "ts", "id"])
 
 
 def co_present(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
