@@ -21,6 +21,7 @@ SCHEMA = "id long, ts timestamp, lon double, lat double"
 
 
 def sides(spark):
+    # Made-up fixes: repeated keys, null keys, and B times off by 1 s and 400 ms.
     a = spark.createDataFrame(
         [(1, T0, 1.0, 1.0), (1, T0, 1.0, 1.0), (None, T0, 0.0, 0.0), (2, None, 0.0, 0.0), (3, T0, 5.0, 5.0)], SCHEMA)
     b = spark.createDataFrame(
