@@ -105,13 +105,18 @@ def _located(spark: SparkSession, folder: str, keep=()) -> DataFrame:
 
 
 def located_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The spatial join globally ordered by object id (nulls first)."""
-    return order(_located(spark, folder).select("id", "ts", "zone_id"), ["id"])
+    """The spatial join globally ordered by object id (nulls first).
+
+    Time and zone break ties: the order among one id's rows is free, and the
+    extra keys let the range partitioner split a busy id over many tasks.
+    """
+    return order(_located(spark, folder).select("id", "ts", "zone_id"), ["id", "ts", "zone_id"])
 
 
 def located_by_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The spatial join globally ordered by time (nulls first)."""
-    return order(_located(spark, folder).select("id", "ts", "zone_id"), ["ts"])
+    """The spatial join globally ordered by time (nulls first); id and zone
+    break ties so no single instant forms one range partition."""
+    return order(_located(spark, folder).select("id", "ts", "zone_id"), ["ts", "id", "zone_id"])
 
 
 def located_by_id_time(spark: SparkSession, folder: str) -> DataFrame:
