@@ -36,12 +36,20 @@ def zone_sets(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKET_
     )
 
 
+def _materialised_sets(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Zone sets written to the checkpoint folder: the neighbour lookup reads
+    them twice (window and bucket summary), and locating every fix twice
+    costs more than writing one row per instant."""
+    checkpoint_root(fixes.sparkSession)
+    return zone_sets(fixes, index).checkpoint()
+
+
 def zone_entries(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
     """Per object, each (zone, instant) where the zone joins its zone set.
 
     At an object's first instant every zone in the set is entered.
     """
-    sets = neighbours(zone_sets(fixes, index), ["id"], "ts", "__b", ["zset"], prev=True)
+    sets = neighbours(_materialised_sets(fixes, index), ["id"], "ts", "__b", ["zset"], prev=True)
     before = F.coalesce(F.col("__prev")["zset"], _empty())
     return sets.select(
         "id", F.explode(F.array_except("zset", before)).alias("zone_id"), F.col("ts").alias("entry_ts")
@@ -50,7 +58,7 @@ def zone_entries(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
 
 def zone_transitions(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
     """Counts of (left zone, entered zone) over consecutive instants of objects."""
-    sets = neighbours(zone_sets(fixes, index), ["id"], "ts", "__b", ["zset"], prev=True)
+    sets = neighbours(_materialised_sets(fixes, index), ["id"], "ts", "__b", ["zset"], prev=True)
     prev = F.col("__prev")["zset"]
     steps = sets.where(F.col("__prev").isNotNull()).select(
         F.array_except(prev, "zset").alias("left"), F.array_except("zset", prev).alias("entered")
