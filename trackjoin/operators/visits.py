@@ -36,12 +36,12 @@ def zone_sets(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKET_
     )
 
 
-def _materialised_sets(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
+def _materialised_sets(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Zone sets written to the checkpoint folder: the neighbour lookup reads
     them twice (window and bucket summary), and locating every fix twice
     costs more than writing one row per instant."""
     checkpoint_root(fixes.sparkSession)
-    return zone_sets(fixes, index).checkpoint()
+    return zone_sets(fixes, index, seconds).checkpoint()
 
 
 def zone_entries(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -79,7 +79,7 @@ def zone_dwells(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKE
     (object, zone) entries and exits alternate, so each entry's exit is the
     next event in order, found with the same bucketed neighbour lookup.
     """
-    sets = zone_sets(fixes, index, seconds)
+    sets = _materialised_sets(fixes, index, seconds)
     nb = sequence_context(sets, ["id"], "ts", "__b", ["zset"], prev=True, nxt=True, index=True)
     # Entries, exits and their pairing all read this table; materialise it
     # once in the checkpoint folder instead of locating every fix again.
