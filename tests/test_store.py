@@ -36,3 +36,19 @@ def test_merge_is_idempotent_and_updates_win(spark, tmp_path):
     second = sorted(map(tuple, read_store(spark, store).collect()))
     assert first == second
     assert [(r[0], r[2], r[4]) for r in first] == [(1, 9.0, "b"), (2, 2.0, "a"), (4, 4.0, "b")]
+
+
+def test_validation_split_keeps_every_row(spark, tmp_path):
+    from trackjoin.operators.quality import validate
+    from trackjoin.operators.store import write_split
+
+    # Made-up fixes, one per rule plus a valid one and a repeat.
+    t = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [(1, t, 116.4, 39.9), (1, t, 116.4, 39.9), (None, t, 1.0, 1.0), (2, t, float("nan"), 1.0),
+            (3, t, 200.0, 1.0), (4, t, 0.0, 0.0)]
+    tagged = validate(spark.createDataFrame(rows, SCHEMA))
+    write_split(tagged, "reason", str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    bad = sorted(r["reason"] for r in spark.read.parquet(str(tmp_path / "quarantine")).collect())
+    assert clean.count() == 2
+    assert bad == ["missing", "no_fix", "not_finite", "out_of_range"]
