@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.llm import mixing, sharding, simhash
+from trackjoin.llm import decontaminate, mixing, quality, sharding, simhash, site_lines
 from trackjoin.llm.common import read_table
 
 
@@ -25,6 +25,23 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.number_within(rows, "shard")
 
 
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learnt from the labelled ones."""
+    return quality.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which test items."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def remove_site_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the boilerplate lines of its source."""
+    return site_lines.drop_site_lines(
+        read_table(spark, folder, "documents").select("doc_id", "source", "text"), F.col("source")
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and group of near copies of every document."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=4, bits=4)
