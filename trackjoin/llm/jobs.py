@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.llm import decontaminate, mixing, quality, sharding, simhash, site_lines
+from trackjoin.llm import decontaminate, mixing, page_text, quality, sharding, simhash, site_lines, vectors
 from trackjoin.llm.common import read_table
 
 
@@ -61,3 +61,14 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("copies") * F.col("size")).alias("taken"),
         F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int"))).alias("_row"),
     ).drop("_row")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vectors.nearest(rows, F.col("vec_id") % 50 == 0)
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(read_table(spark, folder, "pages"))

@@ -175,6 +175,11 @@ def score_documents(documents: DataFrame, labels: DataFrame, least: float = 0.3)
     ).withColumn("predicted", (F.col("score") >= least).cast("int"))
 
 
-def keep_good(documents: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
-    """``documents`` without those that score under ``least``."""
-    return documents.filter(quality_score(F.col("text"), train(documents, labels)) >= least)
+def keep_good(
+    documents: DataFrame, labelled: DataFrame, labels: DataFrame, least: float = 0.3
+) -> DataFrame:
+    """``documents`` without those that score under ``least``.
+
+    The model learns from the ``labelled`` documents, which may be others.
+    """
+    return documents.filter(quality_score(F.col("text"), train(labelled, labels)) >= least)
