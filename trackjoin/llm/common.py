@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.session import checkpoint_root
+from trackjoin.session import checkpoint_root, work_path
 
 #: ASCII white space separates words; every other character belongs to one.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,6 +21,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table in the shared folder and read back; smaller than ``cut``."""
+    path = work_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def draw(*keys: Column) -> Column:
     """A repeatable uniform number in [0, 1) that depends on the keys alone."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / F.lit(float(2**53))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.llm import decontaminate, mixing, page_text, quality, sharding, simhash, site_lines, vectors
+from trackjoin.llm import class_ngrams, decontaminate, mixing, page_text, quality, sharding, simhash, site_lines, vectors
 from trackjoin.llm.common import read_table
 
 
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract(read_table(spark, folder, "pages"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a class-based language model."""
+    return class_ngrams.score(read_table(spark, folder, "documents"))
