@@ -33,9 +33,10 @@ def draw(*keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / F.lit(float(2**53))
 
 
-def same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Join condition: equal in every column, nulls equal to each other."""
+def join_same(left: DataFrame, right: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """Join rows equal in all ``columns``, nulls equal to each other; keeps them once."""
+    renamed = right.withColumnsRenamed({c: f"_same_{c}" for c in columns})
     condition = F.lit(True)
-    for name in columns:
-        condition = condition & left[name].eqNullSafe(right[name])
-    return condition
+    for c in columns:
+        condition = condition & F.col(c).eqNullSafe(F.col(f"_same_{c}"))
+    return left.join(renamed, condition, how).drop(*(f"_same_{c}" for c in columns))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackjoin.llm.common import WORD, cut, draw, same
+from trackjoin.llm.common import WORD, cut, draw, join_same
 
 
 def word_count(text: Column) -> Column:
@@ -176,7 +176,9 @@ def mix(documents: DataFrame, seed: int = 17) -> DataFrame:
     taken = copies(light, source_targets(light), seed).select(
         "doc_id", "source", F.col("size").alias("_size"), F.col("copies").alias("_copies")
     )
-    joined = sized.join(taken, same(sized, taken, ["doc_id", "source", "_size"]))
-    return joined.select(
-        *(sized[c] for c in documents.columns), F.explode(F.array_repeat(F.lit(0), taken["_copies"])).alias("_n")
-    ).drop("_n")
+    every = F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")
+    return (
+        join_same(sized, taken, ["doc_id", "source", "_size"])
+        .select(*documents.columns, every)
+        .drop("_copy")
+    )

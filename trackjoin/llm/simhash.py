@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackjoin.llm.common import cut, same
+from trackjoin.llm.common import cut, join_same
 
 REFERENCES = np.random.RandomState(7).randint(0, 2**32, (16, 2), dtype=np.uint64) @ np.array(
     [2**32, 1], dtype=np.uint64
@@ -223,7 +223,7 @@ def keep_one(documents: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame
     keys = ["doc_id", "_fingerprint"]
     repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
     return (
-        marked.join(kept, same(marked, kept, keys), "left_semi")
+        join_same(marked, kept, keys, "left_semi")
         .withColumn("_repeat", repeat)
         .filter("_repeat = 1")
         .select(*documents.columns)
