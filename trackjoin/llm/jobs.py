@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.llm import class_ngrams, decontaminate, mixing, page_text, quality, sharding, simhash, site_lines, vectors
+from trackjoin.llm import class_ngrams, decontaminate, mixing, page_text, quality, repeats, sharding, simhash, site_lines, vectors
 from trackjoin.llm.common import read_table
 
 
@@ -77,3 +77,10 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document under a class-based language model."""
     return class_ngrams.score(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of the rest."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
