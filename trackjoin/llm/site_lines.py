@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackjoin.llm.common import cut
+
+#: So many boilerplate lines are sent to all tasks; with more, pages go to the lines.
+MOST_SENT = 1_000_000
+
 
 def _keys(text: Column) -> Column:
     """Hashes of the trimmed lines of a text."""
@@ -40,17 +45,19 @@ def drop_site_lines(pages: DataFrame, site: Column, ratio: float = 0.1, least: i
     ``site`` names the site of a page; pages whose site is null form one site.
     Blank lines stay, and so do null texts.
     """
-    lines = boilerplate(pages.select(site.alias("site"), "text"), ratio, least)
-    joined = pages.withColumn("_site", site).join(
-        lines, F.col("_site").eqNullSafe(lines["site"]), "left"
-    )
-    parts = F.split(pages["text"], "\n")
-    kept = F.filter(
-        parts, lambda line: ~F.array_contains(lines["lines"], F.xxhash64(F.trim(line)))
+    lines = cut(
+        boilerplate(pages.select(site.alias("site"), "text"), ratio, least).select(
+            F.col("site").alias("_of"), F.col("lines").alias("_lines")
+        )
     )
-    cut = lines["lines"].isNotNull() & pages["text"].isNotNull()
+    if (lines.agg(F.sum(F.size("_lines"))).first()[0] or 0) <= MOST_SENT:
+        lines = F.broadcast(lines)
+    joined = pages.withColumn("_site", site).join(lines, F.col("_site").eqNullSafe(F.col("_of")), "left")
+    parts = F.split("text", "\n")
+    kept = F.filter(parts, lambda line: ~F.array_contains("_lines", F.xxhash64(F.trim(line))))
+    cleaned = F.col("_lines").isNotNull() & F.col("text").isNotNull()
     return joined.select(
-        *(pages[c] for c in pages.columns if c not in ("text", "n_removed")),
-        F.when(cut, F.array_join(kept, "\n")).otherwise(pages["text"]).alias("text"),
-        F.when(cut, F.size(parts) - F.size(kept)).otherwise(0).alias("n_removed"),
+        *(c for c in pages.columns if c not in ("text", "n_removed")),
+        F.when(cleaned, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
+        F.when(cleaned, F.size(parts) - F.size(kept)).otherwise(0).alias("n_removed"),
     )
