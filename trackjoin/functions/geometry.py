@@ -196,8 +196,11 @@ def within(point: Column, rings: Column) -> Column:
 
 
 def cell_of(v: Column, size: float) -> Column:
-    """Grid cell index of a finite coordinate; null otherwise."""
-    return F.when(is_finite(v) & (F.abs(v) < F.lit(1e12)), F.floor(v / F.lit(size)))
+    """Grid cell index of a finite coordinate; null otherwise.
+
+    Coordinates beyond the range of the index share its first or last cell.
+    """
+    return F.when(is_finite(v), F.floor(v / F.lit(size)))
 
 
 __all__ = [

@@ -18,9 +18,11 @@ from trackjoin.functions.text import strip_blanks
 
 # Accepted layouts: dash or slash dates, a space, then a 24-hour time with
 # optional fractional seconds. The separators must agree.
-DASH_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
-SLASH_TIME = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+DASH_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+SLASH_TIME = r"^\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 _PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]XXX"
+# Digits past the microsecond are cut off.
+_MICROSECONDS = r"(\.\d{6})\d+$"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -37,7 +39,7 @@ def parse_timestamp(c: Column | str, fractions: bool = True) -> Column:
     ok = s.rlike(DASH_TIME) | s.rlike(SLASH_TIME)
     if not fractions:
         ok = ok & ~s.contains(".")
-    norm = F.regexp_replace(s, "/", "-")
+    norm = F.regexp_replace(F.regexp_replace(s, "/", "-"), _MICROSECONDS, "$1")
     parsed = F.try_to_timestamp(F.concat(norm, F.lit("Z")), F.lit(_PATTERN))
     return F.when(ok, parsed)
 

@@ -19,14 +19,14 @@ UNPROVISIONED_ID = 0
 def presences(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
     """Distinct (zone_id, ts, id) of provisioned objects inside zones.
 
-    Hash-partitioned on (zone_id, ts): the de-duplication and the self-join
-    on (zone, instant) that follows both reuse this one shuffle.
+    Left partitioned by all three columns, so the self-join on (zone, instant)
+    that follows has shuffles of its own, which Spark can split where crowded.
     """
     keyed = fixes.where(
         F.col("id").isNotNull() & F.col("ts").isNotNull() & (F.col("id") != UNPROVISIONED_ID)
     ).select("id", "ts", "lon", "lat")
     inside = join_within(keyed, index).select("zone_id", "ts", "id")
-    return inside.repartition("zone_id", "ts").dropDuplicates(["zone_id", "ts", "id"])
+    return inside.dropDuplicates(["zone_id", "ts", "id"])
 
 
 def co_present(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -40,7 +40,7 @@ def co_present(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
     return pairs.groupBy("id_a", "id_b", "zone_id").agg(F.count("*").alias("instants"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as ``src, dst`` rows.
 
     Returns ``id, group_id`` for every vertex with at least one edge, where
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     labels = und.groupBy(F.col("src").alias("id")).agg(
         F.least(F.col("src"), F.min("dst")).alias("label")
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = und.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
         lowered = nbr.groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl"))
         step = labels.join(lowered, "id", "left").select(
@@ -71,10 +71,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("group_id"))
+            return labels.select("id", F.col("label").alias("group_id"))
 
 
 def convoy_groups(fixes: DataFrame, index: ZoneIndex, min_meetings: int = 3) -> DataFrame:

@@ -48,10 +48,12 @@ STORE_COLUMNS = ["id", "ts", "lon", "lat", "source"]
 
 
 def _one_per_key(fixes: DataFrame, source: str) -> DataFrame:
+    """One row per (id, ts): the smallest position, a complete one if there is any."""
     keyed = fixes.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
-    return keyed.groupBy("id", "ts").agg(
-        F.first("lon").alias("lon"), F.first("lat").alias("lat")
-    ).select("id", "ts", "lon", "lat", F.lit(source).alias("source"))
+    incomplete = (F.col("lon").isNull() | F.col("lat").isNull()).alias("incomplete")
+    return keyed.groupBy("id", "ts").agg(F.min(F.struct(incomplete, "lon", "lat")).alias("p")).select(
+        "id", "ts", "p.lon", "p.lat", F.lit(source).alias("source")
+    )
 
 
 def create_store(fixes: DataFrame, path: str, source: str = "a") -> None:
@@ -69,6 +71,8 @@ def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, staging
     overwrite. Merging the same updates twice gives the same store.
     """
     upd = _one_per_key(updates, source).withColumn("day", day_of("ts"))
+    if upd.isEmpty():
+        return
     days = upd.select("day").distinct()
     current = spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi")
     kept = current.join(upd.select("id", "ts"), ["id", "ts"], "left_anti")

@@ -120,9 +120,12 @@ def located_by_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def located_by_id_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The spatial join ordered by id then time: each object's visits in sequence."""
+    """The spatial join ordered by id then time: each object's visits in sequence.
+
+    The zone breaks ties, so rows without a time are not one range partition.
+    """
     out = _located(spark, folder, keep=["metadata"]).select("id", "ts", "zone_id", "metadata")
-    return order(out, ["id", "ts"])
+    return order(out, ["id", "ts", "zone_id"])
 
 
 def first_located_rows(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -396,14 +399,22 @@ def point_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(tables.point_lines(spark, folder))[1]
 
 
+def _scan_points(spark: SparkSession, folder: str, layout: str, text_id: bool) -> DataFrame:
+    points, rejects = points_xy(tables.point_lines(spark, folder), layout, text_id=text_id)
+    rejects.write.parquet(work_path(spark, f"{layout}_rejects"))
+    return points
+
+
 def scan_points_xy(spark: SparkSession, folder: str) -> DataFrame:
-    """Lon-first point text as text id, time and point."""
-    return points_xy(tables.point_lines(spark, folder), "lonlat", text_id=True)[0]
+    """Lon-first point text as text id, time and point; malformed lines are
+    written to a quarantine table with their path and line number."""
+    return _scan_points(spark, folder, "lonlat", text_id=True)
 
 
 def scan_points_yx(spark: SparkSession, folder: str) -> DataFrame:
-    """Lat-first point text as integer id, time and point (axes swapped)."""
-    return points_xy(tables.point_lines(spark, folder), "latlon", text_id=False)[0]
+    """Lat-first point text as integer id, time and point (axes swapped);
+    malformed lines are set aside as in :func:`scan_points_xy`."""
+    return _scan_points(spark, folder, "latlon", text_id=False)
 
 
 def join_point_pairs(spark: SparkSession, folder: str) -> DataFrame:
