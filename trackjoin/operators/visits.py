@@ -8,7 +8,7 @@ entries, exits and transitions without a window over a whole object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackjoin.operators.sequences import DEFAULT_BUCKET_SECONDS, clustered, neighbours, sequence_context
@@ -107,3 +107,39 @@ def zone_dwells(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKE
         end["ts"].alias("end_ts"),
         (end["__idx"] - F.col("__idx") + 1).alias("instants"),
     )
+
+
+def zone_gaps(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """From each leaving of a zone to the object's next entry into any zone.
+
+    One row per zone entered then. The next entry is looked up within the
+    object's time bucket first, and across buckets from one summary row each, so
+    a busy object is never ordered as a whole.
+    """
+    sets = _materialised_sets(fixes, index, seconds)
+    steps = sequence_context(sets, ["id"], "ts", "__b", ["zset"], prev=True, nxt=True)
+    moves = steps.select(
+        "id",
+        "__b",
+        "ts",
+        F.array_except("zset", F.coalesce(F.col("__prev")["zset"], _empty())).alias("entered"),
+        F.array_except("zset", F.coalesce(F.col("__next")["zset"], _empty())).alias("left"),
+    ).where((F.size("entered") > 0) | (F.size("left") > 0))
+    entry = F.when(F.size("entered") > 0, F.struct("ts", "entered"))
+    # From the latest back, so the last entry seen is the next one.
+    in_bucket = Window.partitionBy("id", "__b").orderBy(F.desc("ts")).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy("id").orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (
+        moves.groupBy("id", "__b")
+        .agg(F.min(entry).alias("first"))
+        .select("id", "__b", F.last("first", ignorenulls=True).over(buckets).alias("later"))
+    )
+    return (
+        moves.withColumn("soon", F.last(entry, ignorenulls=True).over(in_bucket))
+        .join(later, ["id", "__b"])
+        .withColumn("next", F.coalesce("soon", "later"))
+        .where(F.col("next").isNotNull())
+        .select("id", F.explode("left").alias("from_zone"), F.col("ts").alias("left_ts"), "next")
+        .select("id", "from_zone", F.explode("next.entered").alias("to_zone"), "left_ts", F.col("next.ts").alias("entered_ts"))
+        .withColumn("seconds", (F.unix_micros("entered_ts") - F.unix_micros("left_ts")) / 1e6)
+    )

@@ -208,6 +208,11 @@ def zone_dwells(spark: SparkSession, folder: str) -> DataFrame:
     return visits.zone_dwells(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
+def zone_pair_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per object, the time between leaving one zone and entering the next."""
+    return visits.zone_gaps(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
+
+
 def zone_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of zone-to-zone moves between consecutive instants."""
     return visits.zone_transitions(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
