@@ -1,6 +1,5 @@
 """Sharding, mixing and site lines against direct computations."""
 
-import zlib
 from collections import Counter
 
 import pytest
@@ -85,4 +84,3 @@ def test_word_count(spark):
     texts = [" a\tb\n", "", None, "é x y"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.word_count(F.col("text"))).collect()
     assert [r[0] for r in rows] == [len((t or "").encode().split()) for t in texts]
-    assert zlib.crc32(b"") == 0
