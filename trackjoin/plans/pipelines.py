@@ -9,7 +9,8 @@ from trackjoin.operators.spatial import ZoneIndex, join_within, zone_index
 from trackjoin.operators.temporal import during
 from trackjoin.operators.tracks import join_fixes, order, repartition
 from trackjoin.sources.delimited import read_fixes
-from trackjoin.sources.point_text import points_xy
+from trackjoin.sources.point_text import points_xy, read_points
+from trackjoin.sources.shapefile import read_polygons
 
 
 def match_tracks(
@@ -64,3 +65,41 @@ def locate_tracks(
     flat = points.select("id", "ts", F.col("point.x").alias("x"), F.col("point.y").alias("y"))
     out = join_within(flat, idx, "x", "y").select("id", "ts", "zone_id", "metadata")
     return order(out, ["id", "ts"]) if ordered else out
+
+
+SORTS = {"id": ["id", "ts"], "ts": ["ts", "id"], "id_ts": ["id", "ts"]}
+
+
+def locate_point_files(
+    spark: SparkSession,
+    points_path: str,
+    zones_path: str,
+    quarantine_path: str,
+    sep: str = ",",
+    regex: bool = False,
+    axis_order: str = "latlon",
+    text_id: bool = False,
+    partitions: tuple[int | None, int | None] = (None, None),
+    sort: str = "id_ts",
+) -> DataFrame:
+    """Point-text files and a folder of shapefiles in, each object's zones over time out.
+
+    Returns ``id, ts, zone_id, name, region``, one row per (fix, zone that
+    contains it), globally ordered by ``sort``: ``id``, ``ts`` or ``id_ts``. Ties
+    are broken by the other key, so a busy id or instant can be sorted by
+    several tasks. ``partitions`` spreads the points and the polygons. Malformed
+    lines go to a table at ``quarantine_path`` with their file and line number.
+    """
+    if sort not in SORTS:
+        raise ValueError(f"sort must be one of {sorted(SORTS)}, got {sort!r}")
+    points, rejects = read_points(spark, points_path, sep, regex, axis_order, text_id, partitions[0])
+    attribute = F.col("attributes")
+    zones = repartition(read_polygons(spark, zones_path), partitions[1]).select(
+        attribute["zone_id"].cast("bigint").alias("zone_id"),
+        "rings",
+        attribute["name"].alias("name"),
+        attribute["region"].alias("region"),
+    )
+    rejects.write.parquet(quarantine_path)
+    located = join_within(points, zone_index(zones, keep=("name", "region")))
+    return order(located.select("id", "ts", "zone_id", "name", "region"), [*SORTS[sort], "zone_id"])

@@ -440,15 +440,22 @@ FROM pt a JOIN pt b ON a.id_text = b.id_text AND a.ts_text = b.ts_text
 WHERE a.parsed AND b.parsed AND a.layout = 'lonlat' AND b.layout = 'latlon'
 """
 
-LONLAT_POINTS_IN_ZONES = _with_containment(
-    "SELECT lon, lat FROM (WITH " + _POINT_FIELDS.strip() + " SELECT lon, lat FROM pt WHERE parsed AND layout = 'lonlat')",
-    _POINT_FIELDS.strip(),
-) + """
-SELECT pt.id_text AS id, pt.ts, i.zone_id, z.metadata
+
+
+def _points_in_zones(layout: str, id_column: str) -> str:
+    positions = f" SELECT lon, lat FROM pt WHERE parsed AND layout = '{layout}'"
+    return _with_containment(
+        "SELECT lon, lat FROM (WITH " + _POINT_FIELDS.strip() + positions + ")", _POINT_FIELDS.strip()
+    ) + f"""
+SELECT pt.{id_column} AS id, pt.ts, i.zone_id, z.metadata
 FROM pt JOIN inside i ON pt.lon = i.lon AND pt.lat = i.lat JOIN zones z ON z.zone_id = i.zone_id
-WHERE pt.parsed AND pt.layout = 'lonlat'
+WHERE pt.parsed AND pt.{id_column} IS NOT NULL AND pt.layout = '{layout}'
 """
 
+
+LONLAT_POINTS_IN_ZONES = _points_in_zones("lonlat", "id_text")
+LATLON_POINTS_IN_ZONES = _points_in_zones("latlon", "int_id")
+
 LONLAT_POINTS_IN_ZONES_DEFAULT_RANGE = LONLAT_POINTS_IN_ZONES + """
   AND pt.ts BETWEEN TIMESTAMPTZ '2024-03-10 00:00:00+00' AND TIMESTAMPTZ '2024-03-20 00:00:00+00'
 """

@@ -1,19 +1,22 @@
 """Raw point text: one fix per line, layout chosen by the file's folder.
 
-Files under ``lonlat/`` hold ``id;timestamp;x;y`` and files under ``latlon/``
-hold ``id,timestamp,y,x``. Lines are parsed with column expressions only, so
-parsing runs inside generated code and malformed lines are kept aside with
-their path and line number instead of failing the job.
+:func:`read_points` reads files of any delimiter and coordinate order. Tables
+of lines keep each line's file path: lines under ``lonlat/`` hold
+``id;timestamp;x;y``, those under ``latlon/`` hold ``id,timestamp,y,x``. Lines
+are parsed with column expressions only, so parsing runs inside generated code
+and malformed lines are kept aside with their path and line number instead of
+failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackjoin.functions.geometry import make_point
 from trackjoin.functions.text import drop_final_cr, field, parse_decimal, parse_int_id, split_fields, strip_blanks
 from trackjoin.functions.timeparse import parse_timestamp
+from trackjoin.operators.tracks import repartition
 
 # Layout of each top-level folder: delimiter and whether x (longitude) comes first.
 LAYOUTS = {"lonlat": (";", True), "latlon": (",", False)}
@@ -24,13 +27,8 @@ def layout_of(path: Column) -> Column:
     return F.split(path, "/", 2)[0]
 
 
-def parse_point_lines(
-    lines: DataFrame,
-    path: str = "path",
-    line: str = "line",
-    layouts: dict[str, tuple[str, bool]] | None = None,
-) -> DataFrame:
-    """Parse each line by the layout named by its path's first segment.
+def parse_fields(lines: DataFrame, parts: Column, x_first: Column) -> DataFrame:
+    """Parse split lines; ``parts`` holds a line's fields, ``x_first`` their axis order.
 
     Adds ``id_text`` (field 1 trimmed), ``id`` (that text as a 64-bit integer,
     null if it is not one), ``ts_text`` (field 2 trimmed), ``ts``, ``lon``,
@@ -38,24 +36,8 @@ def parse_point_lines(
     two finite coordinates) and ``well_formed`` (``parsed`` and an integer id).
     Fields after the fourth are ignored. Nothing is dropped.
     """
-    layouts = layouts or LAYOUTS
-    text = drop_final_cr(F.col(line))
-    kind = layout_of(F.col(path))
-    parts_by_layout = {
-        name: split_fields(text, sep) for name, (sep, _) in layouts.items()
-    }
-
-    def pick(fn) -> Column:
-        expr = None
-        for name, (sep, x_first) in layouts.items():
-            value = fn(parts_by_layout[name], x_first)
-            expr = F.when(kind == name, value) if expr is None else expr.when(kind == name, value)
-        return expr
-
-    parts = pick(lambda p, _: p)
     df = lines.withColumn("__parts", parts)
     p = F.col("__parts")
-    x_first = pick(lambda _, xf: F.lit(xf))
     a, b = parse_decimal(field(p, 2)), parse_decimal(field(p, 3))
     fields = F.struct(
         strip_blanks(field(p, 0)).alias("id_text"),
@@ -80,6 +62,26 @@ def parse_point_lines(
     ).drop("__enough")
 
 
+def parse_point_lines(
+    lines: DataFrame,
+    path: str = "path",
+    line: str = "line",
+    layouts: dict[str, tuple[str, bool]] | None = None,
+) -> DataFrame:
+    """Parse each line by the layout named by its path's first segment.
+
+    Adds the columns of :func:`parse_fields`.
+    """
+    layouts = layouts or LAYOUTS
+    text = drop_final_cr(F.col(line))
+    kind = layout_of(F.col(path))
+    parts, x_first = F.lit(None), F.lit(None)
+    for name, (sep, first) in layouts.items():
+        parts = F.when(kind == name, split_fields(text, sep)).otherwise(parts)
+        x_first = F.when(kind == name, F.lit(first)).otherwise(x_first)
+    return parse_fields(lines, parts, x_first)
+
+
 def ingest_point_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into typed fixes and a quarantine of malformed lines.
 
@@ -109,13 +111,70 @@ def points_xy(lines: DataFrame, layout: str = "lonlat", text_id: bool = True) ->
     return points, rejects
 
 
-def read_point_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of point-text files as ``path, line``.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path``, nested folders included.
+
+    Columns: ``line`` (only a line feed ends one), ``path`` (the full file
+    path), and ``split`` and ``row``, from which :func:`number_lines` derives line
+    numbers. A missing path raises an error.
+    """
+    return (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
+
+
+def number_lines(some: DataFrame, every: DataFrame) -> DataFrame:
+    """``some`` of the lines in ``every`` with ``line_no``, counted from 1 in each file.
+
+    A large file is read in splits by several tasks; counting the lines of each
+    split first tells where the numbers of the next one start.
+    """
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        every.groupBy("path", "split")
+        .agg(F.min("row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+        .select("path", "split", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    )
+    number = F.col("__before") + F.col("row") - F.col("__first") + 1
+    return some.join(splits, ["path", "split"]).withColumn("line_no", number).drop(
+        "split", "row", "__first", "__before"
+    )
+
 
-    ``path`` is the full file path; callers pass a relative form to
-    :func:`parse_point_lines` when the layout folder is not the first segment.
+def read_points(
+    spark: SparkSession,
+    path: str,
+    sep: str,
+    regex: bool = False,
+    axis_order: str = "lonlat",
+    text_id: bool = False,
+    partitions: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Fixes from headerless text files: fields are id, time and two coordinates.
+
+    ``sep`` is literal text, or a regular expression with ``regex``;
+    ``axis_order`` is ``lonlat`` or ``latlon``. Ids are 64-bit integers, or any
+    text with ``text_id``. ``partitions`` spreads the lines before parsing.
+    Returns ``(points, rejects)``: ``id, ts, lon, lat`` and the malformed lines
+    as ``path, line_no, line``. Together they hold every line.
     """
-    return spark.read.text(path).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+    if axis_order not in ("lonlat", "latlon"):
+        raise ValueError(f"axis_order must be 'lonlat' or 'latlon', got {axis_order!r}")
+    lines = read_lines(spark, path)
+    parts = split_fields(drop_final_cr(F.col("line")), sep, regex)
+    parsed = parse_fields(repartition(lines, partitions), parts, F.lit(axis_order == "lonlat"))
+    ok, name = ("parsed", "id_text") if text_id else ("well_formed", "id")
+    points = parsed.where(ok).select(F.col(name).alias("id"), "ts", "lon", "lat")
+    rejects = number_lines(parsed.where(~F.col(ok)).select(*lines.columns), lines)
+    return points, rejects.select("path", "line_no", "line")
 
 
 def join_point_pairs(lines: DataFrame) -> DataFrame:
