@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trackjoin.operators.sequences import clustered, sequence_context
+from trackjoin.operators.sequences import sequence_context, time_bucket
 
 UTC = dt.timezone.utc
 
@@ -20,7 +20,7 @@ def test_context_equals_plain_window(spark):
         rows += [(oid, base + dt.timedelta(seconds=s), float(s)) for s in seconds]
     df = spark.createDataFrame(rows, "id long, ts timestamp, v double")
     # Ten-minute buckets cut every object into many pieces.
-    got = sequence_context(clustered(df, seconds=600), ["id"], "ts", "__b", ["v"], prev=True, nxt=True, index=True)
+    got = sequence_context(df.withColumn("__b", time_bucket("ts", 600)), ["id"], "ts", "__b", ["v"], prev=True, nxt=True, index=True)
     got = {
         (r["id"], r["ts"]): (r["__prev"] and r["__prev"]["v"], r["__next"] and r["__next"]["v"], r["__idx"])
         for r in got.collect()

@@ -103,25 +103,16 @@ def row_index(df: DataFrame, keys: Sequence[str], order: str, bucket: str) -> Da
     return sequence_context(df, keys, order, bucket, [], prev=False, index=True)
 
 
-def clustered(df: DataFrame, key: str = "id", ts: str = "ts", seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``__b`` (time bucket) and hash-partition on (key, bucket).
-
-    Grouping by (key, bucket, ts) and windows over (key, bucket) then reuse
-    this one shuffle.
-    """
-    return df.withColumn("__b", time_bucket(ts, seconds)).repartition(key, "__b")
-
-
 def usable_instants(fixes: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Instants (id, ts) whose valid-position rows hold exactly one position.
 
     Rows need non-null id and ts and a valid position (finite, on the globe,
-    not (0, 0)). Returns ``id, ts, lon, lat, __b``, clustered by (id, bucket).
+    not (0, 0)). Returns ``id, ts, lon, lat, __b``. Rows are reduced before they
+    move, so a bucket holds one row per instant however many a busy id reports.
     """
     valid = fixes.where(F.col("id").isNotNull() & F.col("ts").isNotNull() & is_valid_position())
     return (
-        clustered(valid, seconds=seconds)
-        .groupBy("id", "__b", "ts")
+        valid.groupBy("id", time_bucket("ts", seconds).alias("__b"), "ts")
         .agg(
             F.min("lon").alias("lon"),
             F.min("lat").alias("lat"),
@@ -184,12 +175,9 @@ def daily_distance(fixes: DataFrame) -> DataFrame:
 
 
 def distinct_instants(fixes: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Distinct (id, ts) with both non-null, clustered by (id, bucket)."""
-    return (
-        clustered(fixes.where(F.col("id").isNotNull() & F.col("ts").isNotNull()), seconds=seconds)
-        .select("id", "ts", "__b")
-        .dropDuplicates(["id", "__b", "ts"])
-    )
+    """Distinct (id, ts) with both non-null, and their time bucket ``__b``."""
+    keyed = fixes.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+    return keyed.select("id", "ts").distinct().withColumn("__b", time_bucket("ts", seconds))
 
 
 def tracking_gaps(fixes: DataFrame, threshold_seconds: float = 300.0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Spark plans a join on ``start <= ts <= end`` as a nested loop. Here the time
 axis is cut into buckets: each fix has one bucket, each interval is copied to
-the buckets it spans, and the join is an equi-join on the bucket with the
+the buckets it spans that hold any fix, and the join is an equi-join on the bucket with the
 range as a residual condition. The interval side is broadcast only when its
 bucket rows, counted before planning, are few; otherwise both sides shuffle on
 (bucket, salt), where the salt spreads each busy bucket of fixes over several
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackjoin.functions.timeparse import parse_bound, parse_timestamp, ts_literal
+from trackjoin.session import checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -57,6 +58,36 @@ def _bucket(ts: Column, width_us: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_us))
 
 
+def _spans(
+    times: DataFrame, intervals: DataFrame, ts: str, start: str, end: str, width: int
+) -> DataFrame:
+    """Each usable interval once per time bucket ``__b`` that it touches.
+
+    Only buckets that occur in ``times`` count, so an interval over centuries
+    makes no more rows than the data has hours. Written to the checkpoint folder,
+    as it is counted and then joined.
+    """
+    seen = times.agg(F.collect_set(_bucket(F.col(ts), width))).scalar()
+    usable = intervals.where(
+        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
+    )
+    touched = F.col("__b").between(_bucket(F.col(start), width), _bucket(F.col(end), width))
+    checkpoint_root(times.sparkSession)
+    return usable.withColumn("__b", F.explode(seen)).where(touched).checkpoint()
+
+
+def _meet(left: DataFrame, spans: DataFrame, condition: Column | None, salts: int, broadcast_rows: int) -> DataFrame:
+    """Join rows with bucket ``__tb`` to ``spans`` on the bucket and ``condition``."""
+    same = F.col("__tb") == F.col("__b")
+    if condition is not None:
+        same = same & condition
+    if spans.count() <= broadcast_rows:
+        return left.join(F.broadcast(spans), same)
+    left = left.withColumn("__s", F.pmod(F.xxhash64(*left.columns), F.lit(salts)))
+    spans = spans.withColumn("__rs", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return left.join(spans, same & (F.col("__s") == F.col("__rs")))
+
+
 def join_time_range(
     df: DataFrame,
     intervals: DataFrame,
@@ -74,31 +105,42 @@ def join_time_range(
     of ``df`` followed by the other columns of ``intervals``.
     """
     width = int(bucket_seconds) * 1_000_000
-    usable = intervals.where(
-        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
-    )
-    spans = usable.withColumn(
-        "__b", F.explode(F.sequence(_bucket(F.col(start), width), _bucket(F.col(end), width)))
-    )
-    n = spans.count()
-    extra = [c for c in intervals.columns]
+    extra = intervals.columns
+    spans = _spans(df, intervals, ts, start, end, width)
+    spans = spans.select(*[F.col(c).alias(f"__i_{c}") for c in extra], "__b")
     left = df.where(F.col(ts).isNotNull()).withColumn("__tb", _bucket(F.col(ts), width))
-    renamed = spans.select(
-        *[F.col(c).alias(f"__i_{c}") for c in extra], F.col("__b")
-    )
-    cond = (
-        (F.col(f"__i_{start}") <= F.col(ts))
-        & (F.col(ts) <= F.col(f"__i_{end}"))
-    )
-    if n <= broadcast_rows:
-        joined = left.join(F.broadcast(renamed), (F.col("__tb") == F.col("__b")) & cond)
-    else:
-        left = left.withColumn("__s", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
-        right = renamed.withColumn("__rs", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        joined = left.join(
-            right, (F.col("__tb") == F.col("__b")) & (F.col("__s") == F.col("__rs")) & cond
-        )
-    return joined.select(
-        *[F.col(c) for c in df.columns],
+    inside = F.col(ts).between(F.col(f"__i_{start}"), F.col(f"__i_{end}"))
+    return _meet(left, spans, inside, salts, broadcast_rows).select(
+        *df.columns,
         *[F.col(f"__i_{c}").alias(c) for c in extra if c not in df.columns],
     )
+
+
+def count_in_intervals(
+    df: DataFrame,
+    intervals: DataFrame,
+    by: str,
+    bucket_seconds: int = 3600,
+    salts: int = 16,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Rows of ``df`` (``ts`` and ``by``) per interval and value of ``by``.
+
+    Rows are counted per hour and value first, and intervals take whole hours
+    from these counts. Only the first and last hour of an interval, where it
+    covers a part, meet single rows. Returns ``interval_id``, ``by``, ``rows``.
+    """
+    width = int(bucket_seconds) * 1_000_000
+    spans = _spans(df, intervals.select("interval_id", "time_start", "time_end"), "ts", "time_start", "time_end", width)
+    whole = (F.unix_micros("time_start") <= F.col("__b") * width) & (
+        F.unix_micros("time_end") >= (F.col("__b") + 1) * width - 1
+    )
+    rows = df.where(F.col("ts").isNotNull()).select(by, "ts", _bucket(F.col("ts"), width).alias("__tb"))
+    hours = rows.groupBy(by, "__tb").agg(F.count(F.lit(1)).alias("rows"))
+    inside = F.col("ts").between(F.col("time_start"), F.col("time_end"))
+    parts = [
+        _meet(hours, spans.where(whole), None, salts, broadcast_rows),
+        _meet(rows.withColumn("rows", F.lit(1)), spans.where(~whole), inside, salts, broadcast_rows),
+    ]
+    both = parts[0].select("interval_id", by, "rows").union(parts[1].select("interval_id", by, "rows"))
+    return both.groupBy("interval_id", by).agg(F.sum("rows").alias("rows"))

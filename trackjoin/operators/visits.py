@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackjoin.operators.sequences import DEFAULT_BUCKET_SECONDS, clustered, neighbours, sequence_context
+from trackjoin.operators.sequences import DEFAULT_BUCKET_SECONDS, neighbours, sequence_context, time_bucket
 from trackjoin.operators.spatial import ZoneIndex, locate, zone_ids
 from trackjoin.session import checkpoint_root
 
@@ -23,16 +23,15 @@ def _empty() -> Column:
 
 def zone_sets(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per instant (id, ts): ``zset``, ascending ids of zones containing
-    any fix of the object at that instant (possibly empty). Clustered by
-    (id, bucket ``__b``)."""
+    any fix of the object at that instant (possibly empty), and the time bucket
+    ``__b``. Equal sets merge before rows move, so a busy id stays small."""
     keyed = fixes.where(F.col("id").isNotNull() & F.col("ts").isNotNull()).select(
         "id", "ts", "lon", "lat"
     )
     located = locate(keyed, index, out="__z").select("id", "ts", zone_ids("__z").alias("__ids"))
     return (
-        clustered(located, seconds=seconds)
-        .groupBy("id", "__b", "ts")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("__ids")))).alias("zset"))
+        located.groupBy("id", time_bucket("ts", seconds).alias("__b"), "ts")
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("__ids")))).alias("zset"))
     )
 
 

@@ -14,7 +14,8 @@ from trackjoin.functions.geometry import is_finite, ring_bounds
 from trackjoin.functions.text import strip_blanks
 from trackjoin.functions.timeparse import hour_of
 from trackjoin.operators.spatial import ZoneIndex, join_within, locate, zone_ids
-from trackjoin.operators.temporal import join_time_range
+from trackjoin.operators.temporal import count_in_intervals
+from trackjoin.session import checkpoint_root
 
 
 def zone_membership(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
@@ -118,10 +119,9 @@ def interval_fix_counts(fixes: DataFrame, intervals: DataFrame) -> DataFrame:
 
     ``intervals`` holds parsed bounds and ``usable`` (see ``typed_intervals``).
     """
-    usable = intervals.where("usable").select("interval_id", "time_start", "time_end")
-    hits = join_time_range(fixes.select("id", "ts"), usable)
-    counts = hits.groupBy("interval_id").agg(
-        F.count("*").alias("fixes"), F.count_distinct("id").alias("vehicles")
+    usable = intervals.where("usable")
+    counts = count_in_intervals(fixes, usable, "id").groupBy("interval_id").agg(
+        F.sum("rows").alias("fixes"), F.count("id").alias("vehicles")
     )
     return usable.select("interval_id").join(counts, "interval_id", "left").select(
         "interval_id",
@@ -136,19 +136,15 @@ def busiest_zones_per_interval(
     """Per usable interval, the ``top`` zones by fixes inside during it.
 
     Ties go to the smaller zone id. Fixes are located first, and only located
-    ones enter the range join.
+    ones are counted.
     """
-    usable = intervals.where("usable").select("interval_id", "time_start", "time_end")
-    located = (
-        locate(fixes.where(F.col("ts").isNotNull()).select("ts", "lon", "lat"), index, out="__z")
-        .where(F.size("__z") > 0)
-        .select("ts", zone_ids("__z").alias("__ids"))
+    located = locate(fixes.where(F.col("ts").isNotNull()).select("ts", "lon", "lat"), index, out="__z").select(
+        "ts", F.explode(zone_ids("__z")).alias("zone_id")
     )
-    hits = join_time_range(located, usable)
-    counts = (
-        hits.select("interval_id", F.explode("__ids").alias("zone_id"))
-        .groupBy("interval_id", "zone_id")
-        .agg(F.count("*").alias("fixes"))
+    # Read by hour counts and by edge hours; locating every fix twice costs more.
+    checkpoint_root(fixes.sparkSession)
+    counts = count_in_intervals(located.checkpoint(), intervals.where("usable"), "zone_id").withColumnRenamed(
+        "rows", "fixes"
     )
     w = Window.partitionBy("interval_id").orderBy(F.col("fixes").desc(), F.col("zone_id").asc())
     return (
