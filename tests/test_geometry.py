@@ -115,3 +115,12 @@ def test_degenerate_zones_do_not_fail(spark):
     pts = spark.createDataFrame([(1.0, 1.0), (0.5, 0.5), (5.0, 5.0)], "lon double, lat double")
     got = {r["lon"]: list(r["ids"]) for r in locate(pts, build_zone_index(z)).select("lon", zone_ids().alias("ids")).collect()}
     assert got == {1.0: [2], 0.5: [2], 5.0: []}
+
+
+def test_distance_of_missing_positions(spark):
+    row = spark.sql("select double('NaN') as n, cast(null as double) as m, 1.0D as x").select(
+        haversine_m(F.col("m"), F.col("x"), F.col("n"), F.col("x")),
+        haversine_m(F.col("x"), F.col("x"), F.col("n"), F.col("x")),
+        haversine_m(F.col("x"), F.col("x"), F.col("x"), F.col("x")),
+    ).first()
+    assert row[0] is None and row[1] != row[1] and row[2] == 0

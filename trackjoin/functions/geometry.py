@@ -47,12 +47,16 @@ def is_valid_position(lon: Column | str = "lon", lat: Column | str = "lat") -> C
 
 
 def haversine_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
-    """Great-circle distance in metres between two lon/lat positions in degrees."""
+    """Great-circle distance in metres between two lon/lat positions in degrees.
+
+    Null if any coordinate is null, otherwise NaN if one is NaN.
+    """
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # Rounding can leave [0, 1]; least and greatest would also hide null and NaN.
+    a = F.when(a.isNull() | F.isnan(a), a).otherwise(F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0)))
     return F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 
@@ -160,7 +164,7 @@ def banded_edges(edges: Column, ymin: Column, ymax: Column, nbands: Column) -> C
     )
 
 
-def contains(zone: Column, px: Column, py: Column) -> Column:
+def contains(zone: Column, px: Column, py: Column, first_band: Column | int = 0) -> Column:
     """True when the zone strictly contains (px, py); see the module rules.
 
     ``zone`` is a struct with ``xmin, ymin, xmax, ymax``, ``nbands`` and
@@ -168,10 +172,11 @@ def contains(zone: Column, px: Column, py: Column) -> Column:
     cheap, it rejects most candidates, and it rejects NaN coordinates (Spark
     orders NaN above every number). Only the edges of the point's band are
     examined; edges outside it can neither cross the ray nor touch the point.
+    ``first_band`` is the number of the first band that ``bands`` holds.
     """
     in_box = (px > zone["xmin"]) & (px < zone["xmax"]) & (py > zone["ymin"]) & (py < zone["ymax"])
     height = (zone["ymax"] - zone["ymin"]) / zone["nbands"]
-    band = zone["bands"][band_of(py, zone["ymin"], height, zone["nbands"])]
+    band = F.get(zone["bands"], band_of(py, zone["ymin"], height, zone["nbands"]) - first_band)
     return F.when(in_box, _odd_crossings(band, px, py)).otherwise(F.lit(False))
 
 
