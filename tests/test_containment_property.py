@@ -41,6 +41,9 @@ def random_rings(rnd):
 def test_matches_exact_even_odd(spark):
     rnd = random.Random(11)
     zones = [(z, random_rings(rnd)) for z in range(40)]
+    # One zone over everything and a tiny one, so that the grid has several levels.
+    zones.append((40, [[(-90, -70), (80, -60), (70, 90), (-60, 80), (-90, -70)]]))
+    zones.append((41, [[(5, 5), (5.03125, 5), (5.03125, 5.03125), (5, 5.03125), (5, 5)]]))
     points = []
     for z, rings in zones:
         verts = [p for r in rings for p in r]
@@ -54,14 +57,18 @@ def test_matches_exact_even_odd(spark):
         "zone_id long, rings array<array<struct<x:double,y:double>>>",
     )
     pdf = spark.createDataFrame([(float(x), float(y)) for x, y in points], "lon double, lat double")
-    got = {
-        (r["lon"], r["lat"]): set(r["ids"])
-        for r in locate(pdf, build_zone_index(zdf, cell_size=2.0)).select("lon", "lat", zone_ids().alias("ids")).collect()
+    want = {
+        (float(x), float(y)): {
+            z for z, rings in zones
+            if exact_inside([[(Fraction(a), Fraction(b)) for a, b in r[:-1]] for r in rings], Fraction(x), Fraction(y))
+        }
+        for x, y in points
     }
-    for x, y in points:
-        want = {z for z, rings in zones
-                if exact_inside([[(Fraction(a), Fraction(b)) for a, b in r[:-1]] for r in rings], Fraction(x), Fraction(y))}
-        assert got[(float(x), float(y))] == want, (x, y)
+    for options in ({}, {"broadcast_bytes": 0}):
+        index = build_zone_index(zdf, cell_size=2.0, **options)
+        assert len(index.levels) >= 3 and index.broadcast == (not options)
+        rows = locate(pdf, index).select("lon", "lat", zone_ids().alias("ids")).collect()
+        assert {(r["lon"], r["lat"]): set(r["ids"]) for r in rows} == want
 
 
 def test_ring_direction_does_not_matter(spark, sf001):

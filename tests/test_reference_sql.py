@@ -38,6 +38,8 @@ CASES = {
     "unmatched_fixes_b": (batch.unmatched_fixes_b, R.UNMATCHED_B),
     "match_rate_per_vehicle": (batch.match_rate_per_vehicle, R.MATCH_RATE),
     "match_within_tolerance": (batch.match_within_tolerance, R.PAIRS_WITHIN_ONE_SECOND),
+    "identify_unlabelled_fixes": (batch.identify_unlabelled_fixes, R.OBJECTS_NEAR_UNLABELLED_FIXES),
+    "vehicle_trips": (batch.vehicle_trips, R.TRIPS_BETWEEN_SILENCES),
     "vehicle_extent": (batch.vehicle_extent, R.VEHICLE_EXTENT),
     "tracking_gaps": (batch.tracking_gaps, R.TRACKING_GAPS),
     "implausible_jumps": (batch.implausible_jumps, R.IMPLAUSIBLE_JUMPS),
@@ -60,7 +62,7 @@ CASES = {
 
 # Distances go through different trigonometric code paths; compare them with
 # a relative tolerance instead of digit by digit.
-DISTANCE_JOBS = {"match_offsets", "implausible_jumps", "daily_distance"}
+DISTANCE_JOBS = {"match_offsets", "implausible_jumps", "daily_distance", "identify_unlabelled_fixes", "vehicle_trips"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))

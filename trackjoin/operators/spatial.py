@@ -6,7 +6,8 @@ loop over every (fix, zone) pair. Instead, zones are indexed on a uniform grid:
 * each zone is placed on the grid *level* whose cells are the smallest that
   still cover its bounding box with at most ``max_cells`` cells, so a huge zone
   never explodes into millions of cells;
-* each (level, cell) row carries the array of candidate zones touching it;
+* each (level, cell) row carries the array of candidate zones touching it, with
+  only the edges at the cell's height, or none where the zone covers the cell;
 * each fix looks up its one cell per level with an equi-join, so it meets only
   nearby zones, and keeps exactly one row;
 * the exact even-odd test then filters the candidate array in the JVM.
@@ -33,10 +34,11 @@ from pyspark.sql import types as T
 from trackjoin.functions.geometry import band_of, cell_of, contains
 from trackjoin.session import checkpoint_root
 
-# Grid levels grow by this factor; a zone goes to the finest level where its
-# box spans at most max_cells cells.
-LEVEL_FACTOR = 4
-MAX_LEVELS = 16
+# Cell sizes of the grid levels, relative to the one for a median zone. A zone goes
+# to the finest level where its box spans at most max_cells cells. Only levels
+# in use cost a lookup, so the few below the median are far apart: they
+# separate tiny zones crowded in one place.
+LEVEL_SCALES = [16.0**k for k in (-3, -2, -1)] + [4.0**k for k in range(16)]
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
@@ -208,7 +210,8 @@ def build_zone_index(
 
     Runs small jobs over the zone layer (never over the fixes): a checkpoint of
     the prepared zones, the median zone extent (times ``cell_fraction`` it is
-    the finest cell size unless ``cell_size`` is given), and the per-level
+    the cell size for a median zone unless ``cell_size`` is given),
+    and the per-level
     cell counts and byte estimate that decide broadcasting. ``geometry`` may
     pass the checkpointed geometry of the same layer from an earlier build.
     """
@@ -229,14 +232,11 @@ def build_zone_index(
         ny = F.floor(F.col("ymax") / size) - F.floor(F.col("ymin") / size) + 1
         return nx * ny
 
-    fits = F.filter(
-        F.sequence(F.lit(0), F.lit(MAX_LEVELS - 1)),
-        lambda k: ncells(F.lit(base) * F.pow(F.lit(float(LEVEL_FACTOR)), k)) <= max_cells,
-    )
-    leveled = prepared.withColumn("level", F.coalesce(F.get(fits, 0), F.lit(MAX_LEVELS - 1)))
-    leveled = leveled.withColumn(
-        "size", F.lit(base) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("level"))
-    )
+    sizes = [base * scale for scale in LEVEL_SCALES]
+    levels = F.array(*[F.struct(F.lit(k).alias("level"), F.lit(s).alias("size")) for k, s in enumerate(sizes)])
+    fits = F.filter(levels, lambda at: ncells(at["size"]) <= max_cells)
+    leveled = prepared.withColumn("at", F.coalesce(F.get(fits, 0), F.get(levels, len(sizes) - 1)))
+    leveled = leveled.select(*prepared.columns, "at.level", "at.size")
 
     payload = F.lit(0)
     if keep:
@@ -244,32 +244,43 @@ def build_zone_index(
     edge_bytes = F.aggregate(F.col("bands"), F.lit(0), lambda acc, b: acc + F.size(b)) * 32
     est = ncells(F.col("size")) * (F.lit(64) + edge_bytes + payload)
     stats = leveled.groupBy("level").agg(F.sum(est).alias("bytes")).collect()
-    levels = sorted((int(r["level"]), base * LEVEL_FACTOR ** int(r["level"])) for r in stats)
+    levels = sorted((int(r["level"]), sizes[r["level"]]) for r in stats)
     total = int(sum(r["bytes"] or 0 for r in stats))
 
-    zone_struct = F.struct(
-        F.col("zone_id"),
-        *[F.col(k) for k in keep],
-        F.col("xmin"),
-        F.col("ymin"),
-        F.col("xmax"),
-        F.col("ymax"),
-        F.col("nbands"),
-        F.col("bands"),
-    )
+    box = ["xmin", "ymin", "xmax", "ymax", "nbands"]
     size = F.col("size")
+    placed = leveled.select(
+        *[c for c in leveled.columns],
+        F.explode(F.sequence(F.floor(F.col("xmin") / size), F.floor(F.col("xmax") / size))).alias("cx"),
+        F.sequence(F.floor(F.col("ymin") / size), F.floor(F.col("ymax") / size)).alias("ys"),
+    ).withColumn("cy", F.explode("ys"))
+    # The cell with a margin for rounding, and the bands of the zone that it meets.
+    margin = size * 1e-6
+    left, right = F.col("cx") * size - margin, (F.col("cx") + 1) * size + margin
+    low, high = F.col("cy") * size - margin, (F.col("cy") + 1) * size + margin
+    height = (F.col("ymax") - F.col("ymin")) / F.col("nbands")
+    first, last = (band_of(y, F.col("ymin"), height, F.col("nbands")) for y in (low, high))
+    meets = F.exists(
+        F.flatten("near"),
+        lambda e: (F.least(e["x1"], e["x2"]) <= right)
+        & (F.greatest(e["x1"], e["x2"]) >= left)
+        & (F.least(e["y1"], e["y2"]) <= high)
+        & (F.greatest(e["y1"], e["y2"]) >= low),
+    )
+    # A cell that no edge meets lies wholly inside or outside; its centre tells which.
+    zone = F.struct(*box, F.col("near").alias("bands"))
+    centre = contains(zone, (F.col("cx") + 0.5) * size, (F.col("cy") + 0.5) * size, F.col("first"))
+    entry = F.struct(
+        "zone_id", *keep, *box, "first", "whole", F.when(~F.col("whole"), F.col("near")).alias("bands")
+    )
     cells = (
-        leveled.select(
-            "level",
-            F.explode(
-                F.sequence(F.floor(F.col("xmin") / size), F.floor(F.col("xmax") / size))
-            ).alias("cx"),
-            F.sequence(F.floor(F.col("ymin") / size), F.floor(F.col("ymax") / size)).alias("ys"),
-            zone_struct.alias("zone"),
-        )
-        .select("level", "cx", F.explode("ys").alias("cy"), "zone")
+        placed.withColumn("first", first)
+        .withColumn("near", F.slice("bands", F.col("first") + 1, last - F.col("first") + 1))
+        .withColumn("edged", meets)
+        .withColumn("whole", ~F.col("edged") & centre)
+        .where(F.col("edged") | F.col("whole"))
         .groupBy("level", "cx", "cy")
-        .agg(F.array_sort(F.collect_list("zone"), _by_zone_id).alias("cands"))
+        .agg(F.array_sort(F.collect_list(entry), _by_zone_id).alias("cands"))
     )
     return ZoneIndex(cells, levels, total <= broadcast_bytes, keep, total)
 
@@ -290,9 +301,17 @@ def locate(
     px = F.col(x) if isinstance(x, str) else x
     py = F.col(y) if isinstance(y, str) else y
     df = points.withColumn("__px", px.cast("double")).withColumn("__py", py.cast("double"))
-    cand_cols = []
+    fields = ["zone_id", *index.keep]
+    zone_type = index.cells.schema["cands"].dataType.elementType
+    hit_type = T.ArrayType(T.StructType([zone_type[f] for f in fields]))
+    empty = F.array().cast(hit_type)
+
+    def inside(z: Column) -> Column:
+        return z["whole"] | contains(z, F.col("__px"), F.col("__py"), z["first"])
+
+    found_cols = []
     for level, size in index.levels:
-        cx, cy, cc = f"__cx{level}", f"__cy{level}", f"__c{level}"
+        cx, cy, cc, found = f"__cx{level}", f"__cy{level}", f"__c{level}", f"__f{level}"
         df = df.withColumn(cx, cell_of(F.col("__px"), size)).withColumn(
             cy, cell_of(F.col("__py"), size)
         )
@@ -305,19 +324,13 @@ def locate(
             right,
             (F.col(cx) == F.col(f"__rx{level}")) & (F.col(cy) == F.col(f"__ry{level}")),
             "left",
-        ).drop(cx, cy, f"__rx{level}", f"__ry{level}")
-        cand_cols.append(cc)
-    fields = ["zone_id", *index.keep]
-    zone_type = index.cells.schema["cands"].dataType.elementType
-    hit_type = T.ArrayType(T.StructType([zone_type[f] for f in fields]))
-    empty = F.array().cast(hit_type)
-    parts = []
-    for cc in cand_cols:
-        # Filter the candidate array in place; only the small result of
-        # matching zone ids (and kept columns) is ever copied.
-        hits = F.filter(F.col(cc), lambda z: contains(z, F.col("__px"), F.col("__py")))
-        picked = F.transform(hits, lambda z: F.struct(*[z[f].alias(f) for f in fields]))
-        parts.append(F.coalesce(picked, empty))
+        )
+        # The exact test follows each lookup, so a row carries only the zones
+        # found (and their kept columns) into the next one, never their edges.
+        picked = F.transform(F.filter(F.col(cc), inside), lambda z: F.struct(*[z[f].alias(f) for f in fields]))
+        df = df.withColumn(found, F.coalesce(picked, empty)).drop(cx, cy, cc, f"__rx{level}", f"__ry{level}")
+        found_cols.append(found)
+    parts = [F.col(c) for c in found_cols]
     if not parts:
         found = empty
     elif len(parts) == 1:
@@ -326,7 +339,7 @@ def locate(
         found = F.array_sort(F.concat(*parts), _by_zone_id)
     # Emit the result through a one-row generator so that a filter on it
     # (say, "in no zone") cannot be pushed below and re-run the test.
-    keep_cols = [c for c in df.columns if c not in ("__px", "__py", *cand_cols)]
+    keep_cols = [c for c in df.columns if c not in ("__px", "__py", *found_cols)]
     return df.select(*keep_cols, F.inline(F.array(F.struct(found.alias(out)))))
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackjoin.functions.geometry import haversine_m
+from trackjoin.functions.geometry import EARTH_RADIUS_M, haversine_m, is_valid_position
 
 
 def join_fixes(a: DataFrame, b: DataFrame, broadcast: bool = False) -> DataFrame:
@@ -144,6 +144,54 @@ def match_within_tolerance(a: DataFrame, b: DataFrame, tolerance_seconds: float
     )
 
 
+def _cells(v: Column, reach: float) -> Column:
+    """Grid cells, four reaches wide, that lie within ``reach`` of a value."""
+    return F.sequence(F.floor((v - reach) / (4 * reach)), F.floor((v + reach) / (4 * reach)))
+
+
+def identify_unlabelled(
+    a: DataFrame, b: DataFrame, max_seconds: float = 1.0, max_metres: float = 50.0
+) -> DataFrame:
+    """Objects of ``a`` at the place and time of each row of ``b`` without an id.
+
+    One row per (such row, candidate) with the least distance in ``metres``; a row
+    without candidates stays, with nulls. Rows meet on a grid over time and the
+    three axes of the globe, where nearness needs no care at poles or the date
+    line. The side without ids, the smaller, is copied to the cells around it.
+    """
+    unlabelled = b.where(F.col("id").isNull()).select("ts", "lon", "lat")
+    micros, reach_s, reach_m = F.unix_micros("ts") / 1e6, max(max_seconds, 1e-3), max(max_metres, 1.0) * 1.001
+    lon, lat = F.radians("lon"), F.radians("lat")
+    axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    axes = [(micros, reach_s)] + [(v * EARTH_RADIUS_M, reach_m) for v in axes]
+    names = ["__t", "__x", "__y", "__z"]
+    placed = F.col("ts").isNotNull() & is_valid_position()
+
+    known = a.where(F.col("id").isNotNull() & placed).select("id", "ts", "lon", "lat").distinct().select(
+        F.col("id").alias("candidate_id"),
+        F.col("ts").alias("a_ts"),
+        F.col("lon").alias("a_lon"),
+        F.col("lat").alias("a_lat"),
+        *[F.floor(v / (4 * reach)).alias(n) for n, (v, reach) in zip(names, axes)],
+    )
+    sought = unlabelled.where(placed).distinct().select(
+        "*", *[_cells(v, reach).alias(n) for n, (v, reach) in zip(names, axes)]
+    )
+    for n in names:
+        sought = sought.withColumn(n, F.explode(n))
+    metres = haversine_m(F.col("a_lon"), F.col("a_lat"), F.col("lon"), F.col("lat"))
+    apart = F.abs(F.unix_micros("a_ts") - F.unix_micros("ts"))
+    found = (
+        sought.join(known, names)
+        .where(apart <= round(max_seconds * 1e6))
+        .withColumn("metres", metres)
+        .where(F.col("metres") <= max_metres)
+        .groupBy("ts", "lon", "lat", "candidate_id")
+        .agg(F.min("metres").alias("metres"))
+    )
+    return unlabelled.join(found, ["ts", "lon", "lat"], "left")
+
+
 def order(df: DataFrame, by: Sequence[str] | str, limit: int | None = None) -> DataFrame:
     """Global ascending order, nulls first; with ``limit`` a top-k.
 

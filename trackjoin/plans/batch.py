@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.operators import copresence, quality, sequences, visits
+from trackjoin.operators import copresence, quality, sequences, trips, visits
 from trackjoin.operators import zones as zone_ops
 from trackjoin.operators.spatial import join_within, locate, zone_ids, zone_index
 from trackjoin.operators.store import (
@@ -23,6 +23,7 @@ from trackjoin.operators.store import (
 )
 from trackjoin.operators.temporal import during, join_time_range, typed_intervals
 from trackjoin.operators.tracks import (
+    identify_unlabelled,
     join_fixes,
     join_fixes_checked,
     partition_count,
@@ -285,6 +286,13 @@ def match_rate_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     return match_rate(tables.fixes(spark, folder), tables.fixes_b(spark, folder))
 
 
+def identify_unlabelled_fixes(
+    spark: SparkSession, folder: str, max_seconds: float = 1.0, max_metres: float = 50.0
+) -> DataFrame:
+    """Objects of A seen at the place and time of each B fix without an id."""
+    return identify_unlabelled(tables.fixes(spark, folder), tables.fixes_b(spark, folder), max_seconds, max_metres)
+
+
 def match_within_tolerance(spark: SparkSession, folder: str, tolerance: float = 1.0) -> DataFrame:
     """A-B pairs of one object whose times differ by at most ``tolerance`` seconds."""
     return _match_within_tolerance(tables.fixes(spark, folder), tables.fixes_b(spark, folder), tolerance)
@@ -319,6 +327,18 @@ def trajectory_paths(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.trajectory_paths(tables.fixes(spark, folder))
 
 
+def vehicle_trips(spark: SparkSession, folder: str, max_gap: float = 300.0) -> DataFrame:
+    """Each object's trips between silences, with the zones where they start and end."""
+    return trips.trips(tables.fixes(spark, folder), _index(spark, folder), max_gap)
+
+
+def vehicle_stops(
+    spark: SparkSession, folder: str, max_metres: float = 100.0, min_seconds: float = 300.0
+) -> DataFrame:
+    """Where and when each object stayed in one place."""
+    return trips.stops(tables.fixes(spark, folder), max_metres, min_seconds)
+
+
 def tracking_gaps(spark: SparkSession, folder: str, threshold: float = 300.0) -> DataFrame:
     return sequences.tracking_gaps(tables.fixes(spark, folder), threshold)
 

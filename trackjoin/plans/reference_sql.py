@@ -264,9 +264,11 @@ SELECT a.id, a.ts, b.id AS right_id, b.lon, b.lat FROM fixes a JOIN fixes_b b ON
 WHERE a.ts BETWEEN TIMESTAMPTZ '2024-03-10 00:00:00+00' AND TIMESTAMPTZ '2024-03-20 00:00:00+00'
 """
 
+# The last term keeps null and NaN, which least and greatest skip.
 _HAVERSINE = """2 * 6371008.8 * asin(sqrt(least(greatest(
   pow(sin(radians({lat2} - {lat1}) / 2), 2)
-  + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2), 0), 1)))"""
+  + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2), 0), 1)))
+  + 0 * ({lon1} + {lat1} + {lon2} + {lat2})"""
 
 PAIR_OFFSETS = f"""
 SELECT a.id, a.ts, a.lon AS a_lon, a.lat AS a_lat, b.lon AS b_lon, b.lat AS b_lat,
@@ -463,3 +465,43 @@ LONLAT_POINTS_IN_ZONES_DEFAULT_RANGE = LONLAT_POINTS_IN_ZONES + """
 PAIRS_ON_ID_AND_TIME = """
 SELECT a.id, a.ts, b.id AS right_id, b.lon, b.lat FROM fixes a JOIN fixes_b b ON a.id = b.id AND a.ts = b.ts
 """
+
+_VALID = """isfinite({0}.lon) AND isfinite({0}.lat) AND {0}.lon BETWEEN -180 AND 180 AND {0}.lat BETWEEN -90 AND 90
+  AND NOT ({0}.lon = 0 AND {0}.lat = 0)"""
+
+OBJECTS_NEAR_UNLABELLED_FIXES = f"""
+WITH found AS (
+  SELECT b.ts, b.lon, b.lat, a.id,
+    {_HAVERSINE.format(lon1='a.lon', lat1='a.lat', lon2='b.lon', lat2='b.lat')} AS m
+  FROM (SELECT DISTINCT ts, lon, lat FROM fixes_b WHERE id IS NULL) b
+  JOIN fixes a ON a.ts BETWEEN b.ts - INTERVAL 1 SECOND AND b.ts + INTERVAL 1 SECOND
+  WHERE a.id IS NOT NULL AND {_VALID.format('a')} AND {_VALID.format('b')}
+), least_m AS (SELECT ts, lon, lat, id, min(m) AS m FROM found WHERE m <= 50 GROUP BY ALL)
+SELECT b.ts, b.lon, b.lat, f.id AS candidate_id, f.m AS metres
+FROM fixes_b b LEFT JOIN least_m f ON f.ts = b.ts AND f.lon = b.lon AND f.lat = b.lat
+WHERE b.id IS NULL
+"""
+
+TRIPS_BETWEEN_SILENCES = _with_containment(
+    _FIX_POSITIONS,
+    _USABLE_INSTANTS,
+    f"""
+runs AS (
+  SELECT id, ts, lon, lat, pts IS NOT NULL AND ts <= pts + INTERVAL 300 SECOND AS goes_on,
+    {_HAVERSINE.format(lon1='plon', lat1='plat', lon2='lon', lat2='lat')} AS m
+  FROM st
+)""",
+    """
+numbered AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY id ORDER BY ts) AS trip FROM runs)""",
+    """
+zs AS (SELECT lon, lat, list(zone_id ORDER BY zone_id) AS ids FROM inside GROUP BY lon, lat)""",
+    """
+trips AS (
+  SELECT id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS instants, sum(CASE WHEN goes_on THEN m ELSE 0 END) AS metres,
+    arg_min(lon, ts) AS x1, arg_min(lat, ts) AS y1, arg_max(lon, ts) AS x2, arg_max(lat, ts) AS y2
+  FROM numbered GROUP BY id, trip
+)""",
+) + """
+SELECT id, start_ts, end_ts, instants, metres, coalesce(a.ids, []) AS from_zones, coalesce(b.ids, []) AS to_zones
+FROM trips LEFT JOIN zs a ON a.lon = x1 AND a.lat = y1 LEFT JOIN zs b ON b.lon = x2 AND b.lat = y2
+"""
