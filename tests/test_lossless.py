@@ -39,7 +39,7 @@ def test_long_chain_is_one_component(spark):
 def test_update_without_usable_key_changes_nothing(spark):
     path = work_path(spark, "store_test")
     create_store(_fixes(spark, [(1, "2024-03-01", 2.0, 3.0), (1, "2024-03-01", None, 1.0), (1, "2024-03-01", 1.0, 9.0)]), path)
-    merge_into_store(spark, _fixes(spark, [(None, "2024-03-01", 1.0, 1.0)]), path, work_path(spark, "staging_test"))
+    merge_into_store(spark, _fixes(spark, [(None, "2024-03-01", 1.0, 1.0)]), path)
     assert [(r["lon"], r["lat"]) for r in read_store(spark, path).collect()] == [(1.0, 9.0)]
 
 
@@ -63,5 +63,5 @@ def test_hourly_counts_survive_a_batch_outside_all_zones(spark):
     source = os.path.join(base, "in")
     for n, lon in enumerate((9.0, 0.5)):
         _fixes(spark, [(1, "2024-03-01", lon, 0.5)]).coalesce(1).write.parquet(f"{source}/{n}")
-        jobs.run(jobs.start_hourly_zone_counts(spark, source, build_zone_index(zones), f"{base}/out", f"{base}/ck", f"{base}/staging"))
+        jobs.run(jobs.start_hourly_zone_counts(spark, source, build_zone_index(zones), f"{base}/out", f"{base}/ck"))
     assert [r["fixes"] for r in spark.read.parquet(f"{base}/out/counts").collect()] == [1]

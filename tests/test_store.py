@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from trackjoin.operators.store import create_store, merge_into_store, read_store, rows_per_day, write_by_day
+from trackjoin.operators.store import create_store, merge_into_store, read_store, rows_per_day, upsert, write_by_day
 
 UTC = dt.timezone.utc
 SCHEMA = "id long, ts timestamp, lon double, lat double"
@@ -30,14 +30,29 @@ def test_merge_is_idempotent_and_updates_win(spark, tmp_path):
     create_store(fixes(spark), store, "a")
     t = dt.datetime(2024, 3, 1, 23, 59, 59, tzinfo=UTC)
     updates = spark.createDataFrame([(1, t, 9.0, 9.0), (4, t, 4.0, 4.0), (None, t, 0.0, 0.0)], SCHEMA)
-    merge_into_store(spark, updates, store, str(tmp_path / "s1"), "b")
+    merge_into_store(spark, updates, store, "b")
     first = sorted(map(tuple, read_store(spark, store).collect()))
-    merge_into_store(spark, updates, store, str(tmp_path / "s2"), "b")
+    merge_into_store(spark, updates, store, "b")
     second = sorted(map(tuple, read_store(spark, store).collect()))
     assert first == second
     assert [(r[0], r[2], r[4]) for r in first] == [(1, 9.0, "b"), (2, 2.0, "a"), (4, 4.0, "b")]
 
 
+def test_update_that_stops_half_way_is_not_read(spark, tmp_path):
+    store = tmp_path / "store"
+    create_store(fixes(spark), str(store), "a")
+    before = sorted(map(tuple, read_store(spark, str(store)).collect()))
+    t = dt.datetime(2024, 3, 1, 23, 59, 59, tzinfo=UTC)
+    merge_into_store(spark, spark.createDataFrame([(1, t, 9.0, 9.0)], SCHEMA), str(store))
+    after = sorted(map(tuple, read_store(spark, str(store)).collect()))
+    # As after a stop: files are there, but the version is not marked as finished.
+    (store / "version=1" / "_SUCCESS").unlink()
+    assert sorted(map(tuple, read_store(spark, str(store)).collect())) == before != after
+    rows = spark.createDataFrame([(1, t, 9.0, 9.0, "b", t.date())], SCHEMA + ", source string, day date")
+    upsert(spark, rows, str(store), ["id", "ts"], "day", 1)
+    assert sorted(map(tuple, read_store(spark, str(store)).collect())) == after
+
+
 def test_validation_split_keeps_every_row(spark, tmp_path):
     from trackjoin.operators.quality import validate
     from trackjoin.operators.store import write_split

@@ -1,8 +1,10 @@
 """Writing fix tables: day-partitioned tables, clean/quarantine splits and a
 keyed track store merged by (id, ts).
 
-Tables are Parquet folders. Rewrites use dynamic partition overwrite, so a
-rerun replaces exactly the partitions it writes and leaves the others alone.
+Tables are Parquet folders. A rerun replaces exactly the partitions that it writes
+and leaves the others alone. Tables that are updated while others read them, or by
+jobs that may stop half-way, keep versions: an update writes its partitions to a
+new folder, and readers take each partition from the latest finished one.
 """
 
 from __future__ import annotations
@@ -56,65 +58,68 @@ def _one_per_key(fixes: DataFrame, source: str) -> DataFrame:
     )
 
 
-def create_store(fixes: DataFrame, path: str, source: str = "a") -> None:
-    """Create a track store: one row per (id, ts), partitioned by UTC day."""
-    rows = _one_per_key(fixes, source).withColumn("day", day_of("ts"))
-    _overwrite_partitions(rows.sortWithinPartitions("day"), path, "day")
+def _finished_versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(s.getPath().getParent().getName().split("=")[1]) for s in fs.globStatus(marks))
 
 
-def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, staging: str, source: str = "b") -> None:
-    """Upsert ``updates`` into the store at ``path`` by (id, ts); updates win.
+def write_version(df: DataFrame, path: str, partition_by: str, version: int) -> None:
+    """Publish the partitions in ``df`` as ``version``, all at once when it is finished.
 
-    Only the days the updates touch are read and rewritten. The merged days
-    are first written to ``staging`` (a new folder, which cuts the lineage to
-    the files about to be replaced), then swapped in with a dynamic partition
-    overwrite. Merging the same updates twice gives the same store.
+    Writing a version again replaces it. Earlier versions stay for readers that
+    hold them; whoever owns the table may delete those no partition is read from.
     """
-    upd = _one_per_key(updates, source).withColumn("day", day_of("ts"))
-    if upd.isEmpty():
-        return
-    days = upd.select("day").distinct()
-    current = spark.read.parquet(path).join(F.broadcast(days), "day", "left_semi")
-    kept = current.join(upd.select("id", "ts"), ["id", "ts"], "left_anti")
-    merged = kept.select(*STORE_COLUMNS, "day").unionByName(upd.select(*STORE_COLUMNS, "day"))
-    merged.sortWithinPartitions("day").write.mode("overwrite").partitionBy("day").parquet(staging)
-    _overwrite_partitions(spark.read.parquet(staging), path, "day")
-
+    df.sortWithinPartitions(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
+        f"{path}/version={version}"
+    )
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
 
+def read_latest(spark: SparkSession, path: str, partition_by: str, before: int | None = None) -> DataFrame | None:
+    """Each partition from the latest finished version; None if there is no version.
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    ``before`` leaves out that version and later ones.
+    """
+    found = [v for v in _finished_versions(spark, path) if before is None or v < before]
+    if not found:
+        return None
+    rows = spark.read.option("basePath", path).parquet(*[f"{path}/version={v}" for v in found])
+    latest = rows.groupBy(partition_by).agg(F.max("version").alias("version"))
+    return rows.join(F.broadcast(latest), [partition_by, "version"], "left_semi").drop("version")
 
 
 def upsert(
-    spark: SparkSession,
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_col: str,
-    staging: str,
+    spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_by: str, version: int
 ) -> None:
-    """Replace or insert ``updates`` rows by ``keys`` in a partitioned table.
+    """Replace or insert ``updates`` rows by ``keys`` in a table with versions.
 
-    ``updates`` must carry ``partition_col`` and hold one row per key. Only the
-    partitions the updates touch are read and rewritten (through ``staging``,
-    a new folder, so no job reads the files it replaces). Applying the same
-    updates twice leaves the same table.
+    ``updates`` must carry ``partition_by`` and hold one row per key. Only the
+    partitions that they touch are read and written. A stop at any point leaves
+    the table as it was; applying the same updates again gives the same table.
     """
     if updates.isEmpty():
         return
-    if not _exists(spark, path):
-        updates.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    parts = updates.select(partition_col).distinct()
-    current = spark.read.parquet(path).join(F.broadcast(parts), partition_col, "left_semi")
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns))
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    _overwrite_partitions(spark.read.parquet(staging), path, partition_col)
+    current = read_latest(spark, path, partition_by, before=version)
+    if current is not None:
+        touched = updates.select(partition_by).distinct()
+        kept = current.join(F.broadcast(touched), partition_by, "left_semi").join(
+            updates.select(*keys), keys, "left_anti"
+        )
+        updates = updates.unionByName(kept)
+    write_version(updates, path, partition_by, version)
+
+
+def create_store(fixes: DataFrame, path: str, source: str = "a") -> None:
+    """Create a track store: one row per (id, ts), partitioned by UTC day."""
+    write_version(_one_per_key(fixes, source).withColumn("day", day_of("ts")), path, "day", 0)
+
+
+def merge_into_store(spark: SparkSession, updates: DataFrame, path: str, source: str = "b") -> None:
+    """Upsert ``updates`` into the store at ``path`` by (id, ts); updates win."""
+    rows = _one_per_key(updates, source).withColumn("day", day_of("ts"))
+    upsert(spark, rows, path, ["id", "ts"], "day", _finished_versions(spark, path)[-1] + 1)
+
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    return read_latest(spark, path, "day").select(*STORE_COLUMNS)

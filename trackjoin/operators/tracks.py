@@ -113,8 +113,8 @@ def match_within_tolerance(a: DataFrame, b: DataFrame, tolerance_seconds: float
     """Pair A and B fixes of one id whose times differ by at most the tolerance.
 
     Time is cut into buckets one tolerance wide; a pair within tolerance lies
-    in the same or adjacent buckets, so each A row is copied to three bucket
-    keys and the join is an equi-join on (id, bucket) plus the exact bound.
+    in the same or adjacent buckets, so each B row (the smaller side) is copied to
+    three bucket keys and the join is an equi-join on (id, bucket) plus the exact bound.
     Every pair is found exactly once, and a busy id is spread over its buckets.
     """
     width = max(int(round(tolerance_seconds * 1_000_000)), 1)
@@ -123,16 +123,13 @@ def match_within_tolerance(a: DataFrame, b: DataFrame, tolerance_seconds: float
         a.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
         .select(F.col("id").alias("__aid"), F.col("ts").alias("__ats"))
         .withColumn("__au", F.unix_micros("__ats"))
-        .withColumn(
-            "__k",
-            F.explode(F.array(*[F.floor(F.col("__au") / width) + d for d in (-1, 0, 1)])),
-        )
+        .withColumn("__k", F.floor(F.col("__au") / width))
     )
     right = (
         b.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
         .select(F.col("id").alias("__bid"), F.col("ts").alias("right_ts"), "lon", "lat")
         .withColumn("__bu", F.unix_micros("right_ts"))
-        .withColumn("__bk", F.floor(F.col("__bu") / width))
+        .withColumn("__bk", F.explode(F.array(*[F.floor(F.col("__bu") / width) + d for d in (-1, 0, 1)])))
     )
     return left.join(
         right,

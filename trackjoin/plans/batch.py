@@ -402,8 +402,8 @@ def upsert_track_store(spark: SparkSession, folder: str) -> DataFrame:
     base = work_path(spark, "track_store")
     create_store(tables.fixes(spark, folder), f"{base}/store", "a")
     b = tables.fixes_b(spark, folder)
-    merge_into_store(spark, b, f"{base}/store", f"{base}/staging-1", "b")
-    merge_into_store(spark, b, f"{base}/store", f"{base}/staging-2", "b")
+    merge_into_store(spark, b, f"{base}/store", "b")
+    merge_into_store(spark, b, f"{base}/store", "b")
     return read_store(spark, f"{base}/store")
 
 
