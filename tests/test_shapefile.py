@@ -23,7 +23,7 @@ def polygon(rings, shape_type=5):
     return body + b"".join(struct.pack("<2d", x, y) for x, y in pts)
 
 
-def write_set(base, contents, attrs=None, deleted=(), shx=True):
+def write_set(base, contents, attrs=None, deleted=(), shx=True, width=12):
     records, index, offset = [], [], 50
     for n, c in enumerate(contents, start=1):
         records.append(struct.pack(">2i", n, len(c) // 2) + c)
@@ -35,9 +35,8 @@ def write_set(base, contents, attrs=None, deleted=(), shx=True):
         with open(base + ".shx", "wb") as fh:
             fh.write(header(5, 50 + 4 * len(index)) + b"".join(index))
     if attrs is not None:
-        width = 12
         out = struct.pack("<BBBBIHH20x", 3, 124, 1, 1, len(attrs), 32 + 32 + 1, 1 + width)
-        out += b"name".ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([width, 0]) + b"\x00" * 14 + b"\x0d"
+        out += b"name".ljust(11, b"\x00") + b"C" + b"\x00" * 4 + bytes([width % 256, width // 256]) + b"\x00" * 14 + b"\x0d"
         for i, a in enumerate(attrs):
             out += (b"*" if i in deleted else b" ") + a.encode("utf-8").ljust(width)
         with open(base + ".dbf", "wb") as fh:
@@ -62,6 +61,11 @@ def test_pairing_survives_null_and_deleted(spark, tmp_path):
     assert [(p["x"], p["y"]) for p in got[("parks", 1)]["rings"][0]] == SQUARE
 
 
+def test_text_wider_than_a_byte(spark, tmp_path):
+    write_set(str(tmp_path / "wide"), [polygon([SQUARE])] * 2, ["ö" * 300, "b"], width=700)
+    assert [r["attributes"]["name"] for r in read_polygons(spark, str(tmp_path)).collect()] == ["ö" * 300, "b"]
+
+
 def test_splits_into_record_ranges(spark, tmp_path):
     write_set(str(tmp_path / "many"), [polygon([SQUARE])] * 10, [f"z{i}" for i in range(10)])
     df = read_polygons(spark, str(tmp_path), records_per_task=3)

@@ -54,15 +54,19 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, "trackjoin", *parts, uuid.uuid4().hex)
 
 
+#: Tables above this size are never spread: their scans have work for many cores.
+SPREAD_BYTES = 1 << 30
+
+
 def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Spread a scan that arrived in fewer partitions than the cluster has cores.
+    """Spread a small scan that arrived in fewer partitions than there are cores.
 
-    A large table already has many partitions and passes through untouched;
-    a small, single-file input would otherwise run a CPU-heavy step (such as
-    the containment test) on one core.
+    A small, single-file input would otherwise run a CPU-heavy step (such as the
+    containment test) on one core. Larger tables pass through, however many
+    cores the cluster has, as moving them would cost more than it gains.
     """
-    spark = df.sparkSession
-    target = parallelism or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size.bitLength() <= SPREAD_BYTES.bit_length() and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

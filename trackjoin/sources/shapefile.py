@@ -127,7 +127,8 @@ class _Dbf:
                 break
             name = desc[:11].split(b"\x00", 1)[0].decode("ascii", "replace").strip()
             kind = chr(desc[11])
-            width = desc[16]
+            # Text fields may be wider than a byte tells; the next one continues it.
+            width = desc[16] + (256 * desc[17] if kind == "C" else 0)
             self.fields.append((name, kind, offset, width))
             offset += width
 
