@@ -73,6 +73,15 @@ def test_splits_into_record_ranges(spark, tmp_path):
     assert sorted(r["record"] for r in df.collect()) == list(range(1, 11))
 
 
+def test_layer_in_parts_by_address(spark, tmp_path):
+    for part in ("a b", "c%20d"):
+        (tmp_path / part).mkdir()
+        write_set(str(tmp_path / part / "parks"), [polygon([SQUARE])], [part])
+    for address in (f"file:{tmp_path}", f"file://{tmp_path}"):
+        rows = read_polygons(spark, address).collect()
+        assert sorted((r["layer"], r["attributes"]["name"]) for r in rows) == [("parks", "a b"), ("parks", "c%20d")]
+
+
 def test_rejects_other_shape_types(spark, tmp_path):
     point = struct.pack("<i2d", 1, 0.5, 0.5)
     write_set(str(tmp_path / "points"), [point], ["p"])

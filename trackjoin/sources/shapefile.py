@@ -6,14 +6,14 @@ optional ``name.cpg`` naming the text encoding. Layout per the ESRI Shapefile
 Technical Description (1998): a 100-byte header, then records with an 8-byte
 big-endian header and little-endian content.
 
-Planning lists the folder on the driver and cuts each file into record ranges
-using the size of its ``.shx``, so one large file is read by many tasks; each
-task seeks straight to its records. Null shapes and deleted attribute rows are
-skipped without shifting the pairing. Polygon types 5, 15 and 25 are read (Z
-and M values are ignored); any other shape type is an error.
-
-Files are opened with Python file I/O, so the folder must be on storage that
-every executor mounts at the same path.
+Planning lists the folder, subfolders included, on the driver and cuts each file
+into record ranges using the size of its ``.shx``, so one large file is read by
+many tasks; each task seeks straight to its records. Null shapes and deleted
+attribute rows are skipped without shifting the pairing. Polygon types 5, 15 and
+25 are read (Z and M values are ignored); any other shape type is an error.
+
+The folder is a path that every executor mounts, or an address that Arrow opens
+(``file:/``, ``hdfs://``, ``s3://``, ``gs://``).
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import struct
 import sys
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -41,42 +42,32 @@ class ShapefileError(ValueError):
 
 @dataclass
 class RecordRange(InputPartition):
-    base: str
+    """Records ``first`` to ``stop`` (all, without an index) of one shapefile set."""
+
+    files: dict[str, str]
     first: int
-    stop: int
+    stop: int | None
     encoding: str
 
 
-def _layers(folder: str) -> list[str]:
-    if not os.path.isdir(folder):
-        raise FileNotFoundError(f"no shapefile folder at {folder}")
-    return sorted(
-        os.path.join(folder, f[:-4]) for f in os.listdir(folder) if f.lower().endswith(".shp")
-    )
-
-
-def _sibling(base: str, ext: str) -> str | None:
-    for cand in (base + ext, base + ext.upper()):
-        if os.path.exists(cand):
-            return cand
-    return None
+def storage_of(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or address, and the path within it."""
+    if folder.startswith("file:"):
+        folder = "/" + folder[len("file:") :].lstrip("/")
+    return fs.FileSystem.from_uri(folder) if "://" in folder else (fs.LocalFileSystem(), os.path.abspath(folder))
 
 
-def _record_count(base: str) -> int | None:
-    shx = _sibling(base, ".shx")
-    if shx is None:
-        return None
-    return max((os.path.getsize(shx) - HEADER_BYTES) // 8, 0)
-
-
-def _encoding(base: str, default: str) -> str:
-    cpg = _sibling(base, ".cpg")
-    if cpg is not None:
-        with open(cpg, "rb") as fh:
-            name = fh.read().decode("ascii", "ignore").strip()
-        if name:
-            return name
-    return default
+def _shapefile_sets(folder: str) -> list[dict[str, fs.FileInfo]]:
+    """The files of every set below ``folder``, by lower-case extension."""
+    storage, path = storage_of(folder)
+    if storage.get_file_info(path).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"no shapefile folder at {folder}")
+    sets: dict[str, dict[str, fs.FileInfo]] = {}
+    for info in storage.get_file_info(fs.FileSelector(path, recursive=True)):
+        if info.is_file:
+            base, extension = os.path.splitext(info.path)
+            sets.setdefault(base, {})[extension.lower()] = info
+    return [files for _, files in sorted(sets.items()) if ".shp" in files]
 
 
 def _check_header(buf: bytes, path: str) -> int:
@@ -112,8 +103,8 @@ def _decode_polygon(content: bytes, path: str, number: int) -> list[list[tuple[f
 class _Dbf:
     """Random access to the rows of a dBASE table."""
 
-    def __init__(self, path: str, encoding: str):
-        self.fh = open(path, "rb")
+    def __init__(self, storage: fs.FileSystem, path: str, encoding: str):
+        self.fh = storage.open_input_file(path)
         head = self.fh.read(32)
         if len(head) < 32:
             raise ShapefileError(f"{path} is not a dBASE file")
@@ -158,28 +149,33 @@ class ShapefileReader(DataSourceReader):
         self.encoding = options.get("encoding", "utf-8")
 
     def partitions(self):
+        storage, _ = storage_of(self.folder)
         parts = []
-        for base in _layers(self.folder):
-            n = _record_count(base)
-            enc = _encoding(base, self.encoding)
-            if n is None:
-                parts.append(RecordRange(base, 0, -1, enc))
+        for found in _shapefile_sets(self.folder):
+            files = {extension: info.path for extension, info in found.items()}
+            encoding = self.encoding
+            if ".cpg" in files:
+                with storage.open_input_file(files[".cpg"]) as cpg:
+                    encoding = cpg.read().decode("ascii", "ignore").strip() or encoding
+            if ".shx" not in files:
+                parts.append(RecordRange(files, 0, None, encoding))
                 continue
-            for first in range(0, max(n, 1), self.per_task):
-                parts.append(RecordRange(base, first, min(first + self.per_task, n), enc))
+            records = max((found[".shx"].size - HEADER_BYTES) // 8, 0)
+            for first in range(0, max(records, 1), self.per_task):
+                parts.append(RecordRange(files, first, min(first + self.per_task, records), encoding))
         return parts
 
     def read(self, partition: RecordRange):
-        base = partition.base
-        layer = os.path.basename(base)
-        shp_path = _sibling(base, ".shp")
-        dbf_path = _sibling(base, ".dbf")
-        dbf = _Dbf(dbf_path, partition.encoding) if dbf_path else None
+        storage, _ = storage_of(self.folder)
+        files = partition.files
+        path = files[".shp"]
+        layer = os.path.splitext(os.path.basename(path))[0]
+        dbf = _Dbf(storage, files[".dbf"], partition.encoding) if ".dbf" in files else None
         try:
-            with open(shp_path, "rb") as shp:
-                _check_header(shp.read(HEADER_BYTES), shp_path)
-                for i, content in self._records(base, shp, partition):
-                    rings = _decode_polygon(content, shp_path, i + 1)
+            with storage.open_input_file(path) as shp:
+                _check_header(shp.read(HEADER_BYTES), path)
+                for i, content in self._records(storage, shp, partition):
+                    rings = _decode_polygon(content, path, i + 1)
                     if rings is None:
                         continue
                     attrs = dbf.row(i) if dbf is not None else {}
@@ -191,8 +187,8 @@ class ShapefileReader(DataSourceReader):
                 dbf.close()
 
     @staticmethod
-    def _records(base: str, shp, partition: RecordRange):
-        if partition.stop < 0:
+    def _records(storage: fs.FileSystem, shp, partition: RecordRange):
+        if partition.stop is None:
             # No index: walk the whole file in one task.
             i = 0
             while True:
@@ -203,7 +199,7 @@ class ShapefileReader(DataSourceReader):
                 content = shp.read(2 * words)
                 yield i, content
                 i += 1
-        with open(_sibling(base, ".shx"), "rb") as shx:
+        with storage.open_input_file(partition.files[".shx"]) as shx:
             shx.seek(HEADER_BYTES + 8 * partition.first)
             index = shx.read(8 * (partition.stop - partition.first))
         for k in range(len(index) // 8):
@@ -245,7 +241,10 @@ def read_polygons(
     encoding: str = "utf-8",
     cache: bool = False,
 ) -> DataFrame:
-    """Read every shapefile set in ``folder``: layer, record, rings, attributes.
+    """Read every shapefile set below ``folder``: layer, record, rings, attributes.
+
+    Sets of one name in different subfolders belong to one layer; ``record``
+    counts within its file.
 
     With ``cache`` the decoded layer is kept in executor memory for reuse by
     several joins; the caller unpersists it.
