@@ -2,7 +2,16 @@
 
 import datetime as dt
 
-from trackjoin.operators.store import create_store, merge_into_store, read_store, rows_per_day, upsert, write_by_day
+from trackjoin.operators.store import (
+    create_store,
+    merge_into_store,
+    read_changes,
+    read_store,
+    rows_per_day,
+    upsert,
+    write_by_day,
+    write_changes,
+)
 
 UTC = dt.timezone.utc
 SCHEMA = "id long, ts timestamp, lon double, lat double"
@@ -53,6 +62,25 @@ def test_update_that_stops_half_way_is_not_read(spark, tmp_path):
     assert sorted(map(tuple, read_store(spark, str(store)).collect())) == after
 
 
+def test_latest_row_of_each_key_across_snapshots(spark, tmp_path):
+    path, schema = str(tmp_path / "latest"), "id long, at long"
+    want = {}
+    for version in range(12):
+        rows = [(k, version) for k in range(version % 4 + 1)] if version != 5 else []
+        want |= dict(rows)
+        for _ in range(2):  # the second is a replay
+            write_changes(spark.createDataFrame(rows, schema), path, ["id"], version, snapshot_every=5)
+        if version == 10:
+            (tmp_path / "latest" / "whole" / "version=9" / "_SUCCESS").unlink()
+        got = read_changes(spark, path, ["id"], spark.createDataFrame([], schema).schema)
+        assert sorted(map(tuple, got.collect())) == sorted(want.items())
+
+
+def test_no_changes_yet(spark, tmp_path):
+    schema = spark.createDataFrame([], "id long, at long").schema
+    assert read_changes(spark, str(tmp_path / "none"), ["id"], schema).collect() == []
+
+
 def test_validation_split_keeps_every_row(spark, tmp_path):
     from trackjoin.operators.quality import validate
     from trackjoin.operators.store import write_split

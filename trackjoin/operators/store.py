@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackjoin.functions.timeparse import day_of
 
@@ -89,6 +90,40 @@ def read_latest(spark: SparkSession, path: str, partition_by: str, before: int |
     return rows.join(F.broadcast(latest), [partition_by, "version"], "left_semi").drop("version")
 
 
+def write_changes(rows: DataFrame, path: str, keys: list[str], version: int, snapshot_every: int = 64) -> None:
+    """Record the new rows of some keys, one row a key, as ``version``.
+
+    The cost follows the rows given, not the size of the table. Every
+    ``snapshot_every`` versions the whole table is written once, so that readers
+    start from there. Writing a version again replaces it.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/changes/version={version}")
+    if version % snapshot_every == snapshot_every - 1:
+        read_changes(rows.sparkSession, path, keys, rows.schema, before=version).write.mode("overwrite").parquet(
+            f"{path}/whole/version={version}"
+        )
+
+
+def read_changes(
+    spark: SparkSession, path: str, keys: list[str], schema: StructType, before: int | None = None
+) -> DataFrame:
+    """The latest row of every key written by :func:`write_changes`; empty before the first.
+
+    ``before`` starts from a snapshot older than that version.
+    """
+    whole = [v for v in _finished_versions(spark, f"{path}/whole") if before is None or v < before][-1:]
+    since = whole[0] if whole else -1
+    folders = [f"{path}/whole/version={v}" for v in whole]
+    folders += [f"{path}/changes/version={v}" for v in _finished_versions(spark, f"{path}/changes") if v > since]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    values = [c for c in schema.names if c not in keys]
+    # The version is the folder's name; a snapshot holds one row a key, older than all changes after it.
+    version = F.regexp_extract("_metadata.file_path", r"version=(\d+)/[^/]*$", 1).cast("long")
+    rows = spark.read.schema(schema).parquet(*folders).select(*keys, F.struct(*values).alias("row"), version.alias("at"))
+    return rows.groupBy(*keys).agg(F.max_by("row", "at").alias("row")).select(*keys, "row.*").select(*schema.names)
+
+
 def upsert(
     spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition_by: str, version: int
 ) -> None:

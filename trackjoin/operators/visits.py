@@ -48,7 +48,12 @@ def zone_entries(fixes: DataFrame, index: ZoneIndex) -> DataFrame:
 
     At an object's first instant every zone in the set is entered.
     """
-    sets = neighbours(_materialised_sets(fixes, index), ["id"], "ts", "__b", ["zset"], prev=True)
+    return entries_of(_materialised_sets(fixes, index))
+
+
+def entries_of(sets: DataFrame) -> DataFrame:
+    """:func:`zone_entries` from stored :func:`zone_sets`."""
+    sets = neighbours(sets, ["id"], "ts", "__b", ["zset"], prev=True)
     before = F.coalesce(F.col("__prev")["zset"], _empty())
     return sets.select(
         "id", F.explode(F.array_except("zset", before)).alias("zone_id"), F.col("ts").alias("entry_ts")
@@ -78,11 +83,15 @@ def zone_dwells(fixes: DataFrame, index: ZoneIndex, seconds: int = DEFAULT_BUCKE
     (object, zone) entries and exits alternate, so each entry's exit is the
     next event in order, found with the same bucketed neighbour lookup.
     """
-    sets = _materialised_sets(fixes, index, seconds)
+    return dwells_of(_materialised_sets(fixes, index, seconds))
+
+
+def dwells_of(sets: DataFrame) -> DataFrame:
+    """:func:`zone_dwells` from stored :func:`zone_sets`."""
     nb = sequence_context(sets, ["id"], "ts", "__b", ["zset"], prev=True, nxt=True, index=True)
     # Entries, exits and their pairing all read this table; materialise it
     # once in the checkpoint folder instead of locating every fix again.
-    checkpoint_root(fixes.sparkSession)
+    checkpoint_root(sets.sparkSession)
     nb = nb.select("id", "ts", "__b", "__idx", "zset", "__prev", "__next").checkpoint()
     before = F.coalesce(F.col("__prev")["zset"], _empty())
     after = F.coalesce(F.col("__next")["zset"], _empty())
