@@ -65,13 +65,13 @@ def test_update_that_stops_half_way_is_not_read(spark, tmp_path):
 def test_latest_row_of_each_key_across_snapshots(spark, tmp_path):
     path, schema = str(tmp_path / "latest"), "id long, at long"
     want = {}
-    for version in range(12):
-        rows = [(k, version) for k in range(version % 4 + 1)] if version != 5 else []
+    for version in range(7):
+        rows = [(k, version) for k in range(version % 4 + 1)] if version != 3 else []
         want |= dict(rows)
         for _ in range(2):  # the second is a replay
-            write_changes(spark.createDataFrame(rows, schema), path, ["id"], version, snapshot_every=5)
-        if version == 10:
-            (tmp_path / "latest" / "whole" / "version=9" / "_SUCCESS").unlink()
+            write_changes(spark.createDataFrame(rows, schema), path, ["id"], version, snapshot_every=2)
+        if version == 6:
+            (tmp_path / "latest" / "whole" / "version=5" / "_SUCCESS").unlink()
         got = read_changes(spark, path, ["id"], spark.createDataFrame([], schema).schema)
         assert sorted(map(tuple, got.collect())) == sorted(want.items())
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.operators import copresence, quality, sequences, trips, visits
+from trackjoin.operators import copresence, passages, quality, sequences, trips, visits
 from trackjoin.operators import zones as zone_ops
 from trackjoin.operators.spatial import join_within, locate, zone_ids, zone_index
 from trackjoin.operators.store import (
@@ -343,6 +343,11 @@ def tracking_gaps(spark: SparkSession, folder: str, threshold: float = 300.0) ->
     return sequences.tracking_gaps(tables.fixes(spark, folder), threshold)
 
 
+def passed_zones(spark: SparkSession, folder: str, max_gap: float = 300.0) -> DataFrame:
+    """Zones that objects crossed between two fixes without a fix inside."""
+    return passages.passed_zones(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder), max_gap)
+
+
 def implausible_jumps(spark: SparkSession, folder: str, max_speed: float = 70.0) -> DataFrame:
     return sequences.implausible_jumps(tables.fixes(spark, folder), max_speed)
 
