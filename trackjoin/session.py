@@ -66,7 +66,7 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     cores the cluster has, as moving them would cost more than it gains.
     """
     target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size.bitLength() <= SPREAD_BYTES.bit_length() and df.rdd.getNumPartitions() < target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= SPREAD_BYTES and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
