@@ -80,6 +80,14 @@ def test_site_lines_against_direct_count(spark):
     assert site_lines.drop_site_lines(documents(spark, []), F.col("source")).count() == 0
 
 
+def test_a_template_line_goes_from_every_site(spark):
+    # Invented sites of 500 pages; the line is on 66, 43 and 5 of them, and on too few of the last.
+    often = {"a": 66, "b": 43, "c": 5, "d": 2}
+    pages = [(i, f"body {s} {i}" + "\nshare this" * (i < n), s) for s, n in often.items() for i in range(500)]
+    got = site_lines.drop_site_lines(documents(spark, pages), F.col("source")).groupBy("source").agg(F.sum("n_removed"))
+    assert dict(got.collect()) == often | {"d": 0}
+
+
 def test_word_count(spark):
     texts = [" a\tb\n", "", None, "é x y"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.word_count(F.col("text"))).collect()

@@ -1,4 +1,4 @@
-"""Line dedup by site: lines on a large share of a site's pages are boilerplate."""
+"""Line dedup by site: lines that recur over a site's pages are boilerplate."""
 
 from __future__ import annotations
 
@@ -16,12 +16,14 @@ def _keys(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
 
 
-def boilerplate(pages: DataFrame, ratio: float = 0.1, least: int = 3) -> DataFrame:
+def boilerplate(pages: DataFrame, ratio: float = 0.001, least: int = 3) -> DataFrame:
     """``site`` and ``lines``, the hashes of its boilerplate lines.
 
     A line is boilerplate if more than ``ratio`` of the site's pages, and at
-    least ``least``, contain it. So few lines can be on so many pages that a
-    site's list stays short: at most the mean number of lines over ``ratio``.
+    least ``least``, contain it. Template lines are on a few pages in a hundred
+    or more, so the default ``ratio`` lies far below them, and ``least`` alone
+    decides on sites of up to 3,000 pages. A site's list has at most the mean
+    number of lines over ``ratio``.
     """
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     found = (
@@ -39,7 +41,7 @@ def boilerplate(pages: DataFrame, ratio: float = 0.1, least: int = 3) -> DataFra
     )
 
 
-def drop_site_lines(pages: DataFrame, site: Column, ratio: float = 0.1, least: int = 3) -> DataFrame:
+def drop_site_lines(pages: DataFrame, site: Column, ratio: float = 0.001, least: int = 3) -> DataFrame:
     """``pages`` with boilerplate lines cut from ``text``, and ``n_removed``, their number.
 
     ``site`` names the site of a page; pages whose site is null form one site.
