@@ -154,6 +154,23 @@ def test_page_text(spark):
     assert page_text.extract(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Invented pages without an article element; 1 and 2 are copies, as are 4 and 5, alone on their host.
+    pages = [
+        (1, "http://a.example/x/1", "<div>Home</div><p>First</p>"),
+        (2, "http://a.example/x/1/print", "<div>Home</div><p>First</p>"),
+        (3, "http://a.example/x/2", "<div>Home</div><p>Second</p>"),
+        (4, "http://b.example/1", "<p>Alone</p>"),
+        (5, "http://b.example/1", "<p>Alone</p>"),
+    ]
+    places = [(i, url, page_text.lines_of(html), url.split("/")[2], url[16:]) for i, url, html in pages]
+    read = (page_text.Page(i, url, x, page_text.Place(host, path, page_text._marks(x))) for i, url, x, host, path in places)
+    want = {1: "First", 2: "First", 3: "Second", 4: "Alone", 5: "Alone"}
+    assert {i: text for i, _, text in page_text.texts_of(read)} == want
+    table = spark.createDataFrame(pages[3:], "page_id long, url string, html string")
+    assert [r["text"] for r in page_text.extract(table).collect()] == ["Alone", "Alone"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(4)
     for _ in range(200):

@@ -1,8 +1,8 @@
 """Main text of web pages by differencing pages with near URLs.
 
-Pages of a host are ordered by URL path and each is compared with its nearer
-neighbour: lines of text that both share in the same order (a longest common
-subsequence) belong to the site and go. Markup then corrects both errors of the
+Pages of a host are ordered by URL path and each is compared with the nearest
+page that is no copy of it: lines of text that both share in the same order (a
+longest common subsequence) belong to the site and go. Markup then corrects both errors of the
 comparison: lines inside an article element stay although two articles share
 them, and menus, notices and the like go although no neighbour repeats them.
 """
@@ -13,7 +13,9 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,6 +54,21 @@ class Line(NamedTuple):
     furniture: bool
 
 
+class Place(NamedTuple):
+    """Where a page stands and ``marks``, the hashes of its lines, 8 bytes each."""
+
+    host: str
+    path: str
+    marks: bytes
+
+
+class Page(NamedTuple):
+    page_id: int | None
+    url: str | None
+    lines: list[Line]
+    place: Place
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FURNITURE or (tag == "header" and not in_article):
         return True
@@ -105,7 +122,7 @@ def lines_of(html: str | None) -> list[Line]:
     return lines
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence of ``a`` and ``b``."""
     head = 0
     while head < min(len(a), len(b)) and a[head] == b[head]:
@@ -136,20 +153,55 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], neighbour: list[Line]) -> str:
-    """The lines that belong to the page alone, corrected by its markup."""
-    shared = shared_lines([x.text for x in lines], [x.text for x in neighbour])
-    marked = any(x.article and not x.furniture for x in lines)
-    kept = (
-        x.text for i, x in enumerate(lines) if not x.furniture and (x.article if marked else i not in shared)
+def _marks(lines: list[Line]) -> bytes:
+    return b"".join(blake2b(x.text.encode(), digest_size=8).digest() for x in lines)
+
+
+def main_text(page: Page, other: Place | None) -> str:
+    """The lines that ``other`` does not share, corrected by the page's markup."""
+    if any(x.article and not x.furniture for x in page.lines):
+        return "\n\n".join(x.text for x in page.lines if x.article and not x.furniture)
+    own, others = (
+        [marks[i : i + 8] for i in range(0, len(marks), 8)] for marks in (page.place.marks, other.marks if other else b"")
     )
-    return "\n\n".join(kept)
+    shared = shared_lines(own, others)
+    return "\n\n".join(x.text for i, x in enumerate(page.lines) if not x.furniture and i not in shared)
 
 
 def _common(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def _nearest(place: Place, others: tuple[Place | None, ...]) -> Place | None:
+    """The one of ``others`` on the same host whose path agrees longest."""
+    near = [x for x in others if x and x.host == place.host]
+    return max(near, key=lambda x: _common(x.path, place.path), default=None)
+
+
+def texts_of(pages: Iterator[Page]) -> Iterator[tuple]:
+    """page_id, url and text of pages that come in order.
+
+    Copies in a row wait for the next other page; they share one list of lines.
+    Pages without lines tell nothing about their neighbours.
+    """
+    before, copies = None, []
+    for page in chain(pages, [None]):
+        if page and not page.lines:
+            yield page.page_id, page.url, ""
+            continue
+        place = page.place if page else None
+        first = copies[0] if copies else None
+        if first and place and (place.host, place.marks) == (first.place.host, first.place.marks):
+            same = first.lines if page.lines == first.lines else page.lines
+            copies.append(page._replace(lines=same, place=place._replace(marks=first.place.marks)))
+            continue
+        for copy in copies:
+            yield copy.page_id, copy.url, main_text(copy, _nearest(copy.place, (before, place)))
+        if copies:
+            before = copies[-1].place
+        copies = [page]
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
@@ -167,27 +219,18 @@ def extract(pages: DataFrame) -> DataFrame:
         .sortWithinPartitions(*order)
     )
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
         for batch in batches:
             columns = [batch.column(i) for i in range(5)]
             for i in range(batch.num_rows):
                 page_id, url, html, host, path = (c[i].as_py() for c in columns)
-                yield page_id, url, lines_of(html), host, path
-        yield None
+                lines = lines_of(html)
+                yield Page(page_id, url, lines, Place(host, path, _marks(lines)))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = page = None
-        out: list[tuple] = []
-        for after in rows(batches):
-            if page:
-                near = [x for x in (before, after) if x and x[3] == page[3]]
-                nearest = max(near, key=lambda x: _common(x[4], page[4]), default=None)
-                text = main_text(page[2], nearest[2] if nearest else [])
-                out.append((page[0], page[1], text, len(text)))
-            before, page = page, after
-            if len(out) == 500 or (after is None and out):
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
-                out = []
+        found = texts_of(read(batches))
+        while out := [(*x, len(x[2])) for x in islice(found, 500)]:
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
 
     names = ["page_id", "url", "text", "n_chars"]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64()]
