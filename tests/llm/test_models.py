@@ -150,7 +150,7 @@ def test_page_text(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("host", F.lit(1)).coalesce(1)
     got = {r["page_id"]: r["text"] for r in page_text.extract(table).collect()}
     assert got[3] == "Title\n\nOne two" and got[4] == got[5] == "" and len(got) == 5
-    assert {got[1], got[2]} & {"First & only", "Second text"}
+    assert (got[1], got[2]) == ("First & only", "Second text")
     assert page_text.extract(table.limit(0)).count() == 0
 
 
@@ -171,6 +171,24 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert [r["text"] for r in page_text.extract(table).collect()] == ["Alone", "Alone"]
 
 
+def test_page_text_does_not_depend_on_partitions():
+    # Invented pages in order: copies, a page without text, and two hosts.
+    bodies = [("a", "Home|1"), ("a", "Home|1"), ("a", ""), ("a", "Home|1"), ("a", "Home|2"), ("a", "Home|3"), ("b", "Top|4"), ("b", "Top|5")]
+    pages = []
+    for i, (host, body) in enumerate(bodies):
+        lines = page_text.lines_of("".join(f"<p>{x}</p>" for x in body.split("|")))
+        pages.append(page_text.Page(i, None, lines, page_text.Place(host, f"/{i}", page_text._marks(lines))))
+    for cuts in range(2 ** (len(pages) - 1)):
+        parts = [[pages[0]]]
+        for i, page in enumerate(pages[1:]):
+            if cuts >> i & 1:
+                parts.append([])
+            parts[-1].append(page)
+        outer = page_text.outer_neighbours({i: page_text.ends_of(x.place for x in part) for i, part in enumerate(parts)})
+        texts = {x[0]: x[2] for i, part in enumerate(parts) for x in page_text.texts_of(iter(part), *outer.get(i, ()))}
+        assert [texts[i] for i in range(len(pages))] == ["1", "1", "", "1", "2", "3", "4", "5"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = np.random.default_rng(4)
     for _ in range(200):

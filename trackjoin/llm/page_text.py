@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from html import unescape
 from itertools import chain, islice
@@ -178,20 +178,55 @@ def _nearest(place: Place, others: tuple[Place | None, ...]) -> Place | None:
     return max(near, key=lambda x: _common(x.path, place.path), default=None)
 
 
-def texts_of(pages: Iterator[Page]) -> Iterator[tuple]:
-    """page_id, url and text of pages that come in order.
+def ends_of(places: Iterable[Place]) -> tuple[list[Place], list[Place]]:
+    """The first and the last two places in order that are no copies of each other.
+
+    The last two come last one first.
+    """
+    first: list[Place] = []
+    last: list[Place] = []
+    for place in places:
+        if not place.marks:
+            continue
+        new = not last or (place.host, place.marks) != (last[0].host, last[0].marks)
+        if new and len(first) < 2:
+            first.append(place)
+        last = [place, *(last[:1] if new else last[1:])]
+    return first, last
+
+
+def _beyond(place: Place, others: Iterable[Place]) -> Place | None:
+    """The first of ``others`` that is no copy of ``place``, if on its host."""
+    other = next((x for x in others if (x.host, x.marks) != (place.host, place.marks)), None)
+    return other if other and other.host == place.host else None
+
+
+def outer_neighbours(ends: dict[int, tuple[list[Place], list[Place]]]) -> dict[int, tuple[Place | None, Place | None]]:
+    """The pages next to each part of a table, before and after it, from the ``ends`` of all parts."""
+    parts = sorted(part for part, (first, _) in ends.items() if first)
+    return {
+        part: (
+            _beyond(ends[part][0][0], (x for p in reversed(parts[:at]) for x in ends[p][1])),
+            _beyond(ends[part][1][0], (x for p in islice(parts, at + 1, None) for x in ends[p][0])),
+        )
+        for at, part in enumerate(parts)
+    }
+
+
+def texts_of(pages: Iterator[Page], before: Place | None = None, after: Place | None = None) -> Iterator[tuple]:
+    """page_id, url and text of pages that come in order, between ``before`` and ``after``.
 
     Copies in a row wait for the next other page; they share one list of lines.
     Pages without lines tell nothing about their neighbours.
     """
-    before, copies = None, []
+    copies: list[Page] = []
     for page in chain(pages, [None]):
         if page and not page.lines:
             yield page.page_id, page.url, ""
             continue
-        place = page.place if page else None
+        place = page.place if page else after
         first = copies[0] if copies else None
-        if first and place and (place.host, place.marks) == (first.place.host, first.place.marks):
+        if first and page and (place.host, place.marks) == (first.place.host, first.place.marks):
             same = first.lines if page.lines == first.lines else page.lines
             copies.append(page._replace(lines=same, place=place._replace(marks=first.place.marks)))
             continue
@@ -202,33 +237,70 @@ def texts_of(pages: Iterator[Page]) -> Iterator[tuple]:
         copies = [page]
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """``df`` with its partitions settled: all jobs on it read one and the same shuffle."""
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.toJavaRDD(), df._jdf.schema()), spark)
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     ``pages`` has page_id, url and html. Pages travel once, in order of host and
-    path, so a large host spreads over many tasks; the first and last page of a
-    task have one neighbour to choose from. Null html gives an empty text, pages
+    path, so a large host spreads over many tasks. A first job reads the pages at
+    the ends of each partition, as hashes of their lines, for the partitions next
+    to it; the result so does not depend on where partitions end. Null html gives an empty text, pages
     without a usable URL form one host.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[^:/?#]+://[^/?#]*)?([^?#]*)", 1)
     order = ["host", "path", "page_id"]
-    ordered = (
+    # Both jobs must meet the same rows in the same order.
+    ordered = _fixed(
         pages.select("page_id", "url", "html", host.alias("host"), path.alias("path"))
         .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
-        for batch in batches:
-            columns = [batch.column(i) for i in range(5)]
-            for i in range(batch.num_rows):
-                page_id, url, html, host, path = (c[i].as_py() for c in columns)
-                lines = lines_of(html)
-                yield Page(page_id, url, lines, Place(host, path, _marks(lines)))
+        .sortWithinPartitions(*order, "url", "html")
+    ).withColumn("part", F.spark_partition_id())
+
+    def read(batch: pa.RecordBatch) -> Iterator[Page]:
+        columns = [batch.column(i) for i in range(5)]
+        for i in range(batch.num_rows):
+            page_id, url, html, host, path = (c[i].as_py() for c in columns)
+            lines = lines_of(html)
+            yield Page(page_id, url, lines, Place(host, path, _marks(lines)))
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = None
+
+        def places() -> Iterator[Place]:
+            nonlocal part
+            for batch in batches:
+                if batch.num_rows:
+                    part = batch.column(5)[0].as_py()
+                yield from (page.place for page in read(batch))
+
+        first, last = ends_of(places())
+        rows = [(part, side, *place) for side, found in enumerate((first, last)) for place in found]
+        if rows:
+            types = [pa.int32(), pa.int32(), pa.string(), pa.string(), pa.binary()]
+            columns = ["part", "side", "host", "path", "marks"]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], columns)
+
+    found = defaultdict(lambda: ([], []))
+    # At most four rows per partition, in order.
+    for row in ordered.mapInArrow(ends, "part int, side int, host string, path string, marks binary").collect():
+        found[row["part"]][row["side"]].append(Place(row["host"], row["path"], bytes(row["marks"])))
+    outer = outer_neighbours(found)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = texts_of(read(batches))
+        full = (x for x in batches if x.num_rows)
+        head = next(full, None)
+        if head is None:
+            return
+        found = texts_of(
+            (page for batch in chain([head], full) for page in read(batch)),
+            *outer.get(head.column(5)[0].as_py(), (None, None)),
+        )
         while out := [(*x, len(x[2])) for x in islice(found, 500)]:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
 
