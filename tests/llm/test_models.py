@@ -137,6 +137,14 @@ def test_nearest_vectors(spark):
     assert vectors.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    # Invented vectors: the query and its nearest neighbour are there three times, one id has two vectors.
+    rows = [(0, [1.0, 0.0])] * 3 + [(1, [1.0, 0.1])] * 3 + [(i, [1.0, i / 10]) for i in range(2, 9)] + [(8, [1.0, 0.15])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    got = vectors.nearest(table, F.col("vec_id") == 0, centroids=2).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"]) for r in got] == [(0, 1, 1), (0, 2, 8), (0, 3, 2), (0, 4, 3), (0, 5, 4)]
+
+
 def test_page_text(spark):
     # Invented pages; the first two have no article element.
     menu = "<div>Home</div><div>Contact us</div>"

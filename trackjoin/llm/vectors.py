@@ -85,21 +85,25 @@ class MultiIndex:
 
 
 def _best(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.DataFrame:
-    """The ``count`` nearest ``rows`` of each query, itself left out."""
+    """The ``count`` nearest ``rows`` of each query, itself left out and each id once."""
     out = []
     if len(queries) and len(rows):
         a, b = _matrix(queries["vector"]), _matrix(rows["vector"])
         a_norm, b_norm = np.sqrt((a * a).sum(1)), np.sqrt((b * b).sum(1))
         ids = rows["vec_id"].to_numpy()
+        repeated = len(np.unique(ids)) < len(ids)
         rough = (a @ b.T) / a_norm[:, None] / b_norm
         for i, query in enumerate(queries["query_id"].to_numpy()):
             others = np.flatnonzero(ids != query)
-            if len(others) > count:
+            if len(others) > count and not repeated:
                 near = rough[i, others]
                 others = others[near >= np.partition(near, -count)[-count] - 1e-9]
             # Summed row by row, so that equal vectors get equal scores.
             score = (b[others] * a[i]).sum(1) / (a_norm[i] * b_norm[others])
-            first = np.lexsort((ids[others], -score))[:count]
+            first = np.lexsort((ids[others], -score))
+            if repeated:
+                first = first[np.sort(np.unique(ids[others[first]], return_index=True)[1])]
+            first = first[:count]
             out.append(pd.DataFrame({"query_id": query, "vec_id": ids[others[first]], "score": score[first]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -116,7 +120,8 @@ def nearest(
 
     ``vectors`` has vec_id and vector, all of one length; ``is_query`` selects
     the queries. Returns query_id, rank from 1, vec_id, score; ties go to the
-    smaller vec_id. Vectors without direction take no part. The index learns
+    smaller vec_id. Rows of one vec_id count as one vector, or, if their vectors
+    differ, by the pair that is nearest. Vectors without direction take no part. The index learns
     from ``sample`` vectors and holds all; a query looks at cells with at least
     ``share`` of them. Large cells and crowds of queries are cut into blocks.
     """
@@ -141,7 +146,7 @@ def nearest(
         a, b = index.distances(_matrix(x.to_pylist()))
         return pa.array([index.walk(i, j, enough) for i, j in zip(a, b)], pa.list_(pa.int32()))
 
-    queries = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector")
+    queries = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "vector").distinct()
     crowds = max(1, -(-queries.count() // BLOCK))
     blocks = F.element_at(
         F.create_map(*(F.lit(x) for c, n in index.sizes.items() for x in (c, -(-n // BLOCK)))), F.col("cell")
@@ -162,7 +167,9 @@ def nearest(
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        best.withColumn("rank", F.row_number().over(order))
+        best.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= count)
         .select("query_id", "rank", "vec_id", "score")
     )
