@@ -88,6 +88,20 @@ def test_a_template_line_goes_from_every_site(spark):
     assert dict(got.collect()) == often | {"d": 0}
 
 
+def test_repeated_documents_meet_the_target(spark):
+    # Invented: one source is a single document ten times over, the other has two texts under one id.
+    rows = [(1, "a b c", "x")] * 10 + [(2, "d e", "y"), (2, "f g", "y")] * 5
+    sizes = spark.createDataFrame([(i, s, len(t.split())) for i, t, s in rows], "doc_id long, source string, size long")
+    targets = spark.createDataFrame([("x", 30, 39.0), ("y", 20, 14.0)], "source string, source_size long, target double")
+    taken = mixing.copies(sizes, targets).groupBy("source").agg(F.sum(F.col("copies") * F.col("rows") * F.col("size")), F.sum("rows"))
+    assert {r[0]: (r[1], r[2]) for r in taken.collect()} == {"x": (39, 10), "y": (14, 10)}
+    docs = documents(spark, rows)
+    light = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    want = {r["source"]: r["target"] for r in mixing.source_targets(light).collect()}
+    mixed = mixing.mix(docs).groupBy("source").agg(F.sum(mixing.word_count(F.col("text")))).collect()
+    assert len(mixed) == 2 and all(abs(n - want[s]) <= 1.5 for s, n in mixed)
+
+
 def test_word_count(spark):
     texts = [" a\tb\n", "", None, "é x y"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.word_count(F.col("text"))).collect()

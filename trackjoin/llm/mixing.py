@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackjoin.llm.common import WORD, cut, draw, join_same
+from trackjoin.llm.sharding import number_within
 
 
 def word_count(text: Column) -> Column:
@@ -101,15 +102,13 @@ def _exchange(items: Column, seed: int) -> Column:
     return F.aggregate(rest, start, settle)
 
 
-def copies(
-    documents: DataFrame, targets: DataFrame, seed: int = 17, chunk: int = 128
-) -> DataFrame:
-    """How often the mix takes each document.
+def _shares(documents: DataFrame, targets: DataFrame, seed: int, chunk: int) -> DataFrame:
+    """How often the mix takes the rows of each item, the rows equal in doc_id, source and size.
 
-    ``documents`` has doc_id, source, size. Rows equal in all three count as one
-    item and get the same number. Returns doc_id, source, size, rows (how many
-    were equal), source_size, target, copies. Documents without words follow
-    their source's rate by a draw of their own.
+    Returns doc_id, source, size, rows (how many there are), source_size,
+    target, whole and more: each row is taken ``whole`` times, and ``more`` of
+    them once more. Of the rows that an item's share rounds up, all but one are
+    certain; only that one takes part in the exchange.
 
     Items meet in hashed chunks of about ``chunk``; what each chunk leaves
     unrounded goes up a tree of chunks until one item per source is left.
@@ -126,20 +125,21 @@ def copies(
     rated = (
         items.join(rates, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("whole", F.floor(rate).cast("int"))
-        .withColumn("part", rate - F.col("whole"))
+        .withColumn("more", F.floor((rate - F.col("whole")) * F.col("rows")))
+        .withColumn("part", (rate - F.col("whole")) * F.col("rows") - F.col("more"))
         .withColumn("key", F.xxhash64("doc_id", "size", F.lit(seed)))
     )
     carried = F.struct(
-        "key", *keys, "rows", "source_size", "target", "whole",
-        (F.col("size") * F.col("rows")).cast("double").alias("mass"), "part",
+        "key", *keys, "rows", "source_size", "target", "whole", "more",
+        F.col("size").cast("double").alias("mass"), "part",
     )
     open_part = (F.col("part") > 0) & (F.col("size") > 0)
     certain = rated.filter(~open_part).withColumn("up", (draw(F.col("key"), F.lit(1)) < F.col("part")).cast("int"))
     level = rated.filter(open_part).select(
         "source", F.pmod("key", F.col("chunks")).alias("chunk"), carried.alias("item")
     )
-    out = ["doc_id", "source", "size", "rows", "source_size", "target"]
-    settled = [certain.select(*out, (F.col("whole") + F.col("up")).alias("copies"))]
+    out = ["doc_id", "source", "size", "rows", "source_size", "target", "whole"]
+    settled = [certain.select(*out, (F.col("more") + F.col("up")).alias("more"))]
     left = rates.agg(F.max("chunks")).first()[0] or 0
     while left:
         # Sorting makes the order of the exchanges, and so the result, repeatable.
@@ -160,12 +160,31 @@ def copies(
             up = (F.col("item.part") >= 0.5).cast("int")
             done = done.unionByName(last.select("item", up.alias("up")))
         settled.append(
-            done.select(*(F.col(f"item.{c}") for c in out), (F.col("item.whole") + F.col("up")).alias("copies"))
+            done.select(*(F.col(f"item.{c}") for c in out), (F.col("item.more") + F.col("up")).alias("more"))
         )
         level, left = last, 0 if left == 1 else -(-left // chunk)
     return reduce(DataFrame.unionByName, settled)
 
 
+def copies(
+    documents: DataFrame, targets: DataFrame, seed: int = 17, chunk: int = 128
+) -> DataFrame:
+    """How often the mix takes each document.
+
+    ``documents`` has doc_id, source, size. Returns doc_id, source, size, rows,
+    source_size, target, copies. Rows equal in the first three may get numbers
+    of copies one apart; ``rows`` says how many of them get this one. Documents
+    without words follow their source's rate by a draw of their own.
+    """
+    fewer = F.struct((F.col("rows") - F.col("more")).alias("rows"), F.col("whole").alias("copies"))
+    more = F.struct(F.col("more").alias("rows"), (F.col("whole") + 1).alias("copies"))
+    return (
+        _shares(documents, targets, seed, chunk)
+        .withColumn("taken", F.explode(F.filter(F.array(fewer, more), lambda x: x["rows"] > 0)))
+        .select("doc_id", "source", "size", "taken.rows", "source_size", "target", "taken.copies")
+    )
+
+
 def mix(documents: DataFrame, seed: int = 17) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target.
 
@@ -173,12 +192,22 @@ def mix(documents: DataFrame, seed: int = 17) -> DataFrame:
     """
     sized = documents.withColumn("_size", word_count(F.col("text")))
     light = sized.select("doc_id", "source", F.col("_size").alias("size"))
-    taken = copies(light, source_targets(light), seed).select(
-        "doc_id", "source", F.col("size").alias("_size"), F.col("copies").alias("_copies")
-    )
-    every = F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")
-    return (
-        join_same(sized, taken, ["doc_id", "source", "_size"])
-        .select(*documents.columns, every)
-        .drop("_copy")
+    keys = ["doc_id", "source", "_size"]
+    shares = cut(
+        _shares(light, source_targets(light), seed, 128).select(
+            "doc_id", "source", *(F.col(c).alias(f"_{c}") for c in ("size", "rows", "whole", "more"))
+        )
     )
+
+    def repeated(rows: DataFrame, once_more: Column) -> DataFrame:
+        every = F.explode(F.array_repeat(F.lit(0), F.col("_whole") + once_more.cast("int"))).alias("_copy")
+        return rows.select(*documents.columns, every).drop("_copy")
+
+    # Only rows that are equal in their keys but not taken equally often need a number.
+    uneven = (F.col("_more") > 0) & (F.col("_more") < F.col("_rows"))
+    mixed = repeated(join_same(sized, shares.filter(~uneven), keys), F.col("_more") > 0)
+    split = shares.filter(uneven)
+    if split.isEmpty():
+        return mixed
+    items = join_same(sized, split, keys).withColumn("_item", F.struct(*keys))
+    return mixed.unionByName(repeated(number_within(items, "_item", into="_at"), F.col("_at") < F.col("_more")))
