@@ -5,10 +5,26 @@ Every job is ``(spark, folder) -> DataFrame`` over whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.llm import class_ngrams, decontaminate, mixing, page_text, quality, repeats, sharding, simhash, site_lines, vectors
+from trackjoin.llm import (
+    byte_bpe,
+    class_ngrams,
+    decontaminate,
+    mixing,
+    page_text,
+    quality,
+    repeats,
+    resampling,
+    sharding,
+    simhash,
+    site_lines,
+    vectors,
+    whitening,
+)
 from trackjoin.llm.common import read_table
 
 
@@ -84,3 +100,41 @@ def remove_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every vector."""
+    rows = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten(rows, components=16, steps=64)
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return resampling.resample(
+        read_table(spark, folder, "documents"),
+        read_table(spark, folder, "benchmark"),
+        percent=10,
+        longest=1,
+        buckets=10_000,
+        least_words=20,
+        seed=2024,
+    ).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document in byte-pair tokens, with digests of the numbers and of the text decoded from them.
+
+    ``vocabulary`` is a rank file; without it, the multilingual one in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    words = byte_bpe.read_vocabulary(
+        vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    )
+    ids = F.col("ids")
+    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), words).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(ids, words), 256).alias("decoded_sha256"),
+    )
