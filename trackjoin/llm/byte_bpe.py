@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: Bytes of text that one task encodes at a time; a longer text is a batch of its own.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
+#: Pieces of text whose tokens a worker remembers; it then forgets them all and starts again.
+MEMORY = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -73,12 +76,6 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tuple(tokens), encoder.to_str())
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(encoder: str) -> Tokenizer:
-    """Built once per Python worker."""
-    return Tokenizer.from_str(encoder)
-
-
 def _inside_words() -> np.ndarray:
     """Which bytes surely belong to no white space, in any position of a character."""
     plain = np.ones(256, bool)
@@ -100,24 +97,62 @@ def _bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def _encode_batch(texts: pa.Array, encoder: Tokenizer) -> pa.Array:
-    data, offsets = _bytes_of(texts)
-    if not len(data):
-        return pa.ListArray.from_arrays(pa.array(np.zeros(len(texts) + 1, np.int32)), pa.array([], pa.int32()))
-    cuts = 1 + np.flatnonzero((data[1:-1] == 0x20) & _PLAIN[data[:-2]] & _PLAIN[data[2:]])
-    bounds = np.union1d(cuts, offsets).astype(np.int32)
-    pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-    pieces = pieces.dictionary_encode()
-    distinct = [piece.decode("utf-8", "replace") for piece in pieces.dictionary.to_pylist()]
-    ids = [e.ids for e in encoder.encode_batch_fast(distinct, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for piece in ids for i in piece), np.int32, sizes.sum())
-    codes = pieces.indices.to_numpy()
-    ends = np.cumsum(sizes[codes])
-    first = (np.cumsum(sizes) - sizes)[codes] - (ends - sizes[codes])
-    tokens = flat[np.repeat(first, sizes[codes]) + np.arange(ends[-1])]
-    at = np.concatenate(([0], ends))[np.searchsorted(bounds, offsets)]
-    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens))
+class Encoder:
+    """Encodes batches of texts and remembers the tokens of the pieces it has seen."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the cores already
+        self.library = Tokenizer.from_str(vocabulary.encoder)
+        self.lengths = np.array([len(token or b"") for token in vocabulary.tokens], np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.ends, self.tokens = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def learn(self, pieces: list[bytes]) -> None:
+        """Encode new pieces. Those that begin with a word's space are encoded in one text, as no token crosses it."""
+        new = [piece for piece in pieces if piece not in self.places]
+        apart = [piece for piece in new if not (len(piece) > 1 and piece[0] == 0x20 and _PLAIN[piece[1]] and _PLAIN[piece[-1]])]
+        alone = set(apart)
+        joined = [piece for piece in new if piece not in alone]
+        texts = [piece.decode("utf-8", "replace") for piece in (*apart, b"".join(joined))]
+        found = [np.array(e.ids, np.int32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        # In the joined text, a piece's last token ends where the piece does.
+        ends = np.searchsorted(np.cumsum(self.lengths[found[-1]]), np.cumsum([len(piece) for piece in joined])) + 1
+        before = sum(map(len, found[:-1]))
+        ends = np.concatenate((np.cumsum([len(ids) for ids in found[:-1]]), before + ends)).astype(np.int64)
+        self.places.update(zip((*apart, *joined), range(len(self.places), len(self.places) + len(new))))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + ends))
+        self.tokens = np.concatenate((self.tokens, *found))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token numbers of each of the binary ``texts``."""
+        data, offsets = _bytes_of(texts)
+        if not len(data):
+            return pa.ListArray.from_arrays(pa.array(np.zeros(len(texts) + 1, np.int32)), pa.array([], pa.int32()))
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1 : len(data) - 1] = (data[1:-1] == 0x20) & _PLAIN[data[:-2]] & _PLAIN[data[2:]]
+        begins[offsets] = True
+        bounds = np.flatnonzero(begins).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if len(self.places) > MEMORY:
+            self.forget()
+        self.learn(distinct)
+        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        first, sizes = self.ends[place], np.diff(self.ends)[place]
+        ends = np.cumsum(sizes)
+        tokens = self.tokens[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])]
+        at = np.concatenate(([0], ends))[np.searchsorted(bounds, offsets)]
+        return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens))
+
+
+@functools.lru_cache(maxsize=2)
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """Built once per Python worker."""
+    return Encoder(vocabulary)
 
 
 def _batches(texts: pa.Array) -> list[pa.Array]:
@@ -135,8 +170,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def numbers(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary.encoder)
-        found = [_encode_batch(batch, encoder) for batch in _batches(texts.cast(pa.binary()))]
+        encoder = _encoder(vocabulary)
+        found = [encoder.encode(batch) for batch in _batches(texts.cast(pa.binary()))]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return numbers(F.coalesce(text, F.lit("")).cast("binary"))
