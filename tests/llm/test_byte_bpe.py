@@ -61,10 +61,11 @@ def test_unknown_numbers_decode_to_null(spark, ranks):
 def test_small_batches_give_the_same_tokens(ranks, plain, monkeypatch):
     import pyarrow as pa
 
-    monkeypatch.setattr(byte_bpe, "BATCH_BYTES", 7)
+    monkeypatch.setattr(byte_bpe, "PIECES", 2)
     monkeypatch.setattr(byte_bpe, "MEMORY", 2)
     texts = ["", "alpha beta", "", "", "gamma delta epsilon", "z"]
-    parts = byte_bpe._batches(pa.array([t.encode() for t in texts]))
+    rows = pa.array([t.encode() for t in texts])
+    parts = byte_bpe._batches(rows, byte_bpe._bytes_of(rows)[1], 7)
     encoder = byte_bpe.Encoder(byte_bpe.read_vocabulary(ranks))
     ids = [i for part in parts for i in encoder.encode(part).to_pylist()]
     assert len(parts) > 2 and ids == [plain.encode_ordinary(t) for t in texts]

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: Bytes of text that one task encodes at a time; a longer text is a batch of its own.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+#: Pieces that the library encodes at a time.
+PIECES = 20_000
 #: Pieces of text whose tokens a worker remembers; it then forgets them all and starts again.
-MEMORY = 500_000
+MEMORY = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -110,9 +112,8 @@ class Encoder:
         self.places: dict[bytes, int] = {}
         self.ends, self.tokens = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
-    def learn(self, pieces: list[bytes]) -> None:
+    def learn(self, new: list[bytes]) -> None:
         """Encode new pieces. Those that begin with a word's space are encoded in one text, as no token crosses it."""
-        new = [piece for piece in pieces if piece not in self.places]
         apart = [piece for piece in new if not (len(piece) > 1 and piece[0] == 0x20 and _PLAIN[piece[1]] and _PLAIN[piece[-1]])]
         alone = set(apart)
         joined = [piece for piece in new if piece not in alone]
@@ -140,7 +141,9 @@ class Encoder:
         distinct = pieces.dictionary.to_pylist()
         if len(self.places) > MEMORY:
             self.forget()
-        self.learn(distinct)
+        new = [piece for piece in distinct if piece not in self.places]
+        for at in range(0, len(new), PIECES):
+            self.learn(new[at : at + PIECES])
         place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         first, sizes = self.ends[place], np.diff(self.ends)[place]
         ends = np.cumsum(sizes)
@@ -155,11 +158,10 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _batches(texts: pa.Array) -> list[pa.Array]:
-    """``texts`` in runs of about ``BATCH_BYTES``."""
-    _, offsets = _bytes_of(texts)
-    starts = np.flatnonzero(np.diff(offsets[:-1] // BATCH_BYTES, prepend=-1))
-    return [texts.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(texts)])]
+def _batches(rows: pa.Array, offsets: np.ndarray, most: int) -> list[pa.Array]:
+    """``rows`` in runs of about ``most`` parts, which ``offsets`` count."""
+    starts = np.flatnonzero(np.diff(offsets[:-1] // most, prepend=-1))
+    return [rows.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(rows)])]
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -171,7 +173,8 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def numbers(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        found = [encoder.encode(batch) for batch in _batches(texts.cast(pa.binary()))]
+        texts = texts.cast(pa.binary())
+        found = [encoder.encode(batch) for batch in _batches(texts, _bytes_of(texts)[1], BATCH_BYTES)]
         return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
 
     return numbers(F.coalesce(text, F.lit("")).cast("binary"))
@@ -198,15 +201,20 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     Null for null ``ids`` and where a number is null or not in the vocabulary.
     """
 
-    @F.arrow_udf("binary")
-    def joined(ids: pa.Array) -> pa.Array:
-        found, offsets, known = _token_bytes(ids, pa.array(vocabulary.tokens, pa.binary()))
+    def join(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+        found, offsets, known = _token_bytes(ids, tokens)
         data, starts = _bytes_of(found)
         rows = pa.Array.from_buffers(
             pa.binary(), len(ids), [None, pa.py_buffer(starts[offsets].astype(np.int32)), pa.py_buffer(data)]
         )
         return pc.if_else(pa.array(known), rows, None)
 
+    @F.arrow_udf("binary")
+    def joined(ids: pa.Array) -> pa.Array:
+        tokens = pa.array(vocabulary.tokens, pa.binary())
+        found = [join(batch, tokens) for batch in _batches(ids, ids.offsets.to_numpy(), BATCH_BYTES // 4)]
+        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
+
     return F.when(ids.isNotNull(), joined(_no_null(ids)))
 
 
