@@ -164,6 +164,12 @@ def _batches(rows: pa.Array, offsets: np.ndarray, most: int) -> list[pa.Array]:
     return [rows.slice(a, b - a) for a, b in zip(starts, [*starts[1:], len(rows)])]
 
 
+def _encoded(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    encoder, texts = _encoder(vocabulary), texts.cast(pa.binary())
+    found = [encoder.encode(batch) for batch in _batches(texts, _bytes_of(texts)[1], BATCH_BYTES)]
+    return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token numbers of ``text``; none for an empty or null text.
 
@@ -172,10 +178,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def numbers(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(vocabulary)
-        texts = texts.cast(pa.binary())
-        found = [encoder.encode(batch) for batch in _batches(texts, _bytes_of(texts)[1], BATCH_BYTES)]
-        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+        return _encoded(texts, vocabulary)
 
     return numbers(F.coalesce(text, F.lit("")).cast("binary"))
 
@@ -195,29 +198,41 @@ def _token_bytes(ids: pa.Array, tokens: pa.Array) -> tuple[pa.Array, np.ndarray,
     return found.fill_null(b""), offsets, np.diff(unknown[offsets]) == 0
 
 
+def _decoded(ids: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    tokens, out = pa.array(vocabulary.tokens, pa.binary()), [pa.array([], pa.binary())]
+    for batch in _batches(ids, ids.offsets.to_numpy(), BATCH_BYTES // 4):
+        found, offsets, known = _token_bytes(batch, tokens)
+        data, starts = _bytes_of(found)
+        at = starts[offsets].astype(np.int32)
+        rows = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(at), pa.py_buffer(data)])
+        out.append(pc.if_else(pa.array(known), rows, None))
+    return pa.concat_arrays(out)
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that ``ids`` stand for.
 
     Null for null ``ids`` and where a number is null or not in the vocabulary.
     """
 
-    def join(ids: pa.Array, tokens: pa.Array) -> pa.Array:
-        found, offsets, known = _token_bytes(ids, tokens)
-        data, starts = _bytes_of(found)
-        rows = pa.Array.from_buffers(
-            pa.binary(), len(ids), [None, pa.py_buffer(starts[offsets].astype(np.int32)), pa.py_buffer(data)]
-        )
-        return pc.if_else(pa.array(known), rows, None)
-
     @F.arrow_udf("binary")
     def joined(ids: pa.Array) -> pa.Array:
-        tokens = pa.array(vocabulary.tokens, pa.binary())
-        found = [join(batch, tokens) for batch in _batches(ids, ids.offsets.to_numpy(), BATCH_BYTES // 4)]
-        return pa.concat_arrays(found) if found else pa.array([], pa.binary())
+        return _decoded(ids, vocabulary)
 
     return F.when(ids.isNotNull(), joined(_no_null(ids)))
 
 
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """``ids`` as ``encode`` gives them and ``decoded`` as ``decode`` then does, in one Python worker."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary)], ["ids", "decoded"])
+
+    return both(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def token_starts(ids: Column, vocabulary: Vocabulary) -> Column:
     """The character of the text, from 0, at which each token begins.
 

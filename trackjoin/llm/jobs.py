@@ -130,11 +130,11 @@ def tokenize_documents(spark: SparkSession, folder: str, vocabulary: str | None
     words = byte_bpe.read_vocabulary(
         vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     )
-    ids = F.col("ids")
-    encoded = read_table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), words).alias("ids"))
-    return encoded.select(
+    rows = read_table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), words).alias("_t"))
+    ids = F.col("_t.ids")
+    return rows.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, words), 256).alias("decoded_sha256"),
+        F.sha2("_t.decoded", 256).alias("decoded_sha256"),
     )
