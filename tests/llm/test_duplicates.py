@@ -72,7 +72,8 @@ def _removed(texts, length=100):
             if part in seen:
                 gone[at : at + length] = b"\1" * length
             seen.add(part)
-        out.append((len(data), sum(gone), bytes(b for b, g in zip(data, gone) if not g)))
+        spans = sum(g > before for g, before in zip(gone, b"\0" + gone))
+        out.append((len(data), sum(gone), spans, bytes(b for b, g in zip(data, gone) if not g)))
     return out
 
 
@@ -84,7 +85,7 @@ def test_repeated_text_is_removed_exactly(spark, tmp_path):
     got = repeats.remove_repeats(spark.read.parquet(str(tmp_path / "docs"))).collect()
     order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
     want = [(i, *x) for (i, _, _), x in zip(order, _removed([t for _, t, _ in order]))]
-    assert sorted(map(str, want)) == sorted(str((r[0], r[1], r[2], bytes(r[4]))) for r in got)
+    assert sorted(map(str, want)) == sorted(str((r[0], r[1], r[2], r[3], bytes(r[4]))) for r in got)
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 

@@ -4,10 +4,11 @@ Exchange clustering puts words into classes so that classes predict each other
 well. The probability of a word is that of its class after the class of the word
 before it, times that of the word within its class.
 
-The commonest words are clustered by exchange against all others of them; every
-other word then joins the class it gains most in, given the frequent words that
-it follows. Words seen once form one class with words never seen, so what
-follows a class tells how likely something new is there.
+The commonest words are exchanged one by one, each against all others of them.
+Every other word that occurs more than once takes part in rounds in which all
+words move at once to the class they gain most in, given the frequent words that
+they follow. Words seen once form one class with words never seen, so what follows
+a class tells how likely something new is there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,10 @@ from trackjoin.llm.common import stored
 
 #: No word holds white space, so this cannot be one.
 END = b"\n"
+#: Words that a task counts in memory before it passes them on or drops the rarest.
 _MOST_WORDS = 200_000
+#: Bytes of text that are scored together.
+_BLOCK_BYTES = 16 << 20
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -92,27 +98,57 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[list[
             yield tokens(text.as_py())
 
 
-def _frequent(texts: DataFrame, most: int) -> list[bytes]:
-    """END and then the commonest words, from the commonest of each task."""
+def _counted(texts: DataFrame, wanted: set[bytes]) -> Counter[bytes]:
+    """How often each of the ``wanted`` words occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
         for words in _texts(batches):
-            found.update(words)
-            if len(found) > _MOST_WORDS * 4:
-                found = Counter(dict(found.most_common(_MOST_WORDS)))
-        top = found.most_common(4 * most)
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
-
-    rows = (
-        texts.mapInArrow(count, "word binary, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(most)
-        .collect()
-    )
-    return [END, *(w for r in rows if (w := bytes(r["word"])) != END)]
+            found.update(filter(wanted.__contains__, words))
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    rows = texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    return Counter({bytes(r["word"]): r["n"] for r in rows})
+
+
+def _frequent(texts: DataFrame, most: int) -> list[bytes]:
+    """END and then the ``most`` commonest words, however the texts are split.
+
+    Every task lists its commonest words and tells how often any other word can
+    occur there. Listed words are then counted exactly. Should an unlisted word
+    still be able to be among the commonest, the lists grow.
+    """
+
+    def listed(length: int) -> DataFrame:
+        room = max(length, _MOST_WORDS)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found: Counter[bytes] = Counter()
+            missed = 0
+            for words in _texts(batches):
+                found.update(words)
+                if len(found) > room * 4:
+                    top = found.most_common(room + 1)
+                    missed += top.pop()[1]
+                    found = Counter(dict(top))
+            top = found.most_common(length + 1)
+            missed += top.pop()[1] if len(top) > length else 0
+            words, counts = [None, *(w for w, _ in top)], [missed, *(n for _, n in top)]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
+
+        return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+    length = 4 * most
+    while True:
+        lists = stored(listed(length))
+        missed = lists.filter("word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        named = lists.filter("word is not null")
+        least = named.orderBy(F.desc("n")).limit(most).agg(F.coalesce(F.min("n"), F.lit(0))).first()[0]
+        wanted = {bytes(r["word"]) for r in named.filter(F.col("n") + missed >= least).select("word").collect()}
+        top = sorted(_counted(texts, wanted).items(), key=lambda x: (-x[1], x[0]))[:most]
+        if not missed or (len(top) == most and top[-1][1] > missed):
+            return [END, *(w for w, _ in top if w != END)]
+        length *= 4
 
 
 def _pairs(texts: DataFrame, frequent: list[bytes]) -> np.ndarray:
@@ -140,12 +176,23 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def vocabulary(texts: DataFrame, frequent: list[bytes], classes: np.ndarray, gains: np.ndarray) -> DataFrame:
+def _gains(between: np.ndarray) -> np.ndarray:
+    """What an occurrence after class b (row) gains in class c, from how often c follows b."""
+    smooth = between + 0.1
+    gains = np.log(smooth / smooth.sum(0))
+    gains[:, 0] = -np.inf
+    return gains
+
+
+def vocabulary(
+    texts: DataFrame, frequent: list[bytes], classes: np.ndarray, between: np.ndarray, rounds: int = 4
+) -> DataFrame:
     """``word`` (its hash), ``n`` and ``class`` of every word in ``texts``.
 
-    ``gains[b, c]`` is what an occurrence after class b gains in class c.
+    ``classes`` are those of the ``frequent`` words, and ``between`` tells how often
+    they follow each other. The other words move at most ``rounds`` times.
     """
-    count, place = gains.shape[0], {w: i for i, w in enumerate(frequent)}
+    count, place = len(between), {w: i for i, w in enumerate(frequent)}
     known = dict(zip(_hashes(frequent).tolist(), classes.tolist()))
     rare = count
 
@@ -177,50 +224,84 @@ def vocabulary(texts: DataFrame, frequent: list[bytes], classes: np.ndarray, gai
         if parts:
             yield found()
 
-    @F.arrow_udf("int")
-    def best(word: pa.Array, n: pa.Array, after: pa.Array, times: pa.Array) -> pa.Array:
-        starts = after.offsets.to_numpy()[:-1] - after.offsets[0].as_py()
-        score = gains[after.flatten().to_numpy()] * times.flatten().to_numpy()[:, None]
-        chosen = np.add.reduceat(score, starts).argmax(1)
-        chosen[n.to_numpy() == 1] = rare
-        fixed = [known.get(w) for w in word.to_pylist()]
-        return pa.array([c if f is None else f for c, f in zip(chosen.tolist(), fixed)], pa.int32())
-
     # Tasks have counted their own words, so even the commonest has few rows.
-    return stored(
+    places = stored(
         texts.mapInArrow(contexts, "word long, after int, n long")
         .repartition("word")
         .groupBy("word", "after")
         .agg(F.sum("n").alias("n"))
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.collect_list(F.struct("after", "n")).alias("places"))
-        .select("word", "n", best("word", "n", "places.after", "places.n").alias("class"))
     )
 
+    def moved(gains: np.ndarray) -> DataFrame:
+        @F.arrow_udf("int")
+        def best(word: pa.Array, after: pa.Array, times: pa.Array) -> pa.Array:
+            starts = after.offsets.to_numpy()[:-1] - after.offsets[0].as_py()
+            score = gains[after.flatten().to_numpy()] * times.flatten().to_numpy()[:, None]
+            chosen = np.add.reduceat(score, starts).argmax(1) if len(starts) else np.zeros(0, int)
+            fixed = [known.get(w) for w in word.to_pylist()]
+            return pa.array([c if f is None else f for c, f in zip(chosen.tolist(), fixed)], pa.int32())
+
+        return places.filter("n > 1").withColumn("class", best("word", "places.after", "places.n"))
+
+    for _ in range(rounds - 1):
+        now = np.zeros_like(between)
+        pairs = moved(_gains(between)).select("class", F.explode("places").alias("p")).groupBy("p.after", "class")
+        for after, kind, n in pairs.agg(F.sum("p.n")).collect():
+            now[after, kind] = n
+        if (now == between).all():
+            break
+        between = now
+    # A frequent word keeps its class even if it occurs once.
+    single = F.lit(rare)
+    if frequent:
+        kept = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+        single = F.coalesce(F.try_element_at(kept, F.col("word")), single)
+    once = places.filter("n = 1").select("word", "n", single.cast("int").alias("class"))
+    return stored(moved(_gains(between)).select("word", "n", "class").union(once))
+
+
+def _in_blocks(documents: DataFrame) -> DataFrame:
+    """``documents`` stored with the number of their ``block``, about ``_BLOCK_BYTES`` of text."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = size + np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64))
+            size = int(ends[-1]) if len(ends) else size
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + ends // _BLOCK_BYTES)], [*batch.schema.names, "block"])
+
+    return stored(documents.mapInArrow(number, "doc_id long, held_out boolean, text binary, block long"))
+
 
 def _scored(documents: DataFrame, words: DataFrame, classes: int, base: tuple[int, int]) -> DataFrame:
     """Counts, base score and emission score of each document, and its class pairs.
 
-    A block, the documents of one partition, asks for the words it holds, and
-    meets their entries again; so no task needs the whole vocabulary.
+    A block of documents asks for the words it holds, and meets their entries
+    again; so no task needs the whole vocabulary.
     """
-    blocks = documents.select(
-        F.spark_partition_id().alias("block"), "doc_id", "held_out", F.col("text").cast("binary").alias("text")
-    )
     total, distinct = base
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        block = 0
+        block = None
+
+        def entries() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([block] * len(seen), pa.int64()), pa.array(_hashes(list(seen)))], ["block", "word"])
+
         for batch in batches:
-            if batch.num_rows:
-                block = batch.column(0)[0].as_py()
-            for text in batch.column(1):
+            for of, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if of != block:
+                    if seen:
+                        yield entries()
+                    seen, block = set(), of
                 seen.update(tokens(text.as_py()))
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([block] * len(seen), pa.int32()), pa.array(_hashes(list(seen)))], ["block", "word"])
+            yield entries()
 
-    entries = blocks.select("block", "text").mapInArrow(ask, "block int, word long").join(words, "word")
+    # A block read in two parts may ask twice.
+    entries = documents.select("block", "text").mapInArrow(ask, "block long, word long").distinct().join(words, "word")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         hashes, n, kind, emit = (known.column(c).to_numpy() for c in ("word", "n", "class", "emit"))
@@ -258,7 +339,7 @@ def _scored(documents: DataFrame, words: DataFrame, classes: int, base: tuple[in
     emit = F.log10(F.col("n") / in_class) + F.when(F.col("class") == classes, float(np.log10(1 - new))).otherwise(0.0)
     entries = entries.withColumn("emit", emit)
     return stored(
-        blocks.groupBy("block")
+        documents.groupBy("block")
         .cogroup(entries.groupBy("block"))
         .applyInArrow(
             score,
@@ -268,6 +349,15 @@ def _scored(documents: DataFrame, words: DataFrame, classes: int, base: tuple[in
     )
 
 
+def learn(texts: DataFrame, classes: int, frequent: int) -> DataFrame:
+    """The ``vocabulary`` of ``texts``; class number ``classes`` holds words seen once."""
+    top = _frequent(texts, frequent)
+    pairs = _pairs(texts, top)
+    of = exchange(pairs, classes)
+    member = np.eye(classes)[of]
+    return vocabulary(texts, top, of, member.T @ pairs @ member)
+
+
 def score(documents: DataFrame, classes: int = 16, frequent: int = 1000) -> DataFrame:
     """Log10 probability of every document under a model of those not held out.
 
@@ -275,16 +365,9 @@ def score(documents: DataFrame, classes: int = 16, frequent: int = 1000) -> Data
     add-one word frequencies) and score (by class n-grams). A null text is an
     empty one: a single end.
     """
-    documents = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-    texts = documents.filter("not held_out").select(F.col("text").cast("binary").alias("text"))
-    top = _frequent(texts, frequent)
-    pairs = _pairs(texts, top)
-    of = exchange(pairs, classes)
-    member = np.eye(classes)[of]
-    between = member.T @ pairs @ member + 0.1
-    gains = np.log(between / between.sum(0))
-    gains[:, 0] = -np.inf
-    words = vocabulary(texts, top, of, gains)
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    documents = _in_blocks(documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), text.alias("text")))
+    words = learn(documents.filter("not held_out").select("text"), classes, frequent)
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     scored = _scored(documents, words, classes, (total, distinct))
 

@@ -215,13 +215,15 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes left, of every document.
 
     Bytes are UTF-8. Documents are in order of doc_id, null last, and rows that
-    repeat an id in order of their place in ``documents``, which must be a
-    stored table, since its rows are read more than once. A null text is empty.
+    repeat an id in order of their place in ``documents``. A null text is empty.
     """
-    texts = documents.select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row"),
-        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"),
+    # Numbered once and stored: a later read may split the table differently.
+    texts = stored(
+        documents.select(
+            "doc_id",
+            F.monotonically_increasing_id().alias("row"),
+            F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"),
+        )
     )
     place = [F.col("doc_id").asc_nulls_last(), F.col("row"), F.col("start")]
     of_key, of_content = Window.partitionBy("key"), Window.partitionBy("key", "content").orderBy(*place)
