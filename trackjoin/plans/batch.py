@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.operators import copresence, passages, quality, sequences, trips, visits
+from trackjoin.operators import asof, copresence, layout, nearest, occupancy, overlaps, passages, quality, sequences, trips, visits
 from trackjoin.operators import zones as zone_ops
 from trackjoin.operators.spatial import join_within, locate, zone_ids, zone_index
 from trackjoin.operators.store import (
@@ -196,6 +196,24 @@ def zone_layer_summary(spark: SparkSession, folder: str) -> DataFrame:
     return zone_ops.zone_layer_summary(tables.zones(spark, folder))
 
 
+def nearest_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest zone of every fix in no zone, and how far away it is."""
+    return nearest.nearest_zone(
+        tables.fixes(spark, folder, cpu_heavy=True), tables.zones(spark, folder), _index(spark, folder)
+    )
+
+
+def overlapping_zones(spark: SparkSession, folder: str, min_area: float = 1e-9) -> DataFrame:
+    """Pairs of zones that cover common ground, with its size."""
+    return overlaps.overlapping_zones(tables.zones(spark, folder), min_area)
+
+
+def zone_peak_occupancy(spark: SparkSession, folder: str, max_gap: float = 300.0) -> DataFrame:
+    """Per zone, the most objects inside at the same moment, and when that was first so."""
+    ends = occupancy.stay_ends(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder), max_gap)
+    return occupancy.peak_occupancy(ends)
+
+
 # ---------------------------------------------------------- zone sequences
 
 
@@ -286,6 +304,11 @@ def match_rate_per_vehicle(spark: SparkSession, folder: str) -> DataFrame:
     return match_rate(tables.fixes(spark, folder), tables.fixes_b(spark, folder))
 
 
+def position_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every A fix with where B last saw the object by then."""
+    return asof.position_as_of(tables.fixes(spark, folder), tables.fixes_b(spark, folder))
+
+
 def identify_unlabelled_fixes(
     spark: SparkSession, folder: str, max_seconds: float = 1.0, max_metres: float = 50.0
 ) -> DataFrame:
@@ -401,6 +424,23 @@ def write_fixes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return rows_per_day(spark, path)
 
 
+def fixes_in_box(
+    spark: SparkSession,
+    folder: str,
+    west: float = 116.3,
+    south: float = 39.85,
+    east: float = 116.4,
+    north: float = 39.95,
+    start: str = DEFAULT_START,
+    end: str = "2024-03-12 00:00:00",
+) -> DataFrame:
+    """Store all fixes by place and time, then read those of one window from few files."""
+    parse_bound(start), parse_bound(end)
+    path = work_path(spark, "fixes_by_place")
+    layout.write_by_place(tables.fixes(spark, folder), path)
+    return layout.read_box(spark, path, west, south, east, north, start, end)
+
+
 def upsert_track_store(spark: SparkSession, folder: str) -> DataFrame:
     """Store built from A, with B merged in by (id, ts); merged twice to show
     the merge is idempotent."""

@@ -505,3 +505,84 @@ trips AS (
 SELECT id, start_ts, end_ts, instants, metres, coalesce(a.ids, []) AS from_zones, coalesce(b.ids, []) AS to_zones
 FROM trips LEFT JOIN zs a ON a.lon = x1 AND a.lat = y1 LEFT JOIN zs b ON b.lon = x2 AND b.lat = y2
 """
+
+_DEGREE_M = "(6371008.8 * pi() / 180)"
+
+# Per position in no zone: the distance to every edge of every zone. Zones at the
+# least distance are listed, as any of them may be named.
+CLOSEST_ZONES = _with_containment(
+    _FIX_POSITIONS,
+    f"""
+outside AS (
+  SELECT DISTINCT lon, lat, cos(radians(lat)) * {_DEGREE_M} AS kx, {_DEGREE_M} AS ky FROM fixes
+  WHERE {_VALID.format("fixes")} AND NOT EXISTS (SELECT 1 FROM inside i WHERE i.lon = fixes.lon AND i.lat = fixes.lat)
+)""",
+    """
+flat AS (
+  SELECT lon, lat, zone_id, (x1 - lon) * kx AS ax, (y1 - lat) * ky AS ay, (x2 - x1) * kx AS dx, (y2 - y1) * ky AS dy
+  FROM outside CROSS JOIN ze WHERE x1 <> x2 OR y1 <> y2
+)""",
+    """
+along AS (SELECT *, least(greatest(-(ax * dx + ay * dy) / (dx * dx + dy * dy), 0), 1) AS t FROM flat)""",
+    """
+away AS (
+  SELECT lon, lat, zone_id, min(sqrt((ax + t * dx) ** 2 + (ay + t * dy) ** 2)) AS metres FROM along GROUP BY ALL
+)""",
+    """
+least_away AS (SELECT lon, lat, min(metres) AS metres FROM away GROUP BY ALL)""",
+) + """
+SELECT f.id, f.ts, f.lon, f.lat, any_value(l.metres) AS metres, list(DISTINCT a.zone_id) AS zones
+FROM (SELECT row_number() OVER () AS r, * FROM fixes) f
+JOIN least_away l ON f.lon = l.lon AND f.lat = l.lat
+JOIN away a ON a.lon = l.lon AND a.lat = l.lat AND a.metres <= l.metres + 1e-6
+GROUP BY f.r, f.id, f.ts, f.lon, f.lat
+"""
+
+LAST_SEEN_BY_B = f"""
+WITH b AS (
+  SELECT id, ts, min(lon) AS lon, min(lat) AS lat FROM fixes_b
+  WHERE id IS NOT NULL AND ts IS NOT NULL AND {_VALID.format("fixes_b")}
+  GROUP BY id, ts HAVING min(lon) = max(lon) AND min(lat) = max(lat)
+),
+spans AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS until FROM b)
+SELECT f.id, f.ts, f.lon, f.lat, s.ts AS b_ts, s.lon AS b_lon, s.lat AS b_lat
+FROM fixes f LEFT JOIN spans s ON f.id = s.id AND f.ts >= s.ts AND (s.until IS NULL OR f.ts < s.until)
+"""
+
+FIXES_IN_DEFAULT_BOX = """
+SELECT id, ts, lon, lat FROM fixes
+WHERE lon BETWEEN 116.3 AND 116.4 AND lat BETWEEN 39.85 AND 39.95
+  AND ts BETWEEN TIMESTAMPTZ '2024-03-10 00:00:00+00' AND TIMESTAMPTZ '2024-03-12 00:00:00+00'
+"""
+
+PEAK_OCCUPANCY = _with_containment(
+    _FIX_POSITIONS,
+    """
+instants AS (
+  SELECT id, ts, lag(ts) OVER w AS before, lead(ts) OVER w AS after
+  FROM (SELECT DISTINCT id, ts FROM fixes WHERE id <> 0 AND ts IS NOT NULL) WINDOW w AS (PARTITION BY id ORDER BY ts)
+)""",
+    """
+there AS (
+  SELECT DISTINCT f.id, f.ts, i.zone_id FROM fixes f JOIN inside i ON f.lon = i.lon AND f.lat = i.lat
+  WHERE f.id <> 0 AND f.ts IS NOT NULL
+)""",
+    """
+steps AS (
+  SELECT t.zone_id, t.ts,
+    (p.id IS NULL OR epoch_us(t.ts) - epoch_us(n.before) > 300000000)::INT AS came,
+    (q.id IS NULL OR epoch_us(n.after) - epoch_us(t.ts) > 300000000)::INT AS gone
+  FROM there t JOIN instants n ON t.id = n.id AND t.ts = n.ts
+  LEFT JOIN there p ON p.id = t.id AND p.zone_id = t.zone_id AND p.ts = n.before
+  LEFT JOIN there q ON q.id = t.id AND q.zone_id = t.zone_id AND q.ts = n.after
+)""",
+    """
+moments AS (SELECT zone_id, ts, sum(came) AS came, sum(gone) AS gone FROM steps GROUP BY ALL)""",
+    """
+counts AS (
+  SELECT zone_id, ts, gone + sum(came - gone) OVER (PARTITION BY zone_id ORDER BY ts) AS vehicles FROM moments
+)""",
+) + """
+SELECT zone_id, CAST(vehicles AS BIGINT) AS vehicles, ts AS peak_ts FROM counts
+QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY vehicles DESC, ts) = 1 AND vehicles > 0
+"""
