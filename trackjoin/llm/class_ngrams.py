@@ -300,8 +300,8 @@ def _scored(documents: DataFrame, words: DataFrame, classes: int, base: tuple[in
         if seen:
             yield entries()
 
-    # A block read in two parts may ask twice.
-    entries = documents.select("block", "text").mapInArrow(ask, "block long, word long").distinct().join(words, "word")
+    # A block read in two parts may ask twice, which does no harm.
+    entries = documents.select("block", "text").mapInArrow(ask, "block long, word long").join(words, "word")
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         hashes, n, kind, emit = (known.column(c).to_numpy() for c in ("word", "n", "class", "emit"))

@@ -225,6 +225,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"),
         )
     )
+    # With the filter, Spark sees that both joins below shuffle the same rows, and does it once.
+    texts = texts.filter("row is not null")
     place = [F.col("doc_id").asc_nulls_last(), F.col("row"), F.col("start")]
     of_key, of_content = Window.partitionBy("key"), Window.partitionBy("key", "content").orderBy(*place)
     filed = (
