@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from trackjoin.operators.temporal import count_in_intervals, join_time_range
+from trackjoin.operators.temporal import _spans, count_in_intervals, join_time_range
 
 
 def test_centuries_and_edges(spark):
@@ -23,3 +23,12 @@ def test_centuries_and_edges(spark):
         got = {tuple(r) for r in count_in_intervals(fixes, intervals, "id", broadcast_rows=limit).collect()}
         assert got == want
         assert pairs.where("interval_id = 1").count() == 502
+
+
+def test_short_intervals_list_only_their_own_hours(spark):
+    """Years of hourly fixes and many short intervals."""
+    times = spark.sql("select timestamp_micros(id * 3600000000) as ts from range(20000)")
+    intervals = spark.sql(
+        "select id, timestamp_micros(id * 7200000000 + 1) as a, timestamp_micros(id * 7200000000 + 3600000000) as b from range(3000)"
+    )
+    assert _spans(times, intervals, "ts", "a", "b", 3_600_000_000).count() == 6000

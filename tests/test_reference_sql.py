@@ -14,6 +14,9 @@ CASES = {
     "join_within": (batch.join_within_all, R.FIXES_IN_ZONES),
     "join_within_interval": (batch.join_within_interval, R.FIXES_IN_ZONES_DEFAULT_RANGE),
     "located_by_id": (batch.located_by_id, R.FIX_ZONE_IDS),
+    "located_by_time": (batch.located_by_time, R.FIX_ZONE_IDS),
+    "located_by_id_time": (batch.located_by_id_time, R.FIXES_IN_ZONES),
+    "cached_zones": (batch.cached_zones, "SELECT zone_id, rings, metadata FROM zones"),
     "first_located_rows": (batch.first_located_rows, R.FIRST_LOCATED_ROWS),
     "label_neighborhood": (batch.label_neighborhood, R.FIX_ZONE_NAMES),
     "fix_zone_membership": (batch.fix_zone_membership, R.ZONES_PER_FIX),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from trackjoin.functions.geometry import EARTH_RADIUS_M
 from trackjoin.operators.sequences import usable_instants
+from trackjoin.operators.trips import _calm_parts
 from trackjoin.plans import batch, tables
 
 
@@ -39,3 +40,14 @@ def test_stops(spark, sf0001):
     for r in rows:
         end, n, lon, lat = want[r[0], r[1]]
         assert (r[2], r[3]) == (end, n) and math.isclose(r[4], lon) and math.isclose(r[5], lat)
+
+
+def test_drives_are_cut_into_short_parts(spark):
+    """Two rests of ten minutes with an hour's drive between them, one instant a second."""
+    drive = "case when s < 600 then 0 when s < 4200 then s - 600 else 3600 end"
+    rows = spark.sql(
+        f"select 1L as id, 0L as run, s * 1000000 as at, 10 + 1e-4 * ({drive}) as lon, 50D as lat from (select id as s from range(4800))"
+    )
+    parts = [tuple(r) for r in _calm_parts(rows, 100.0, 300.0).groupBy("part").agg(F.min("at") / 1e6, F.max("at") / 1e6).collect()]
+    first, second = sorted(parts, key=lambda r: r[1])
+    assert first[1] == 0 and 600 <= first[2] < 1000 and 3800 < second[1] <= 4200 and second[2] == 4799

@@ -62,6 +62,22 @@ def _bounds(size: float, low_y: int) -> tuple[Column, Column]:
     return F.hypot(gap[0] * narrow, gap[1]), F.hypot(reach[0] * wide, reach[1])
 
 
+def _within_reach(pairs: DataFrame, size: float) -> DataFrame:
+    """``pairs`` of a cell (qx, qy) and an edge without edges closest to no position in the cell.
+
+    Seen from the cell's centre, a closest edge is farther than the best one by a
+    diagonal of the cell at most. Degrees of longitude differ in width within a
+    cell, which stretches distances by the ratio of its narrowest to its widest.
+    """
+    lon, lat = (F.col("qx") + 0.5) * size, (F.col("qy") + 0.5) * size
+    widths = [F.cos(F.radians(F.least(F.abs(lat) + away * size, F.lit(90.0)))) for away in (0.51, -0.51)]
+    stretch = F.coalesce(F.try_divide(widths[1], widths[0]), F.lit(float("inf")))
+    away = F.sqrt(_squared_m(F.struct("x1", "y1", "x2", "y2"), lon, lat))
+    best = F.min("_away").over(Window.partitionBy("qx", "qy"))
+    reach = (F.col("_best") + 2**0.5 * size * DEGREE_M) * stretch * stretch * (1 + 1e-9)
+    return pairs.withColumn("_away", away).withColumn("_best", best).where(F.col("_away") <= reach)
+
+
 def _candidates(places: DataFrame, edges: DataFrame, size: float) -> DataFrame:
     """For each cell (qx, qy) of ``places``, the edges that may be closest to a position in it."""
     both = places.select("qx", "qy").union(edges.select("cx", "cy"))
@@ -89,9 +105,9 @@ def _candidates(places: DataFrame, edges: DataFrame, size: float) -> DataFrame:
             .select(F.col("qx").alias("px"), F.col("qy").alias("py"), F.col("cx").alias("ox"), F.col("cy").alias("oy"))
         )
     kept = pairs.select((F.col("px") + x0).alias("qx"), (F.col("py") + y0).alias("qy"), (F.col("ox") + x0).alias("cx"), (F.col("oy") + y0).alias("cy"))
-    return kept.join(edges, ["cx", "cy"]).groupBy("qx", "qy").agg(
-        F.collect_set(F.struct("zone_id", "x1", "y1", "x2", "y2")).alias("edges")
-    )
+    edge = ["zone_id", "x1", "y1", "x2", "y2"]
+    found = kept.join(edges, ["cx", "cy"]).select("qx", "qy", *edge).distinct()
+    return _within_reach(found, size).groupBy("qx", "qy").agg(F.collect_list(F.struct(*edge)).alias("edges"))
 
 
 def _squared_m(e: Column, lon: Column, lat: Column) -> Column:

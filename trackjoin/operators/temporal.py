@@ -63,17 +63,21 @@ def _spans(
 ) -> DataFrame:
     """Each usable interval once per time bucket ``__b`` that it touches.
 
-    Only buckets that occur in ``times`` count, so an interval over centuries
-    makes no more rows than the data has hours. Written to the checkpoint folder,
-    as it is counted and then joined.
+    An interval lists the buckets between its bounds, or picks those that occur
+    in ``times`` if they are fewer; so short intervals meet nothing of a long
+    history, and one over centuries makes no more rows than the data has hours.
+    Written to the checkpoint folder, as it is counted and then joined.
     """
     seen = times.agg(F.collect_set(_bucket(F.col(ts), width))).scalar()
     usable = intervals.where(
         F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
     )
-    touched = F.col("__b").between(_bucket(F.col(start), width), _bucket(F.col(end), width))
+    first, last = _bucket(F.col(start), width), _bucket(F.col(end), width)
+    touched = F.when(last - first < F.size("__seen"), F.sequence(first, last)).otherwise(
+        F.filter("__seen", lambda b: b.between(first, last))
+    )
     checkpoint_root(times.sparkSession)
-    return usable.withColumn("__b", F.explode(seen)).where(touched).checkpoint()
+    return usable.withColumn("__seen", seen).withColumn("__b", F.explode(touched)).drop("__seen").checkpoint()
 
 
 def _meet(left: DataFrame, spans: DataFrame, condition: Column | None, salts: int, broadcast_rows: int) -> DataFrame:
