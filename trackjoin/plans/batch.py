@@ -39,7 +39,7 @@ from trackjoin.operators.tracks import (
 from trackjoin.functions.timeparse import parse_bound
 from trackjoin.plans import pipelines, tables
 from trackjoin.session import checkpoint_root, work_path
-from trackjoin.sources.point_text import ingest_point_lines as _ingest, join_point_pairs as _pairs, points_xy
+from trackjoin.sources.point_text import ingest_point_lines as _ingest, join_point_pairs as _pairs, store_points
 
 DEFAULT_START = "2024-03-10 00:00:00"
 DEFAULT_END = "2024-03-20 00:00:00"
@@ -470,14 +470,12 @@ def point_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scan_points(spark: SparkSession, folder: str, layout: str, text_id: bool) -> DataFrame:
-    points, rejects = points_xy(tables.point_lines(spark, folder), layout, text_id=text_id)
-    rejects.write.parquet(work_path(spark, f"{layout}_rejects"))
-    return points
+    return store_points(tables.point_lines(spark, folder), work_path(spark, f"{layout}_points"), layout, text_id)[0]
 
 
 def scan_points_xy(spark: SparkSession, folder: str) -> DataFrame:
     """Lon-first point text as text id, time and point; malformed lines are
-    written to a quarantine table with their path and line number."""
+    stored beside them with their path and line number."""
     return _scan_points(spark, folder, "lonlat", text_id=True)
 
 

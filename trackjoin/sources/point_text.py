@@ -94,21 +94,41 @@ def ingest_point_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def _tagged_points(lines: DataFrame, layout: str, text_id: bool) -> DataFrame:
+    """Every line of one layout as a point fix, ``accepted`` or not."""
+    parsed = parse_point_lines(lines.where(layout_of(F.col("path")) == layout))
+    return parsed.select(
+        "path",
+        "line_no",
+        F.col("id_text" if text_id else "id").alias("id"),
+        "ts",
+        make_point("lon", "lat").alias("point"),
+        "line",
+        F.coalesce(F.col("parsed" if text_id else "well_formed"), F.lit(False)).alias("accepted"),
+    )
+
+
+_POINT, _REJECT = ["path", "line_no", "id", "ts", "point"], ["path", "line_no", "line"]
+
+
 def points_xy(lines: DataFrame, layout: str = "lonlat", text_id: bool = True) -> tuple[DataFrame, DataFrame]:
     """Point fixes from one layout's lines: ``path, line_no, id, ts, point``.
 
     With ``text_id`` the id is field 1 trimmed, kept as text, and any id is
     accepted; otherwise it must be a 64-bit integer. Returns (points, rejects).
     """
-    subset = lines.where(layout_of(F.col("path")) == layout)
-    parsed = parse_point_lines(subset)
-    ok = F.col("parsed") if text_id else F.col("well_formed")
-    idc = F.col("id_text") if text_id else F.col("id")
-    points = parsed.where(ok).select(
-        "path", "line_no", idc.alias("id"), "ts", make_point("lon", "lat").alias("point")
-    )
-    rejects = parsed.where(~ok).select("path", "line_no", "line")
-    return points, rejects
+    tagged = _tagged_points(lines, layout, text_id)
+    return tagged.where("accepted").select(*_POINT), tagged.where("not accepted").select(*_REJECT)
+
+
+def store_points(lines: DataFrame, path: str, layout: str = "lonlat", text_id: bool = True) -> tuple[DataFrame, DataFrame]:
+    """As :func:`points_xy`, with both results stored under ``path`` by parsing each line once."""
+    tagged = _tagged_points(lines, layout, text_id)
+    tagged = tagged.withColumn("line", F.when(~F.col("accepted"), F.col("line")))
+    kinds = tagged.drop("accepted").schema
+    tagged.withColumn("accepted", F.col("accepted").cast("int")).write.partitionBy("accepted").parquet(path)
+    stored = lines.sparkSession.read.schema(kinds.add("accepted", "integer")).parquet(path)
+    return stored.where("accepted = 1").select(*_POINT), stored.where("accepted = 0").select(*_REJECT)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
