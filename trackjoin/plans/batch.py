@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.operators import asof, copresence, layout, nearest, occupancy, overlaps, passages, quality, sequences, trips, visits
+from trackjoin.operators import asof, copresence, layout, nearest, occupancy, overlaps, passages, quality, routes, sequences, trips, visits
 from trackjoin.operators import zones as zone_ops
 from trackjoin.operators.spatial import join_within, locate, zone_ids, zone_index
 from trackjoin.operators.store import (
@@ -232,6 +232,12 @@ def zone_pair_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return visits.zone_gaps(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
 
 
+def frequent_zone_routes(spark: SparkSession, folder: str, max_gap: float = 300.0, min_vehicles: int = 2) -> DataFrame:
+    """Routes, as zones entered one after another, that several objects travelled."""
+    steps = routes.entry_steps(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder), max_gap)
+    return routes.frequent_routes(steps, min_vehicles)
+
+
 def zone_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of zone-to-zone moves between consecutive instants."""
     return visits.zone_transitions(tables.fixes(spark, folder, cpu_heavy=True), _index(spark, folder))
