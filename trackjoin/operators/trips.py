@@ -114,26 +114,31 @@ def find_stops(
 
 
 def _calm_parts(rows: DataFrame, max_metres: float, min_seconds: float) -> DataFrame:
-    """``rows`` without those that no stop can cover, and ``part``, the stretch between such.
+    """``rows`` that a stop can cover, with ``part``, the stretch between others.
 
     A stop covers at least one whole time slot of half ``min_seconds``, where all
     positions must lie close together. A slot in which the object moved, between
-    two others in which it did, thus holds no part of a stop.
+    two others in which it did, thus holds no part of a stop. Nor does a stretch
+    of less than ``min_seconds``.
     """
     slot = F.floor(F.col("at") / max(round(min_seconds * 5e5), 1))
     metre = 180 / (EARTH_RADIUS_M * np.pi)
     widest = (2 * max_metres + 1) * metre
     shrink = F.cos(F.radians(F.greatest(F.abs(F.min("lat")), F.abs(F.max("lat")))))
     moved = (F.max("lat") - F.min("lat") > widest) | ((F.max("lon") - F.min("lon")) * shrink > widest)
-    slots = rows.groupBy("id", "run", slot.alias("slot")).agg(moved.alias("moved"))
+    slots = rows.groupBy("id", "run", slot.alias("slot")).agg(
+        moved.alias("moved"), F.min("at").alias("first"), F.max("at").alias("last")
+    )
     track = Window.partitionBy("id", "run").orderBy("slot")
     beside = [
         (near("slot").over(track) == F.col("slot") + step) & near("moved").over(track) for near, step in ((F.lag, -1), (F.lead, 1))
     ]
     driving = F.coalesce(F.col("moved") & beside[0] & beside[1], F.lit(False))
     slots = slots.withColumn("driving", driving).withColumn("part", F.sum(F.col("driving").cast("int")).over(track))
-    calm = slots.where("not driving").select("id", "run", "slot", "part")
-    return rows.withColumn("slot", slot).join(calm, ["id", "run", "slot"]).drop("slot")
+    stretch = Window.partitionBy("id", "run", "part")
+    took = F.max("last").over(stretch) - F.min("first").over(stretch)
+    calm = slots.where("not driving").withColumn("took", took).where(F.col("took") >= round(min_seconds * 1e6))
+    return rows.withColumn("slot", slot).join(calm.select("id", "run", "slot", "part"), ["id", "run", "slot"]).drop("slot")
 
 
 def stops(fixes: DataFrame, max_metres: float = 100.0, min_seconds: float = 300.0) -> DataFrame:
@@ -159,13 +164,8 @@ def stops(fixes: DataFrame, max_metres: float = 100.0, min_seconds: float = 300.
         ]
         return pd.DataFrame(found, columns=["id", "start", "end", "instants", "lon", "lat"])
 
-    # A run too short in time holds no stop and need not reach Python.
-    long_enough = rows.groupBy("id", "run", "part").agg((F.max("at") - F.min("at")).alias("took")).where(
-        F.col("took") >= round(min_seconds * 1e6)
-    )
     return (
-        rows.join(long_enough.drop("took"), ["id", "run", "part"])
-        .groupBy("id", "run", "part")
+        rows.groupBy("id", "run", "part")
         .applyInPandas(search, "id long, start long, end long, instants long, lon double, lat double")
         .select(
             "id", F.timestamp_micros("start").alias("start_ts"), F.timestamp_micros("end").alias("end_ts"),
