@@ -549,6 +549,26 @@ SELECT f.id, f.ts, f.lon, f.lat, s.ts AS b_ts, s.lon AS b_lon, s.lat AS b_lat
 FROM fixes f LEFT JOIN spans s ON f.id = s.id AND f.ts >= s.ts AND (s.until IS NULL OR f.ts < s.until)
 """
 
+CLOSEST_OBJECTS = f"""
+WITH u AS (
+  SELECT id, ts, min(lon) AS lon, min(lat) AS lat FROM fixes
+  WHERE id <> 0 AND ts IS NOT NULL AND {_VALID.format("fixes")}
+  GROUP BY id, ts HAVING min(lon) = max(lon) AND min(lat) = max(lat)
+),
+spans AS (
+  SELECT *, least(ts + INTERVAL 300 SECOND + INTERVAL 1 MICROSECOND, lead(ts) OVER (PARTITION BY id ORDER BY ts)) AS until
+  FROM u
+),
+pairs AS (
+  SELECT u.id, u.ts, s.id AS other_id,
+    2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(s.lat - u.lat) / 2), 2)
+      + cos(radians(u.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - u.lon) / 2), 2)))) AS metres
+  FROM u JOIN spans s ON u.ts >= s.ts AND u.ts < s.until AND u.id <> s.id
+)
+SELECT id, ts, row_number() OVER (PARTITION BY id, ts ORDER BY metres, other_id) AS rank, other_id, metres
+FROM pairs QUALIFY rank <= 3
+"""
+
 FIXES_IN_DEFAULT_BOX = """
 SELECT id, ts, lon, lat FROM fixes
 WHERE lon BETWEEN 116.3 AND 116.4 AND lat BETWEEN 39.85 AND 39.95
