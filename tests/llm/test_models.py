@@ -1,6 +1,7 @@
 """Learnt operators: gradients, held-out results, brute-force searches."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -35,6 +36,25 @@ def test_attention_gradients():
         model.w[name][place] = before
 
 
+def test_passages_of_texts_read_in_blocks():
+    texts = ["word " * 900, "w" * 3000, " \n" * 700, "a", "", "Ends inside a word. " * 77, "\u00e9\u4e2d, 1" * 400]
+    for text in (t.encode() for t in texts):
+        whole = quality.encode(text, 1 << 20)
+        assert whole.shape == (max(-(-len(text) // quality.PASSAGE), 1), quality.FEATURES)
+        assert np.array_equal(whole, quality.encode(text, quality.PASSAGE))
+    repeated = quality.encode(b"again " * 2000, quality.PASSAGE)
+    assert repeated[1:-1, -3].min() == 1  # every word equals the sixth before it
+
+
+def test_memory_for_a_very_long_text():
+    text = b"A sentence of a very long text. " * 200_000
+    tracemalloc.start()
+    quality.AttentionModel().score(text)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 16 * len(text)
+
+
 def test_quality_on_held_out_documents(spark, folder):
     labels = read_table(spark, folder, "labels")
     scored = quality.score_documents(read_table(spark, folder, "documents"), labels)

@@ -32,30 +32,47 @@ def _kind_table() -> np.ndarray:
 _KIND = _kind_table()
 
 
-def encode(text: bytes | None) -> np.ndarray:
-    """One row of features per passage of ``PASSAGE`` bytes; the last may be shorter."""
+def encode(text: bytes | None, block: int = 512 * PASSAGE) -> np.ndarray:
+    """One row of features per passage of ``PASSAGE`` bytes; the last may be shorter.
+
+    Bytes are read in blocks of whole passages, so that a very long text needs only
+    a few times its own size in memory. ``block`` does not change the features.
+    """
     data = np.frombuffer(text or b" ", np.uint8)
-    kind = _KIND[data]
     passages = -(-len(data) // PASSAGE)
     out = np.zeros((passages, FEATURES), np.float32)
-    at = np.arange(len(data)) // PASSAGE
-    pairs = kind[:-1] * _KINDS + kind[1:]
-    counts = np.bincount(at[1:] * _KINDS**2 + pairs, minlength=passages * _KINDS**2)
-    sizes = np.bincount(at, minlength=passages)[:, None]
-    out[:, : _KINDS**2] = np.sqrt(counts.reshape(passages, -1) / sizes)
-    begins = (kind > 1) & np.concatenate(([True], kind[:-1] <= 1))
-    starts = np.flatnonzero(begins)
-    if len(starts):
+    sizes = np.minimum(len(data) - PASSAGE * np.arange(passages), PASSAGE)
+    words, of = [], []
+    last_kind, open_for = 0, 0
+    for begin in range(0, len(data), block):
+        part = data[begin : begin + block]
+        kind = _KIND[part]
+        before = np.concatenate(([last_kind], kind[:-1]))
+        at = np.arange(len(part)) // PASSAGE
+        here = slice(begin // PASSAGE, begin // PASSAGE + at[-1] + 1)
+        # The first byte of a text follows no other.
+        follows = (at * _KINDS**2 + before * _KINDS + kind)[0 if begin else 1 :]
+        counts = np.bincount(follows, minlength=(at[-1] + 1) * _KINDS**2).reshape(-1, _KINDS**2)
+        out[here, : _KINDS**2] = np.sqrt(counts / sizes[here, None])
+
+        begins = (kind > 1) & (before <= 1)
+        starts = np.flatnonzero(begins)
+        place = np.arange(len(part)) - np.concatenate(([-open_for], starts))[np.cumsum(begins)]
         # Equal words have equal sums, which is all that repetition needs.
-        place = np.arange(len(data)) - starts[np.maximum(np.cumsum(begins) - 1, 0)]
-        letters = np.where(kind > 1, (data.astype(np.int64) + 7) * (place * place + 31 * place + 1009), 0)
-        words = np.add.reduceat(letters, starts)
-        of = at[starts]
+        letters = np.where(kind > 1, (part.astype(np.int64) + 7) * (place * place + 31 * place + 1009), 0)
+        if words:
+            words[-1][-1] += letters[: starts[0] if len(starts) else None].sum()
+        if len(starts):
+            words.append(np.add.reduceat(letters, starts))
+            of.append(at[starts] + here.start)
+        last_kind, open_for = kind[-1], place[-1] + 1
+    if words:
+        words, of = np.concatenate(words), np.concatenate(of)
         total = np.maximum(np.bincount(of, minlength=passages), 1)
         for n, lag in enumerate(_LAGS):
             again = np.bincount(of[lag:], weights=words[lag:] == words[:-lag], minlength=passages)
             out[:, _KINDS**2 + n] = again / total
-        out[:, -2] = sizes[:, 0] / total / 16
+        out[:, -2] = sizes / total / 16
     out[:, -1] = 1
     return out
 
