@@ -21,7 +21,7 @@ from trackjoin.operators.spatial import ZoneIndex, locate, zone_ids
 from trackjoin.session import checkpoint_root
 
 
-def _runs(instants: DataFrame, joined) -> DataFrame:
+def track_runs(instants: DataFrame, joined) -> DataFrame:
     """Instants with ``metres`` from the one before and ``run``, the first instant of their run.
 
     ``joined`` tells from the previous row, the metres and the seconds whether an
@@ -65,7 +65,7 @@ def trips(fixes: DataFrame, index: ZoneIndex, max_gap: float = 300.0) -> DataFra
     Returns ``id, start_ts, end_ts, instants, metres`` (along the positions) and
     the ascending ids of the zones around the first and the last position.
     """
-    runs = _runs(usable_instants(fixes), lambda metres, seconds: seconds <= max_gap)
+    runs = track_runs(usable_instants(fixes), lambda metres, seconds: seconds <= max_gap)
     position = F.struct("lon", "lat")
     whole = runs.groupBy("id", F.col("run").alias("start_ts")).agg(
         F.max("ts").alias("end_ts"),
@@ -151,7 +151,7 @@ def stops(fixes: DataFrame, max_metres: float = 100.0, min_seconds: float = 300.
     and the mean position.
     """
     apart = 2 * max_metres + 1
-    runs = _runs(usable_instants(fixes), lambda metres, seconds: metres <= apart)
+    runs = track_runs(usable_instants(fixes), lambda metres, seconds: metres <= apart)
     rows = runs.select("id", "run", F.unix_micros("ts").alias("at"), "lon", "lat")
     rows = _calm_parts(rows, max_metres, min_seconds)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.operators import asof, companions, copresence, layout, nearest, occupancy, overlaps, passages, quality, routes, sequences, trips, visits
+from trackjoin.operators import asof, companions, copresence, layout, nearest, occupancy, overlaps, passages, quality, routes, sequences, similarity, trips, visits
 from trackjoin.operators import zones as zone_ops
 from trackjoin.operators.spatial import join_within, locate, zone_ids, zone_index
 from trackjoin.operators.store import (
@@ -366,6 +366,14 @@ def vehicle_trips(spark: SparkSession, folder: str, max_gap: float = 300.0) -> D
     return trips.trips(tables.fixes(spark, folder), _index(spark, folder), max_gap)
 
 
+def similar_tracks(
+    spark: SparkSession, folder: str, max_gap: float = 300.0, min_instants: int = 10, max_metres: float = 200.0
+) -> DataFrame:
+    """Journeys of A and B that followed the same route, whatever their ids and times."""
+    a, b = tables.fixes(spark, folder), tables.fixes_b(spark, folder)
+    return similarity.similar_tracks(a, b, max_gap, min_instants, max_metres)
+
+
 def vehicle_stops(
     spark: SparkSession, folder: str, max_metres: float = 100.0, min_seconds: float = 300.0
 ) -> DataFrame:
