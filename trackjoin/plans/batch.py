@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackjoin.operators import asof, companions, copresence, layout, nearest, occupancy, overlaps, passages, quality, routes, sequences, similarity, trips, visits
+from trackjoin.operators import asof, companions, copresence, fusion, layout, nearest, occupancy, overlaps, passages, quality, routes, sequences, similarity, trips, visits
 from trackjoin.operators import zones as zone_ops
 from trackjoin.operators.spatial import join_within, locate, zone_ids, zone_index
 from trackjoin.operators.store import (
@@ -315,6 +315,11 @@ def position_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return asof.position_as_of(tables.fixes(spark, folder), tables.fixes_b(spark, folder))
 
 
+def fused_tracks(spark: SparkSession, folder: str, max_offset: int = 5) -> DataFrame:
+    """One track per object from A and B, with the clock errors of B removed."""
+    return fusion.fused_tracks(tables.fixes(spark, folder), tables.fixes_b(spark, folder), max_offset)
+
+
 def nearest_objects(spark: SparkSession, folder: str, k: int = 3, max_age: float = 300.0) -> DataFrame:
     """The closest other objects of every object at each of its instants."""
     return companions.nearest_objects(tables.fixes(spark, folder), k, max_age)

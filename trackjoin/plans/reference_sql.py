@@ -549,20 +549,43 @@ SELECT f.id, f.ts, f.lon, f.lat, s.ts AS b_ts, s.lon AS b_lon, s.lat AS b_lat
 FROM fixes f LEFT JOIN spans s ON f.id = s.id AND f.ts >= s.ts AND (s.until IS NULL OR f.ts < s.until)
 """
 
-CLOSEST_OBJECTS = f"""
-WITH u AS (
-  SELECT id, ts, min(lon) AS lon, min(lat) AS lat FROM fixes
-  WHERE id <> 0 AND ts IS NOT NULL AND {_VALID.format("fixes")}
-  GROUP BY id, ts HAVING min(lon) = max(lon) AND min(lat) = max(lat)
+_USABLE = """SELECT id, ts, min(lon) AS lon, min(lat) AS lat FROM {0}
+  WHERE id IS NOT NULL AND ts IS NOT NULL AND """ + _VALID + """
+  GROUP BY id, ts HAVING min(lon) = max(lon) AND min(lat) = max(lat)"""
+
+FUSED_TRACKS = f"""
+WITH a AS ({_USABLE.format("fixes")}),
+b AS ({_USABLE.format("fixes_b")}),
+tried AS (SELECT id, d FROM (SELECT DISTINCT id FROM b), (SELECT unnest(range(-5, 6)) AS d)),
+points AS (
+  SELECT b.id, d, greatest(0, 100 - {_HAVERSINE.format(lon1='a.lon', lat1='a.lat', lon2='b.lon', lat2='b.lat')}) AS p
+  FROM b JOIN (SELECT unnest(range(-5, 6)) AS d) ON true JOIN a ON a.id = b.id AND a.ts = b.ts - to_seconds(d)
+),
+scores AS (
+  SELECT t.id, t.d, coalesce(sum(p), 0) AS score FROM tried t LEFT JOIN points p ON t.id = p.id AND t.d = p.d GROUP BY ALL
+),
+offsets AS (
+  SELECT id, d FROM (SELECT *, max(score) OVER (PARTITION BY id) AS best FROM scores) WHERE score >= best - 0.001
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY abs(d), d) = 1
 ),
+moved AS (SELECT b.id, b.ts - to_seconds(o.d) AS ts, lon, lat FROM b JOIN offsets o ON b.id = o.id)
+SELECT u.id, u.ts, u.lon, u.lat, u.source, CAST(o.d AS INTEGER) AS offset_seconds
+FROM (
+  SELECT coalesce(a.id, m.id) AS id, coalesce(a.ts, m.ts) AS ts, coalesce(m.lon, a.lon) AS lon, coalesce(m.lat, a.lat) AS lat,
+    CASE WHEN a.id IS NULL THEN 'b' WHEN m.id IS NULL THEN 'a' ELSE 'both' END AS source
+  FROM a FULL JOIN moved m ON a.id = m.id AND a.ts = m.ts
+) u LEFT JOIN offsets o ON u.id = o.id
+"""
+
+CLOSEST_OBJECTS = f"""
+WITH u AS (SELECT * FROM ({_USABLE.format("fixes")}) WHERE id <> 0),
 spans AS (
   SELECT *, least(ts + INTERVAL 300 SECOND + INTERVAL 1 MICROSECOND, lead(ts) OVER (PARTITION BY id ORDER BY ts)) AS until
   FROM u
 ),
 pairs AS (
   SELECT u.id, u.ts, s.id AS other_id,
-    2 * 6371008.8 * asin(sqrt(least(1, pow(sin(radians(s.lat - u.lat) / 2), 2)
-      + cos(radians(u.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - u.lon) / 2), 2)))) AS metres
+    {_HAVERSINE.format(lon1='u.lon', lat1='u.lat', lon2='s.lon', lat2='s.lat')} AS metres
   FROM u JOIN spans s ON u.ts >= s.ts AND u.ts < s.until AND u.id <> s.id
 )
 SELECT id, ts, row_number() OVER (PARTITION BY id, ts ORDER BY metres, other_id) AS rank, other_id, metres
