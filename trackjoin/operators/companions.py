@@ -90,13 +90,17 @@ def nearest_objects(fixes: DataFrame, k: int = 3, max_age: float = 300.0, slot_s
         .join(levels, ["id", "slot"], "left")
         .withColumn("grid", F.coalesce(F.least(F.col("level") + 1, F.lit(top)), F.lit(top)))
         .withColumn("radius", F.coalesce(diagonal, F.lit(2 * EARTH_RADIUS_M)))
-        .select(
-            "slot", "grid", "radius", F.struct("id", "since", "lon", "lat", "at").alias("own"),
-            F.explode(cubes_near(F.col("at"), F.col("radius"), side)).alias("cube"),
-        )
+        .select("slot", "grid", "radius", F.struct("id", "since", "lon", "lat", "at").alias("own"))
+        .checkpoint()
+    )
+    # Others enter only the grids that someone searches in their time slot.
+    grids = asking.groupBy("slot").agg(F.collect_set("grid").alias("grids"))
+    others = (
+        placed.join(grids, "slot")
+        .select("slot", F.struct("id", "since", "until", "lon", "lat", "at").alias("other"), F.explode("grids").alias("grid"))
+        .withColumn("cube", cube_of(F.col("other.at"), side))
     )
-    grids = F.explode(F.array(*[F.struct(F.lit(n).alias("grid"), cube_of(F.col("at"), SIDES[n]).alias("cube")) for n in range(1, top + 1)]))
-    others = placed.select("slot", F.struct("id", "since", "until", "lon", "lat", "at").alias("other"), grids.alias("in")).select("slot", "other", "in.*")
+    asking = asking.withColumn("cube", F.explode(cubes_near(F.col("own.at"), F.col("radius"), side)))
 
     own, other = F.col("own"), F.col("other")
     near = (
