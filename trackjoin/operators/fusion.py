@@ -58,12 +58,14 @@ def fused_tracks(fixes: DataFrame, others: DataFrame, max_offset: int = 5) -> Da
     ``offset_seconds``, null if ``others`` has no usable instant of it. Where both have a
     position, that of ``others`` counts.
     """
-    a, b = (usable_instants(table).select("id", "ts", "lon", "lat") for table in (fixes, others))
-    offsets = clock_offsets(a, b, max_offset)
+    a, b = (usable_instants(table) for table in (fixes, others))
+    # Offsets go to each object's time buckets, so that a busy object stays spread.
+    buckets = a.select("id", "__b").union(b.select("id", "__b")).distinct()
+    offsets = buckets.join(clock_offsets(a, b, max_offset), "id", "left")
     corrected = F.timestamp_micros(F.unix_micros("ts") - F.col("offset_seconds") * _SECOND)
     place = F.struct("lon", "lat")
-    first = a.join(offsets, "id", "left").select("id", "ts", "offset_seconds", place.alias("a"))
-    second = b.join(offsets, "id").select("id", corrected.alias("ts"), "offset_seconds", place.alias("b"))
+    first = a.join(offsets, ["id", "__b"]).select("id", "ts", "offset_seconds", place.alias("a"))
+    second = b.join(offsets, ["id", "__b"]).select("id", corrected.alias("ts"), "offset_seconds", place.alias("b"))
     # An instant has at most one row of each source, so max only picks the one that is there.
     both = first.unionByName(second, allowMissingColumns=True).groupBy("id", "ts")
     both = both.agg(F.max("offset_seconds").alias("offset_seconds"), F.max("a").alias("a"), F.max("b").alias("b"))
