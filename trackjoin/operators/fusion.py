@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackjoin.functions.geometry import haversine_m
 from trackjoin.operators.sequences import usable_instants
+from trackjoin.session import checkpoint_root
 
 #: Two positions at the same moment support an offset if they are closer than this.
 AGREE_METRES = 100.0
@@ -58,7 +59,8 @@ def fused_tracks(fixes: DataFrame, others: DataFrame, max_offset: int = 5) -> Da
     ``offset_seconds``, null if ``others`` has no usable instant of it. Where both have a
     position, that of ``others`` counts.
     """
-    a, b = (usable_instants(table) for table in (fixes, others))
+    checkpoint_root(fixes.sparkSession)
+    a, b = (usable_instants(table).checkpoint() for table in (fixes, others))
     # Offsets go to each object's time buckets, so that a busy object stays spread.
     buckets = a.select("id", "__b").union(b.select("id", "__b")).distinct()
     offsets = buckets.join(clock_offsets(a, b, max_offset), "id", "left")
