@@ -5,10 +5,11 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tests.compare import duck
-from trackjoin.operators.companions import nearest_objects
+from trackjoin.operators.companions import find_closest, nearest_objects
 from trackjoin.plans import batch
 from trackjoin.plans import reference_sql as R
 
@@ -77,3 +78,22 @@ def test_rows_that_tell_no_position(spark):
     at = START.timestamp()
     assert got == {(1, at): [(1, 2, 0.0), (2, 3, 0.0)], (2, at): [(1, 1, 0.0), (2, 3, 0.0)], (3, at): [(1, 1, 0.0), (2, 2, 0.0)]}
     assert nearest_objects(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_busy_moment_is_searched_by_place():
+    """A crowd, a wide region, both poles and the antimeridian, with many equal positions."""
+    rng = np.random.default_rng(3)
+    n, k = 900, 3
+    lon = np.concatenate([rng.normal(116.3, 0.002, 400), rng.uniform(100, 130, 300), rng.choice([-179.9999, 179.9999], 200)])
+    lat = np.concatenate([rng.normal(39.9, 0.002, 400), rng.uniform(20, 50, 300), rng.choice([-89.999, 0.0, 89.999], 200)])
+    ids, since = rng.permutation(n) // 2, rng.integers(0, 100, n)
+    until, asking = since + 50, np.flatnonzero(since >= 20)
+    got = {(own, rank): (ids[other], m) for part in find_closest(ids, since, until, lon, lat, asking, k) for own, rank, other, m in zip(*part)}
+    x, y = np.radians(lon), np.radians(lat)
+    for own in asking:
+        known = np.flatnonzero((ids != ids[own]) & (since <= since[own]) & (since[own] < until))
+        s = np.sin((y[known] - y[own]) / 2) ** 2 + np.cos(y[own]) * np.cos(y[known]) * np.sin((x[known] - x[own]) / 2) ** 2
+        away = 2 * 6371008.8 * np.arcsin(np.sqrt(np.clip(s, 0, 1)))
+        for rank, at in enumerate(np.lexsort((ids[known], away))[:k], 1):
+            assert got.pop((own, rank)) == (ids[known[at]], pytest.approx(away[at], abs=1e-6))
+    assert not got
