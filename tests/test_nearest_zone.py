@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.compare import duck
-from trackjoin.operators.nearest import nearest_zone
+from trackjoin.operators.nearest import fitting_cell, nearest_zone
 from trackjoin.operators.spatial import zone_index
 from trackjoin.plans import batch
 from trackjoin.plans import reference_sql as R
@@ -63,3 +63,14 @@ def test_layer_without_edges(spark):
     zones = spark.createDataFrame([], "zone_id long, rings array<array<struct<x: double, y: double>>>")
     fixes = spark.createDataFrame([(1, 5.0, 5.0)], "id long, lon double, lat double")
     assert [tuple(r) for r in nearest_zone(fixes, zones, zone_index(zones)).collect()] == [(1, 5.0, 5.0, None, None)]
+
+
+def test_crowded_layers_get_smaller_cells(spark):
+    def layer(n):
+        """``n`` by ``n`` squares on the same ground."""
+        squares = [(i * n + j, square(10 + i * 0.1 / n, 10 + j * 0.1 / n, 0.09 / n)) for i in range(n) for j in range(n)]
+        return spark.createDataFrame(squares, "zone_id long, rings array<array<struct<x: double, y: double>>>")
+
+    wide, narrow = fitting_cell(layer(20)), fitting_cell(layer(40))
+    assert wide / narrow == pytest.approx(2, rel=0.3)
+    assert fitting_cell(layer(1)) == 0.01

@@ -20,6 +20,9 @@ from trackjoin.session import checkpoint_root
 DEGREE_M = EARTH_RADIUS_M * 3.141592653589793 / 180
 # A cell is split into 8 by 8 cells of the next finer level.
 _BITS = 3
+#: The widest cells that are chosen, in degrees, and how many edges one should hold.
+WIDEST_CELL = 0.01
+EDGES_PER_CELL = 16
 
 
 def _cell(v: Column, size: float) -> Column:
@@ -49,6 +52,17 @@ def _edge_cells(zones: DataFrame, size: float) -> DataFrame:
     )
 
 
+def fitting_cell(zones: DataFrame) -> float:
+    """Cell size at which an edge shares its cell with about ``EDGES_PER_CELL`` others.
+
+    A layer with more zones on the same ground gets smaller cells, so a position
+    meets as many edges as before.
+    """
+    held = _edge_cells(zones, WIDEST_CELL).groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+    crowd = held.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+    return WIDEST_CELL * min(1.0, (EDGES_PER_CELL / max(crowd, 1.0)) ** 0.5)
+
+
 def _bounds(size: float, low_y: int) -> tuple[Column, Column]:
     """Least and greatest distance, in degrees of latitude, between a position in
     cell (qx, qy) and a point in cell (cx, cy), both of ``size``."""
@@ -106,6 +120,8 @@ def _candidates(places: DataFrame, edges: DataFrame, size: float) -> DataFrame:
         )
     kept = pairs.select((F.col("px") + x0).alias("qx"), (F.col("py") + y0).alias("qy"), (F.col("ox") + x0).alias("cx"), (F.col("oy") + y0).alias("cy"))
     edge = ["zone_id", "x1", "y1", "x2", "y2"]
+    # Few bytes become many rows here, so every core gets a share.
+    kept = kept.repartition(places.sparkSession.sparkContext.defaultParallelism)
     found = kept.join(edges, ["cx", "cy"]).select("qx", "qy", *edge).distinct()
     return _within_reach(found, size).groupBy("qx", "qy").agg(F.collect_list(F.struct(*edge)).alias("edges"))
 
@@ -124,15 +140,16 @@ def nearest_zone(
     fixes: DataFrame,
     zones: DataFrame,
     index: ZoneIndex,
-    cell_size: float = 0.01,
+    cell_size: float | None = None,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """For every fix with a valid position in no zone: the closest zone and its distance.
 
     Adds ``zone_id`` and ``metres`` (to the closest point of the zone's edges; both
     null for a layer without edges). ``cell_size``, in degrees, sets how finely edges
-    are told apart; results do not depend on it.
+    are told apart, by default as :func:`fitting_cell` says; results do not depend on it.
     """
+    cell_size = cell_size or fitting_cell(zones)
     checkpoint_root(fixes.sparkSession)
     valid = fixes.where(is_valid_position())
     x, y = _cell(F.col("lon"), cell_size), _cell(F.col("lat"), cell_size)
@@ -141,12 +158,15 @@ def nearest_zone(
     held = near.agg(F.coalesce(F.sum(F.size("edges") * 40 + 32), F.lit(0))).first()[0]
     near = F.broadcast(near) if held <= broadcast_bytes else near
     outside = locate(valid, index, out="__zones").where(F.size("__zones") == 0).drop("__zones")
-    lon, lat = F.col("lon"), F.col("lat")
-    closest = F.array_min(
-        F.transform("edges", lambda e: F.struct(_squared_m(e, lon, lat).alias("squared"), e["zone_id"].alias("zone_id")))
+    # Edges as rows, not as an array per fix: their distances then run as generated code.
+    pairs = (
+        outside.withColumn("__row", F.monotonically_increasing_id())
+        .join(near, (x == F.col("qx")) & (y == F.col("qy")), "left")
+        .select("__row", *fixes.columns, F.explode_outer("edges").alias("__edge"))
+        .withColumn("__squared", _squared_m(F.col("__edge"), F.col("lon"), F.col("lat")))
     )
     return (
-        outside.join(near, (x == F.col("qx")) & (y == F.col("qy")), "left")
-        .select(*fixes.columns, F.inline(F.array(F.struct(closest.alias("__closest")))))
-        .select(*fixes.columns, "__closest.zone_id", F.sqrt("__closest.squared").alias("metres"))
+        pairs.groupBy("__row", *fixes.columns)
+        .agg(F.min_by("__edge.zone_id", "__squared").alias("zone_id"), F.min("__squared").alias("__squared"))
+        .select(*fixes.columns, "zone_id", F.sqrt("__squared").alias("metres"))
     )
