@@ -2,11 +2,12 @@
 
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from trackjoin.functions.geometry import EARTH_RADIUS_M
 from trackjoin.operators.sequences import usable_instants
-from trackjoin.operators.trips import _calm_parts
+from trackjoin.operators.trips import _calm_parts, whole_groups
 from trackjoin.plans import batch, tables
 
 
@@ -51,3 +52,9 @@ def test_drives_are_cut_into_short_parts(spark):
     parts = [tuple(r) for r in _calm_parts(rows, 100.0, 300.0).groupBy("part").agg(F.min("at") / 1e6, F.max("at") / 1e6).collect()]
     first, second = sorted(parts, key=lambda r: r[1])
     assert first[1] == 0 and 600 <= first[2] < 1000 and 3800 < second[1] <= 4200 and second[2] == 4799
+
+
+def test_a_group_may_span_frames_and_a_frame_many_groups():
+    frames = [pd.DataFrame({"id": ids, "at": at}) for ids, at in (([1, 1, 2], [0, 1, 2]), ([2, 2], [3, 4]), ([2, 3], [5, 6]), ([], []))]
+    found = [(g["id"].tolist(), g["at"].tolist()) for g in whole_groups(iter(frames), ["id"])]
+    assert found == [([1, 1], [0, 1]), ([2, 2, 2, 2], [2, 3, 4, 5]), ([3], [6])]

@@ -8,6 +8,7 @@ close to its first one. Both read usable instants (see
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -113,6 +114,29 @@ def find_stops(
             free = end
 
 
+def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each group, from frames of rows sorted by ``keys``.
+
+    A group may go on from one frame to the next.
+    """
+    parts: list[dict[str, np.ndarray]] = []
+    current = None
+    for frame in frames:
+        columns = {c: frame[c].to_numpy() for c in frame}
+        key = np.column_stack([columns[k] for k in keys])
+        cuts = (np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(key)]):
+            if start == end:
+                continue
+            if parts and (key[start] != current).any():
+                yield {c: np.concatenate([p[c] for p in parts]) for c in columns}
+                parts = []
+            current = key[start]
+            parts.append({c: v[start:end] for c, v in columns.items()})
+    if parts:
+        yield {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+
+
 def _calm_parts(rows: DataFrame, max_metres: float, min_seconds: float) -> DataFrame:
     """``rows`` that a stop can cover, with ``part``, the stretch between others.
 
@@ -146,27 +170,29 @@ def stops(fixes: DataFrame, max_metres: float = 100.0, min_seconds: float = 300.
 
     The search takes each object's usable instants in time order and goes on
     behind each stop it finds. It runs separately between jumps of over twice
-    ``max_metres``, which no stop can span, and between drives; so one group holds
-    at most the instants of one rest. Returns ``id, start_ts, end_ts, instants``
+    ``max_metres``, which no stop can span, and between drives. Rests come sorted, many
+    in a task, which holds one of them at a time. Returns ``id, start_ts, end_ts, instants``
     and the mean position.
     """
     apart = 2 * max_metres + 1
     runs = track_runs(usable_instants(fixes), lambda metres, seconds: metres <= apart)
-    rows = runs.select("id", "run", F.unix_micros("ts").alias("at"), "lon", "lat")
-    rows = _calm_parts(rows, max_metres, min_seconds)
-
-    def search(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("at")
-        at, lon, lat = (group[c].to_numpy() for c in ("at", "lon", "lat"))
-        found = [
-            (group["id"].iloc[0], at[i], at[j], j - i + 1, lon[i : j + 1].mean(), lat[i : j + 1].mean())
-            for i, j in find_stops(at, lon, lat, max_metres, min_seconds)
-        ]
-        return pd.DataFrame(found, columns=["id", "start", "end", "instants", "lon", "lat"])
+    rows = runs.select("id", F.unix_micros("run").alias("run"), F.unix_micros("ts").alias("at"), "lon", "lat")
+    rows, keys = _calm_parts(rows, max_metres, min_seconds), ["id", "run", "part"]
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = (
+            (rest["id"][0], rest["at"][i], rest["at"][j], j - i + 1, rest["lon"][i : j + 1].mean(), rest["lat"][i : j + 1].mean())
+            for rest in whole_groups(frames, keys)
+            for i, j in find_stops(rest["at"], rest["lon"], rest["lat"], max_metres, min_seconds)
+        )
+        while some := list(islice(found, 10_000)):
+            yield pd.DataFrame(some, columns=["id", "start", "end", "instants", "lon", "lat"])
 
     return (
-        rows.groupBy("id", "run", "part")
-        .applyInPandas(search, "id long, start long, end long, instants long, lon double, lat double")
+        rows.select(*keys, "at", "lon", "lat")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys, "at")
+        .mapInPandas(search, "id long, start long, end long, instants long, lon double, lat double")
         .select(
             "id", F.timestamp_micros("start").alias("start_ts"), F.timestamp_micros("end").alias("end_ts"),
             "instants", "lon", "lat",
