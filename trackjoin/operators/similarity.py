@@ -33,8 +33,12 @@ def route_distance(a: np.ndarray, b: np.ndarray, most: float) -> float | None:
     from pairs that can be reached within ``most``. So it needs memory for one path,
     and time only for places where the routes run together.
     """
-    a, b = np.radians(a), np.radians(b)
+    # Half angles; b runs backwards, so that positions as many steps from the start face each other.
+    (x1, y1), (x2, y2) = np.radians(a).T / 2, np.radians(b)[::-1].T / 2
+    c1, c2 = np.cos(2 * y1), np.cos(2 * y2)
     n, m = len(a), len(b)
+    # Haversines grow with the distance, so only the last one is turned into metres. The margin covers rounding.
+    bound = np.sin(min(most / (2 * EARTH_RADIUS_M), np.pi / 2)) ** 2 * (1 + 1e-9)
     # By position of a, shifted by one: what this step, the last and the one before reached.
     steps = [np.full(n + 1, np.inf) for _ in range(3)]
     written = [slice(0, 0)] * 3
@@ -42,19 +46,24 @@ def route_distance(a: np.ndarray, b: np.ndarray, most: float) -> float | None:
     for step in range(n + m - 1):
         now, last, before = (steps[(step - back) % 3] for back in range(3))
         now[written[step % 3]] = np.inf
-        i = np.arange(max(low, step - m + 1), min(high, step, n - 1) + 1)
-        (x1, y1), (x2, y2) = a[i].T, b[step - i].T
-        s = np.sin((y2 - y1) / 2) ** 2 + np.cos(y1) * np.cos(y2) * np.sin((x2 - x1) / 2) ** 2
-        away = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.clip(s, 0, 1)))
-        came = np.minimum(np.minimum(last[i], last[i + 1]), before[i]) if step else 0.0
-        now[i + 1] = np.where(away <= most, np.maximum(away, came), np.inf)
-        written[step % 3] = slice(i[0] + 1, i[-1] + 2) if len(i) else slice(0, 0)
-        reached = i[np.isfinite(now[i + 1])]
-        first, final = (int(reached[0]), int(reached[-1])) if len(reached) else (n, -1)
+        start, stop = max(low, step - m + 1), min(high, step, n - 1) + 1
+        first, final = n, -1
+        if start < stop:
+            i, j = slice(start, stop), slice(start + m - 1 - step, stop + m - 1 - step)
+            after = slice(start + 1, stop + 1)
+            away = np.sin(y2[j] - y1[i]) ** 2 + c1[i] * c2[j] * np.sin(x2[j] - x1[i]) ** 2
+            came = np.maximum(away, np.minimum(np.minimum(last[i], last[after]), before[i])) if step else away
+            came[away > bound] = np.inf
+            now[after] = came
+            reached = np.flatnonzero(came < np.inf)
+            if len(reached):
+                first, final = start + int(reached[0]), start + int(reached[-1])
+        written[step % 3] = slice(start + 1, max(start, stop) + 1)
         if max(final, higher) < 0:
             return None
         low, high, lower, higher = min(first, lower + 1), max(final, higher) + 1, first, final
-    return float(now[n]) if np.isfinite(now[n]) else None
+    metres = float(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(min(now[n], 1.0))))
+    return metres if np.isfinite(now[n]) and metres <= most else None
 
 
 def _journeys(fixes: DataFrame, max_gap: float, min_instants: int) -> tuple[DataFrame, DataFrame]:
