@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from trackjoin.functions.text import parse_decimal, parse_int_id
+from trackjoin.functions.text import drop_final_cr, parse_decimal, parse_int_id, split_fields, strip_blanks
 from trackjoin.functions.timeparse import parse_bound, parse_timestamp
 from trackjoin.operators.temporal import during, typed_intervals
 from trackjoin.sources.point_text import ingest_point_lines, join_point_pairs, points_xy
@@ -98,3 +98,18 @@ def test_text_ids_and_pairs(spark):
     pairs = join_point_pairs(lines(spark)).collect()
     # Only the exact time text "2024-03-01 00:00:01" appears on both sides.
     assert len(pairs) == 1 and pairs[0]["id"] == "7" and pairs[0]["right_point"]["x"] == 116.5
+
+
+def test_fields_are_read_without_rewriting_text_by_patterns(spark):
+    # Such steps, repeated for every field, took most of the time of reading a file.
+    lines = spark.createDataFrame([("7 ; 2024/02/29 12:00:00.1234567 ; 1 ; 2\r",)], "line string")
+    parts = split_fields(drop_final_cr("line"), ";")
+    fields = lines.select(parts.alias("p")).select(
+        strip_blanks(F.col("p")[0]).alias("id"), parse_timestamp(F.col("p")[1]).alias("ts"), parse_decimal(F.col("p")[3]).alias("y")
+    )
+    assert [(r["id"], r["us"], r["y"]) for r in fields.select("id", F.unix_micros("ts").alias("us"), "y").collect()] == [
+        ("7", 1709208000123456, 2.0)
+    ]
+    slow = ("regexp_replace", "gettimestamp")
+    plan = spark.range(1).select(strip_blanks(F.col("id").cast("string")), parse_timestamp(F.col("id").cast("string")))
+    assert not any(name in plan._jdf.queryExecution().analyzed().toString().lower() for name in slow)

@@ -19,12 +19,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (spaces, tabs, line ends)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def drop_final_cr(c: Column | str) -> Column:
     """Drop one carriage return at the very end of a line."""
-    return F.regexp_replace(_col(c), r"\r\z", "")
+    text = _col(c)
+    return F.when(text.endswith("\r"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)
 
 
 def split_fields(c: Column | str, sep: str, regex: bool = False) -> Column:
@@ -44,8 +45,9 @@ def field(parts: Column, i: int) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """Trimmed text to a finite double; null for anything else."""
     s = strip_blanks(c)
-    v = F.when(s.rlike(DECIMAL), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    v = s.try_cast("double")
+    # The cast also reads words such as NaN, and a number too big as infinity.
+    return F.when(s.rlike(DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_int_id(c: Column | str) -> Column:
