@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from trackjoin.operators.passages import passed_zones
+from trackjoin.operators.passages import _met_zones, passed_zones
 from trackjoin.operators.spatial import build_zone_index
 
 ZONES = "zone_id long, rings array<array<struct<x: double, y: double>>>"
@@ -71,3 +71,16 @@ def test_crossed_zones_match_exact_arithmetic(spark):
 def test_no_zones(spark):
     fixes = spark.createDataFrame([(1, None, 1.0, 1.0)], FIXES)
     assert passed_zones(fixes, build_zone_index(spark.createDataFrame([], ZONES))).collect() == []
+
+
+def test_only_unclear_crossings_need_the_exact_test(spark):
+    square = [(2.2, 2.2), (4.3, 2.2), (4.3, 4.3), (2.2, 4.3), (2.2, 2.2)]
+    index = build_zone_index(spark.createDataFrame([(7, [square])], ZONES))
+    # Straight through, along an edge, across two corners, and past the zone.
+    rows = [(1, 1.0, 2.8, 4.0, 0.7), (2, 1.0, 2.2, 4.0, 0.0), (3, 1.0, 1.0, 4.0, 4.0), (4, 1.0, 5.0, 4.0, 0.0)]
+    lines = spark.createDataFrame(rows, "id long, x double, y double, dx double, dy double").select(
+        "*", F.lit(0).alias("from_ts"), F.lit(1).alias("to_ts"), F.array().cast("array<bigint>").alias("ends")
+    )
+    bounds = {level: {"left": 0, "right": 9, "bottom": 0, "top": 9} for level, _ in index.levels}
+    met = {r["id"]: r["plain"] for r in _met_zones(lines, index, bounds).collect()}
+    assert met == {1: True, 2: False, 3: False}

@@ -1,9 +1,10 @@
 """Zones that an object crosses between two fixes without a fix inside.
 
-The straight line between two consecutive positions is cut at the cells of the
-zone index, so each piece meets only the zones and edges of its own cell. Between
-two neighbouring crossings with edges a piece lies wholly inside or outside a
-zone, and one point there tells which.
+The straight line between two consecutive positions meets only the edges of the
+index cells on its way. A line that starts outside a zone and first crosses a single
+edge is inside after it. Where it first meets a corner or several edges at once, it is
+cut at the cells and at the edges: between two neighbouring cuts it lies wholly inside
+or outside, and one point there tells which.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackjoin.functions.geometry import contains
+from trackjoin.functions.geometry import band_of, contains
 from trackjoin.functions.timeparse import seconds_between
 from trackjoin.operators.sequences import neighbours, usable_instants
 from trackjoin.operators.spatial import ZoneIndex, locate, zone_ids
+from trackjoin.session import checkpoint_root
 
 # Parts of a line shorter than this share of it are rounding, not a passage.
 SHORTEST = 1e-9
+# Share of a line, an edge or a cell within which rounding may decide what is met.
+NEAR = 1e-6
 
 
 def _span(start: Column, step: Column, low: Column, high: Column) -> tuple[Column, Column]:
@@ -26,29 +30,31 @@ def _span(start: Column, step: Column, low: Column, high: Column) -> tuple[Colum
     return F.least(a, b), F.greatest(a, b)
 
 
-def _cells(level: int, size: float, bounds: dict[str, int]) -> Column:
-    """The cells of one grid level that the line from (x, y) by (dx, dy) meets."""
-    x, y, dx, dy = (F.col(c) for c in ("x", "y", "dx", "dy"))
-    first = F.greatest(F.floor(F.least(x, x + dx) / size), F.lit(bounds["left"]))
-    last = F.least(F.floor(F.greatest(x, x + dx) / size), F.lit(bounds["right"]))
-
-    def column(cx: Column) -> Column:
-        begin, end = _span(x, dx, cx * size, (cx + 1) * size)
-        ya, yb = y + F.greatest(begin, F.lit(0.0)) * dy, y + F.least(end, F.lit(1.0)) * dy
-        low = F.greatest(F.floor(F.least(ya, yb) / size), F.lit(bounds["bottom"]))
-        high = F.least(F.floor(F.greatest(ya, yb) / size), F.lit(bounds["top"]))
-        cells = F.transform(
-            F.sequence(low, high),
-            lambda cy: F.struct(F.lit(level).alias("level"), F.lit(size).alias("size"), cx.alias("cx"), cy.alias("cy")),
-        )
-        return F.when(low <= high, cells).otherwise(F.array().cast(_CELLS))
-
-    return F.when(first <= last, F.flatten(F.transform(F.sequence(first, last), column))).otherwise(
-        F.array().cast(_CELLS)
+def _pieces(lines: DataFrame, index: ZoneIndex, bounds: dict[int, dict[str, int]]) -> DataFrame:
+    """Each line once for every cell that it meets, on every grid level."""
+    levels = [
+        F.struct(F.lit(level).alias("level"), F.lit(size).alias("size"), *[F.lit(bounds[level][c]).cast("long").alias(c) for c in _BOUNDS])
+        for level, size in index.levels
+        if level in bounds
+    ]
+    x, y, dx, dy, size, cx = (F.col(c) for c in ("x", "y", "dx", "dy", "size", "cx"))
+    first = F.greatest(F.floor(F.least(x, x + dx) / size), F.col("left"))
+    last = F.least(F.floor(F.greatest(x, x + dx) / size), F.col("right"))
+    begin, end = _span(x, dx, cx * size, (cx + 1) * size)
+    ya, yb = y + F.greatest(begin, F.lit(0.0)) * dy, y + F.least(end, F.lit(1.0)) * dy
+    low = F.greatest(F.floor(F.least(ya, yb) / size), F.col("bottom"))
+    high = F.least(F.floor(F.greatest(ya, yb) / size), F.col("top"))
+    return (
+        lines.select("*", F.inline(F.array(*levels)))
+        .where(first <= last)
+        .withColumn("cx", F.explode(F.sequence(first, last)))
+        .where(low <= high)
+        .withColumn("cy", F.explode(F.sequence(low, high)))
+        .drop(*_BOUNDS)
     )
 
 
-_CELLS = "array<struct<level:int,size:double,cx:bigint,cy:bigint>>"
+_BOUNDS = ("left", "right", "bottom", "top")
 
 
 def _passes(zone: Column) -> Column:
@@ -81,7 +87,8 @@ def passed_zones(fixes: DataFrame, index: ZoneIndex, max_gap: float = 300.0) ->
     apart. A line that only touches a zone or runs along its edge does not cross
     it. Columns: ``id, from_ts, to_ts, zone_id``, each row once.
     """
-    located = locate(usable_instants(fixes), index).withColumn("ids", zone_ids()).drop("zones")
+    checkpoint_root(fixes.sparkSession)
+    located = locate(usable_instants(fixes), index).withColumn("ids", zone_ids()).drop("zones").checkpoint()
     before = F.col("__prev")
     lines = (
         neighbours(located, ["id"], "ts", "__b", ["lon", "lat", "ids"])
@@ -104,18 +111,65 @@ def passed_zones(fixes: DataFrame, index: ZoneIndex, max_gap: float = 300.0) ->
         .agg(F.min("cx").alias("left"), F.max("cx").alias("right"), F.min("cy").alias("bottom"), F.max("cy").alias("top"))
         .collect()
     }
-    met = [_cells(level, size, bounds[level]) for level, size in index.levels if level in bounds]
-    pieces = lines.select("*", F.inline(F.concat(F.array().cast(_CELLS), *met)))
+    if not bounds:
+        return lines.select("id", "from_ts", "to_ts", F.lit(None).cast("long").alias("zone_id")).where(F.lit(False))
+    met = _met_zones(lines, index, bounds).checkpoint()
+    found = ["id", "from_ts", "to_ts", "zone_id"]
+    return met.where("plain").select(*found).union(_tested(met.where("not plain"), index, bounds).select(*found))
+
+
+def _met_zones(lines: DataFrame, index: ZoneIndex, bounds: dict[int, dict[str, int]]) -> DataFrame:
+    """Lines with each zone that holds neither end and has an edge that they meet.
+
+    ``plain`` tells that the line first crosses a single edge, away from all corners,
+    ends and other edges. As it starts outside, it is then inside the zone.
+    """
+    z, e = F.col("z"), F.col("e")
+    lowest = band_of(F.least(e["y1"], e["y2"]), z["ymin"], (z["ymax"] - z["ymin"]) / z["nbands"], z["nbands"])
+    edges = (
+        index.cells.select("level", "cx", "cy", F.explode("cands").alias("z"))
+        .where(~F.col("z.whole"))
+        .select("level", "cx", "cy", "z", F.posexplode("z.bands").alias("band", "near"))
+        .select("level", "cx", "cy", "z", "band", F.explode("near").alias("e"))
+        # An edge stands in every band that it meets; it is taken from the first.
+        .where(F.col("band") + z["first"] == F.greatest(lowest, z["first"]))
+        .select("level", "cx", "cy", "z.zone_id", "e.*")
+    )
+    x, y, dx, dy, size = (F.col(c) for c in ("x", "y", "dx", "dy", "size"))
+    x1, y1, ex, ey = F.col("x1"), F.col("y1"), F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    across = dx * ey - dy * ex
+    on_line = F.try_divide((x1 - x) * ey - (y1 - y) * ex, across)
+    on_edge = F.try_divide((x1 - x) * dy - (y1 - y) * dx, across)
+    # An edge lies in several cells; it counts in the one where the line meets it.
+    in_cell = (F.abs((x + on_line * dx) / size - F.col("cx") - 0.5) <= 0.5 + NEAR) & (
+        F.abs((y + on_line * dy) / size - F.col("cy") - 0.5) <= 0.5 + NEAR
+    )
+    clear = on_line.between(NEAR, 1 - NEAR) & on_edge.between(NEAR, 1 - NEAR)
+    line = ["id", "from_ts", "to_ts", "x", "y", "dx", "dy"]
+    return (
+        _pieces(lines, index, bounds)
+        .join(F.broadcast(edges) if index.broadcast else edges, ["level", "cx", "cy"])
+        .where(on_line.between(-NEAR, 1 + NEAR) & on_edge.between(-NEAR, 1 + NEAR) & in_cell)
+        .where(~F.array_contains("ends", F.col("zone_id")))
+        .select(*line, "zone_id", on_line.alias("at"), clear.alias("clear"))
+        .groupBy(*line, "zone_id")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "clear"))).alias("met"))
+        .select(*line, "zone_id", F.coalesce(F.get("met", 0)["clear"] & (F.get("met", 1)["at"] - F.get("met", 0)["at"] > NEAR), F.lit(False)).alias("plain"))
+    )
+
+
+def _tested(met: DataFrame, index: ZoneIndex, bounds: dict[int, dict[str, int]]) -> DataFrame:
+    """The rows of ``met`` whose line has a part inside the zone, each once."""
     across = _span(F.col("x"), F.col("dx"), F.col("cx") * F.col("size"), (F.col("cx") + 1) * F.col("size"))
     along = _span(F.col("y"), F.col("dy"), F.col("cy") * F.col("size"), (F.col("cy") + 1) * F.col("size"))
-    pieces = pieces.withColumn("begin", F.greatest(F.lit(0.0), across[0], along[0])).withColumn(
+    pieces = _pieces(met, index, bounds).withColumn("begin", F.greatest(F.lit(0.0), across[0], along[0])).withColumn(
         "end", F.least(F.lit(1.0), across[1], along[1])
     )
-    cells = F.broadcast(index.cells) if index.broadcast else index.cells
-    crossed = F.filter("cands", lambda z: ~F.array_contains("ends", z["zone_id"]) & _passes(z))
+    zones = index.cells.select("level", "cx", "cy", F.explode("cands").alias("z")).withColumn("zone_id", F.col("z.zone_id"))
     return (
         pieces.where(F.col("end") - F.col("begin") > SHORTEST)
-        .join(cells, ["level", "cx", "cy"])
-        .select("id", "from_ts", "to_ts", F.explode(F.transform(crossed, lambda z: z["zone_id"])).alias("zone_id"))
+        .join(F.broadcast(zones) if index.broadcast else zones, ["level", "cx", "cy", "zone_id"])
+        .where(_passes(F.col("z")))
+        .select("id", "from_ts", "to_ts", "zone_id")
         .distinct()
     )
