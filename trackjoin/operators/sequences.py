nearest_objects: move each instant once to its time bucket

Symptom: nearest_objects shuffled several times as many bytes as it reads.
Evidence: every fix moved by (id, bucket, instant) to find usable instants, then again by (id, bucket) for the window that finds the next one, and the summary of each bucket moved in many parts.
Fix: usable_instants deals fixes out by (id, bucket) before it groups them, so grouping, window and bucket summary share one exchange and one sort. Fixes repeated within a file are now merged after the move, not before it; this costs more only where instants are repeated about three times or more.
Effect: at 1 GB of input CPU 1400 -> 1272 s, shuffle 3.41 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 60 -> 62 s, peak JVM execution memory of a task 436 -> 237 MB; at 6 GB of input CPU 6358 -> 4875 s, shuffle 22.30 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.88 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 436 -> 271 MB; with hot keys, at 1 GB of input CPU 1274 -> 1068 s, shuffle 3.10 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 61 -> 55 s, peak JVM execution memory of a task 369 -> 237 MB.

@@ -107,21 +107,20 @@ def usable_instants(fixes: DataFrame, seconds: int = DEFAULT_BUCKET_SECONDS) ->
     """Instants (id, ts) whose valid-position rows hold exactly one position.
 
     Rows need non-null id and ts and a valid position (finite, on the globe,
-    not (0, 0)). Returns ``id, ts, lon, lat, __b``. Rows are reduced before they
-    move, so a bucket holds one row per instant however many a busy id reports.
+    not (0, 0)). Returns ``id, ts, lon, lat, __b``. Rows move once, to the rest of
+    their time bucket, where windows and joins by (id, ``__b``) find them in place.
     """
-    valid = fixes.where(F.col("id").isNotNull() & F.col("ts").isNotNull() & is_valid_position())
+    dealt = fixes.repartition("id", time_bucket("ts", seconds))
+    valid = dealt.where(F.col("id").isNotNull() & F.col("ts").isNotNull() & is_valid_position())
+    position = F.struct("lon", "lat")
+    least, most = F.col("__least"), F.col("__most")
     return (
         valid.groupBy("id", time_bucket("ts", seconds).alias("__b"), "ts")
-        .agg(
-            F.min("lon").alias("lon"),
-            F.min("lat").alias("lat"),
-            F.max("lon").alias("__xlon"),
-            F.max("lat").alias("__xlat"),
-        )
-        # Equal minimum and maximum on both axes means one distinct position.
-        .where((F.col("lon") == F.col("__xlon")) & (F.col("lat") == F.col("__xlat")))
-        .select("id", "ts", "lon", "lat", "__b")
+        .agg(F.min(position).alias("__least"), F.max(position).alias("__most"))
+        # Equal minimum and maximum mean one distinct position. As they are structs, Spark
+        # aggregates in order of time, without hash tables, and windows need no other sort.
+        .where((least["lon"] == most["lon"]) & (least["lat"] == most["lat"]))
+        .select("id", "ts", least["lon"].alias("lon"), least["lat"].alias("lat"), "__b")
     )
 
 
