similar_tracks: finish runs before they are stored

Symptom: similar_tracks shuffled over six times as many bytes as it reads.
Evidence: track_runs stored steps that still lacked the start of their run. Adding it took a join by (id, bucket) that moved every row again, once to outline the journeys and once more to fetch their paths.
Fix: run starts inside a bucket are marked while its rows are in order. One row per bucket carries the start across buckets, and the join runs where the rows already lie. Only then is the result stored, so later reads move no row for it. vehicle_trips and vehicle_stops use the same function.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1450 -> 1895 s, shuffle 6.24 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 62 -> 93 s, peak JVM execution memory of a task 539 -> 273 MB; at 6 GB of input CPU 10454 -> 7536 s, shuffle 43.21 -> 14.16 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.68 GB, longest task 158 -> 109 s, peak JVM execution memory of a task 541 -> 370 MB; with hot keys, at 1 GB of input CPU 1390 -> 1214 s, shuffle 5.54 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 472 -> 273 MB.

@@ -12,7 +12,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackjoin.functions.geometry import EARTH_RADIUS_M, haversine_m
@@ -27,36 +27,35 @@ def track_runs(instants: DataFrame, joined) -> DataFrame:
 
     ``joined`` tells from the previous row, the metres and the seconds whether an
     instant goes on with the run. Run starts are carried forward inside each time
-    bucket and from bucket to bucket by one summary row each, so a busy object is
-    never ordered as a whole.
+    bucket and from bucket to bucket by one row each, so a busy object is never
+    ordered as a whole. The result is stored: until then all rows of a bucket lie
+    together, and later reads need not gather them again.
     """
-    p = F.col("__prev")
-    steps = neighbours(instants, ["id"], "ts", "__b", ["lon", "lat"]).select(
-        "id",
-        "__b",
-        "ts",
-        "lon",
-        "lat",
-        haversine_m(p["lon"], p["lat"], F.col("lon"), F.col("lat")).alias("metres"),
-        seconds_between(p["o"], F.col("ts")).alias("seconds"),
-    )
-    goes_on = F.coalesce(joined(F.col("metres"), F.col("seconds")), F.lit(False))
-    checkpoint_root(instants.sparkSession)
-    steps = (
-        steps.withColumn("opened", F.when(~goes_on, F.col("ts")))
-        .withColumn("metres", F.when(goes_on, F.col("metres")).otherwise(0.0))
-        .checkpoint()
-    )
     in_bucket = Window.partitionBy("id", "__b").orderBy("ts")
-    buckets = Window.partitionBy("id").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = steps.groupBy("id", "__b").agg(F.max("opened").alias("opened")).select(
-        "id", "__b", F.max("opened").over(buckets).alias("earlier")
+    p, ts = F.col("__prev"), F.col("ts")
+
+    def metres(before: Column) -> Column:
+        return haversine_m(before["lon"], before["lat"], F.col("lon"), F.col("lat"))
+
+    def goes_on(before: Column) -> Column:
+        return F.coalesce(joined(metres(before), seconds_between(before["o"], ts)), F.lit(False))
+
+    inside = instants.withColumn("__prev", F.lag(F.struct(ts.alias("o"), "lon", "lat")).over(in_bucket)).select(
+        "id", "__b", "ts", "lon", "lat", p.isNull().alias("leads"),
+        F.max(F.when(p.isNotNull() & ~goes_on(p), ts)).over(in_bucket).alias("opened"),
     )
-    run = F.coalesce("opened", "earlier").alias("run")
+    steps = neighbours(inside, ["id"], "ts", "__b", ["lon", "lat", "opened"])
+    # The run that a bucket starts in was opened by its first row, or last inside an earlier bucket.
+    so_far = F.max(F.when(goes_on(p), p["opened"]).otherwise(ts)).over(Window.partitionBy("id").orderBy("__b"))
+    entered = steps.where("leads").select("id", "__b", so_far.alias("entered"))
+    checkpoint_root(instants.sparkSession)
     return (
-        steps.withColumn("opened", F.max("opened").over(in_bucket))
-        .join(earlier, ["id", "__b"])
-        .select("id", run, "ts", "lon", "lat", "metres")
+        steps.join(entered, ["id", "__b"], "left")
+        .select(
+            "id", F.coalesce("opened", "entered").alias("run"), "ts", "lon", "lat",
+            F.when(goes_on(p), metres(p)).otherwise(0.0).alias("metres"),
+        )
+        .checkpoint()
     )
 
 
