@@ -1,6 +1,7 @@
 """Zones crossed between fixes, against exact arithmetic over every zone."""
 
 import random
+import re
 from fractions import Fraction
 
 from pyspark.sql import functions as F
@@ -84,3 +85,15 @@ def test_only_unclear_crossings_need_the_exact_test(spark):
     bounds = {level: {"left": 0, "right": 9, "bottom": 0, "top": 9} for level, _ in index.levels}
     met = {r["id"]: r["plain"] for r in _met_zones(lines, index, bounds).collect()}
     assert met == {1: True, 2: False, 3: False}
+
+
+def test_met_edges_stay_with_their_line(spark):
+    square = [(2.2, 2.2), (4.3, 2.2), (4.3, 4.3), (2.2, 4.3), (2.2, 2.2)]
+    index = build_zone_index(spark.createDataFrame([(7, [square])], ZONES))
+    fields = "id long, __b long, from_ts long, to_ts long, x double, y double, dx double, dy double, ends array<long>"
+    lines = spark.createDataFrame([(1, 0, 3, 4, 1.0, 2.8, 4.0, 0.7, [])], fields)
+    bounds = {level: {"left": 0, "right": 9, "bottom": 0, "top": 9} for level, _ in index.levels}
+    met = _met_zones(lines.repartition("id", "__b"), index, bounds)
+    assert [(r["id"], r["zone_id"], r["plain"]) for r in met.collect()] == [(1, 7, True)]
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert index.broadcast and not re.search(r"Exchange hashpartitioning\([^\n]*from_ts", plan)

passed_zones: order the edges a line meets where the line lies

Symptom: passed_zones shuffled about nine times as many bytes as it reads.
Evidence: the largest exchange regrouped the edges met by every line and zone, by eight columns and with a list in each row, although all edges of a line were already in one task when the zone index is broadcast.
Fix: lines keep their time bucket, by which they are already dealt out, and a window over object, bucket, line and zone picks the first edge in place. It replaces the collected lists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1374 -> 1084 s, shuffle 4.53 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 369 -> 909 MB; at 6 GB of input CPU 4263 -> 3352 s, shuffle 22.59 -> 10.78 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.03 GB, longest task 14 -> 27 s, peak JVM execution memory of a task 470 -> 473 MB; with hot keys, at 1 GB of input CPU 1404 -> 1271 s, shuffle 4.91 -> 1.71 GB, spill 0.73 -> 0.72 GB, read 0.80 -> 0.80 GB, longest task 42 -> 44 s, peak JVM execution memory of a task 369 -> 1143 MB.

@@ -9,7 +9,7 @@ or outside, and one point there tells which.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackjoin.functions.geometry import band_of, contains
@@ -95,6 +95,7 @@ def passed_zones(fixes: DataFrame, index: ZoneIndex, max_gap: float = 300.0) ->
         .where(seconds_between(before["o"], F.col("ts")) <= max_gap)
         .select(
             "id",
+            "__b",
             before["o"].alias("from_ts"),
             F.col("ts").alias("to_ts"),
             before["lon"].alias("x"),
@@ -145,16 +146,18 @@ def _met_zones(lines: DataFrame, index: ZoneIndex, bounds: dict[int, dict[str, i
         F.abs((y + on_line * dy) / size - F.col("cy") - 0.5) <= 0.5 + NEAR
     )
     clear = on_line.between(NEAR, 1 - NEAR) & on_edge.between(NEAR, 1 - NEAR)
-    line = ["id", "from_ts", "to_ts", "x", "y", "dx", "dy"]
+    line = [c for c in lines.columns if c != "ends"]
+    # Lines lie by object and time bucket. With the bucket in the key, what they meet is ordered in place.
+    along = Window.partitionBy(*[c for c in line if c not in ("x", "y", "dx", "dy")], "zone_id").orderBy("at", "clear")
     return (
         _pieces(lines, index, bounds)
         .join(F.broadcast(edges) if index.broadcast else edges, ["level", "cx", "cy"])
         .where(on_line.between(-NEAR, 1 + NEAR) & on_edge.between(-NEAR, 1 + NEAR) & in_cell)
         .where(~F.array_contains("ends", F.col("zone_id")))
         .select(*line, "zone_id", on_line.alias("at"), clear.alias("clear"))
-        .groupBy(*line, "zone_id")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "clear"))).alias("met"))
-        .select(*line, "zone_id", F.coalesce(F.get("met", 0)["clear"] & (F.get("met", 1)["at"] - F.get("met", 0)["at"] > NEAR), F.lit(False)).alias("plain"))
+        .select("*", F.row_number().over(along).alias("nth"), (F.lead("at").over(along) - F.col("at")).alias("next"))
+        .where("nth = 1")
+        .select(*line, "zone_id", F.coalesce(F.col("clear") & (F.col("next") > NEAR), F.lit(False)).alias("plain"))
     )
 
 
